@@ -1,0 +1,185 @@
+"""Fitting a whole grid of logistic regressions in a handful of shared scans.
+
+MLlib fits one model at a time and scans its rows at every iteration, so five folds of nine penalties cost
+about two thousand scans. Here one aggregation sums loss, gradient and curvature for all models together, and
+each model then takes a proximal Newton step (Lee, Sun and Saunders, 2014). About five scans reach the optimum
+that MLlib finds. The sums grow with the square of the number of features, so this is for dozens of them.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulseframe.operators.logistic import MAX_ITERATIONS, LogisticModel, Penalty
+from pulseframe.operators.scaling import Moments, Scaling, moments_by_part
+
+# A model is finished once another step promises to lower its objective by less than this.
+TOLERANCE = 1e-7
+
+
+class Fit(NamedTuple):
+    """A fitted model, with the number of its training rows and its mean log loss plus penalty on them."""
+
+    model: LogisticModel
+    rows: int
+    objective: float
+
+
+def fit_grid(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    training_sets: Sequence[Collection[int]],
+    penalties: Sequence[Penalty],
+) -> list[dict[Penalty, Fit]]:
+    """Fit every penalty on every training set, and return the fits of each set.
+
+    ``examples`` has complete features, labels 0 and 1 and an integer column ``part``, and should be materialized.
+    A training set names the parts that it consists of, and is standardized by its own rows alone.
+    """
+    parts = sorted({part for training_set in training_sets for part in training_set})
+    by_part = moments_by_part(examples, features, F.col("part"), parts)
+    moments = [
+        Moments.pooled((by_part[part] for part in sorted(training_set) if part in by_part), len(features))
+        for training_set in training_sets
+    ]
+    if not all(of_set.rows for of_set in moments):
+        raise ValueError("A training set has no examples")
+    scalings = [Scaling.from_moments(features, of_set) for of_set in moments]
+
+    # From here on, the first axis of every array runs over the models, set by set.
+    set_of = np.repeat(np.arange(len(training_sets)), len(penalties))
+    rows = np.array([of_set.rows for of_set in moments])[set_of]
+    standardize = np.array([_standardizing_matrix(scaling) for scaling in scalings])[set_of]
+    trains_on = {part: np.array([part in members for members in training_sets])[set_of] for part in parts}
+    numbers = examples.selectExpr("part", *(f"double({name}) AS {name}" for name in (label, *features)))
+
+    search = _NewtonSearch(list(penalties) * len(training_sets), len(features))
+    for _ in range(MAX_ITERATIONS):
+        active = search.unfinished()
+        if not active.size:
+            break
+        matrix, size = standardize[active], rows[active]
+        members = {part: np.flatnonzero(flags[active]) for part, flags in trains_on.items()}
+        loss, gradient, hessian = _sum_derivatives(numbers, _times(matrix.mT, search.trial[active]), members)
+        search.advance(
+            active,
+            loss / size,
+            _times(matrix, gradient) / size[:, None],
+            matrix @ hessian @ matrix.mT / size[:, None, None],
+        )
+
+    fits: list[dict[Penalty, Fit]] = [{} for _ in training_sets]
+    for number, (set_no, penalty) in enumerate(zip(set_of, search.penalties)):
+        *coefficients, intercept = search.best[number].tolist()
+        model = LogisticModel(scalings[set_no], tuple(coefficients), intercept, penalty)
+        fits[set_no][penalty] = Fit(model, int(rows[number]), float(search.objective[number]))
+    return fits
+
+
+def _standardizing_matrix(scaling: Scaling) -> np.ndarray:
+    """The matrix that takes raw features followed by a 1 to standardized features followed by a 1."""
+    stds = np.array(scaling.stds)
+    factors = np.divide(1, stds, out=np.zeros_like(stds), where=stds > 0)
+    matrix = np.diag([*factors, 1.0])
+    matrix[:-1, -1] = -factors * scaling.means
+    return matrix
+
+
+def raw_weights(model: LogisticModel) -> np.ndarray:
+    """The weights that give a model's log-odds from unscaled features, followed by the constant term."""
+    return np.array([*model.coefficients, model.intercept]) @ _standardizing_matrix(model.scaling)
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (matrices @ vectors[..., None])[..., 0]
+
+
+def _sum_derivatives(
+    numbers: DataFrame, weights: np.ndarray, members: dict[int, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each model's log loss, gradient and Hessian, summed over the parts that it is a member of."""
+    models, width = weights.shape
+    left, right = np.triu_indices(width)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((models, 1 + width + len(left)))
+        for batch in batches:
+            parts, labels, *columns = (column.to_numpy() for column in batch.columns)
+            values = np.vstack([*columns, np.ones(len(labels))])
+            for part, fitting in members.items():
+                x, y = values[:, parts == part], labels[parts == part]
+                log_odds = weights[fitting] @ x
+                lesser_odds = np.exp(-np.abs(log_odds))
+                likelier = 1 / (1 + lesser_odds)
+                probability = 0.5 + np.copysign(likelier - 0.5, log_odds)
+                loss = (np.maximum(log_odds, 0) - np.log(likelier)).sum(axis=1) - log_odds @ y
+                curvature = (lesser_odds * likelier * likelier) @ (x[left] * x[right]).T
+                sums[fitting] += np.hstack([loss[:, None], (probability - y) @ x.T, curvature])
+        yield pa.record_batch({"model": np.arange(models), "sums": list(sums)})
+
+    per_task = numbers.mapInArrow(sum_partition, "model bigint, sums array<double>")
+    totals = dict(per_task.groupBy("model").agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect())
+    sums = np.array([totals[model].toArray() for model in range(models)])
+    hessian = np.empty((models, width, width))
+    hessian[:, left, right] = hessian[:, right, left] = sums[:, 1 + width :]
+    return sums[:, 0], sums[:, 1 : 1 + width], hessian
+
+
+class _NewtonSearch:
+    """Where each model's search stands: its ``best`` weights so far and the ``trial`` to evaluate next.
+
+    Weights are on the standardized scale and end with the intercept.
+    """
+
+    def __init__(self, penalties: Sequence[Penalty], features: int) -> None:
+        strength, l1_share = np.array(penalties).T
+        penalized = np.array([1.0] * features + [0.0])
+        self.penalties = penalties
+        self.l1 = np.outer(strength * l1_share, penalized)
+        self.l2 = np.outer(strength * (1 - l1_share), penalized)
+        self.best, self.trial = np.zeros_like(self.l1), np.zeros_like(self.l1)
+        self.objective = np.full(len(penalties), np.inf)
+        self.promise = np.full(len(penalties), np.inf)
+
+    def unfinished(self) -> np.ndarray:
+        """The models whose next step still promises a gain."""
+        return np.flatnonzero(self.promise > TOLERANCE)
+
+    def advance(self, models: np.ndarray, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take in the mean loss and its derivatives at the trials: step on from better ones, back off from others."""
+        weights, l1, l2 = self.trial[models], self.l1[models], self.l2[models]
+        objective = loss + (l1 * np.abs(weights) + l2 * weights**2 / 2).sum(axis=1)
+        gradient = gradient + l2 * weights
+        hessian = hessian + l2[:, :, None] * np.eye(weights.shape[1])
+        target = _minimize_quadratic(weights, gradient, hessian, l1)
+        step = target - weights
+        change = (gradient + _times(hessian, step) / 2) * step + l1 * (np.abs(target) - np.abs(weights))
+
+        improved = objective <= self.objective[models]
+        better, worse = models[improved], models[~improved]
+        self.best[better], self.objective[better] = weights[improved], objective[improved]
+        self.trial[better], self.promise[better] = target[improved], -change.sum(axis=1)[improved]
+        self.trial[worse] = (self.trial[worse] + self.best[worse]) / 2
+        self.promise[worse] /= 2
+
+
+def _minimize_quadratic(origin: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The minimum of each local quadratic plus its L1 term, by accelerated soft thresholding with restarts."""
+    rate = 1 / np.maximum(np.linalg.eigvalsh(hessian)[:, -1:], np.finfo(float).tiny)
+    weights, ahead, streak = origin, origin, np.zeros_like(rate)
+    for _ in range(10_000):
+        moved = ahead - rate * (gradient + _times(hessian, ahead - origin))
+        shrunk = moved - np.clip(moved, -rate * l1, rate * l1)
+        if np.abs(shrunk - ahead).max() < 1e-9:
+            break
+        overshot = ((ahead - shrunk) * (shrunk - weights)).sum(axis=1, keepdims=True) > 0
+        streak = np.where(overshot, 0, streak + 1)
+        weights, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - weights)
+    return shrunk

@@ -88,7 +88,7 @@ def risk_score() -> Column:
         first_match([(STAGE_2_PRESSURE, 2), (STAGE_1_PRESSURE, 1)], otherwise=0),
         *(first_match([(f"{name} = 3", 2), (f"{name} = 2", 1)], otherwise=0) for name in ("cholesterol", "gluc")),
     ]
-    habits = F.expr("CAST(smoke AS BIGINT) + alco + 1 - active")
+    habits = F.expr("double(smoke) + alco + 1 - active")
     capped = F.greatest(F.least(sum(points, habits), F.lit(MAX_RISK_SCORE)), F.lit(_SMALLEST_INT))
     return F.when(habits.isNotNull(), capped.cast("int"))
 

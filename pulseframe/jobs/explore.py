@@ -8,14 +8,14 @@ from pulseframe.operators.profiling import class_balance, profile, shapes
 from pulseframe.schema import LABEL, MEASURES, RECORD_COLUMNS, RECORDED_VALUES
 from pulseframe.screening import exploration, quality
 from pulseframe.screening.records import clean
-from pulseframe.session import materialize
+from pulseframe.session import materialize, scratch_table
 from pulseframe.sources.tables import read_as, write_reports
 
 
 def explore(spark: SparkSession, patients: str, results: str) -> DataFrame:
     """Write twelve reports on the raw and the clean records, each as a table, and return a digest per measure."""
     records = read_as(spark, patients, "patients").select(*RECORD_COLUMNS)
-    kept = materialize(clean(records))
+    kept = scratch_table(clean(records))
     by_label = exploration.measures_by_label(kept)
     measures = by_label.regroup("measure")
     reports = {
@@ -65,7 +65,7 @@ def _digest(reports: dict[str, DataFrame]) -> DataFrame:
 def report_quality(spark: SparkSession, patients: str, results: str) -> DataFrame:
     """Write the quality ``scorecard``, the ``stage_funnel`` and the ``class_balance``, and return the scorecard."""
     records = read_as(spark, patients, "patients").select(*RECORD_COLUMNS)
-    kept = materialize(clean(records))
+    kept = scratch_table(clean(records))
     totals = materialize(quality.stage_totals(records, kept))
     reports = {
         "scorecard": lambda: quality.scorecard(totals, Frequencies.of(kept, MEASURES)),

@@ -1,47 +1,56 @@
 """Pearson correlations of many column pairs in one pass, each over the rows where both are present."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.reshape import union_all
 
-_COLUMN_MOMENTS = {"sum": "sum({0})", "squares": "sum({0} * {0})", "min": "min({0})", "max": "max({0})"}
-
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
     """Every column paired with each column before it."""
     return [(later, earlier) for place, later in enumerate(columns) for earlier in columns[:place]]
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], coded: Collection[str] = ()) -> DataFrame:
     """One row per pair: ``column_a``, ``column_b``, the ``n`` rows that have both, and their ``correlation``.
 
     The correlation is null where either column is constant. NaN counts as missing.
 
     Rows are summed by their pattern of missing values, and each pair then adds up the patterns that have both
     of its columns. That costs one product per pair and row, where ``corr`` would update six running moments
-    and fail on a constant column.
+    and fail on a constant column. Naming columns of few values as ``coded`` saves their products too, by making
+    their values part of the pattern.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+
+    def summed(*factors: str) -> str:
+        varying = " * ".join(name for name in factors if name not in coded)
+        return " * ".join([f"sum({varying})" if varying else "count(*)", *(name for name in factors if name in coded)])
+
+    moments = {
+        "sum": [summed(name) for name in columns],
+        "squares": [summed(name, name) for name in columns],
+        **{end: [name if name in coded else f"{end}({name})" for name in columns] for end in ("min", "max")},
+    }
     numbers = df.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in columns))
-    patterns = numbers.groupBy(*map(F.isnull, columns)).agg(
+    patterns = numbers.groupBy(*(name if name in coded else F.isnull(name) for name in columns)).agg(
         F.count("*").alias("n"),
-        _array([f"sum({a} * {b})" for a, b in pairs]).alias("products"),
-        *(_array([sql.format(name) for name in columns]).alias(moment) for moment, sql in _COLUMN_MOMENTS.items()),
+        _array([summed(*pair) for pair in pairs]).alias("products"),
+        *(_array(per_column).alias(moment) for moment, per_column in moments.items()),
     )
 
     pair = F.col("pair")
     places = {side: _array([columns.index(names[end]) for names in pairs])[pair] for end, side in enumerate("ab")}
     shares = (
-        patterns.select("n", *_COLUMN_MOMENTS, F.posexplode("products").alias("pair", "product"))
+        patterns.select("n", *moments, F.posexplode("products").alias("pair", "product"))
         .where("product IS NOT NULL")
         .select(
             "pair",
             "n",
             "product",
-            *(F.col(moment)[places[side]].alias(f"{moment}_{side}") for moment in _COLUMN_MOMENTS for side in "ab"),
+            *(F.col(moment)[places[side]].alias(f"{moment}_{side}") for moment in moments for side in "ab"),
         )
     )
     every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair", "0L AS n")

@@ -13,7 +13,7 @@ from pulseframe.functions.numeric import percent
 from pulseframe.functions.predictions import DECISION_THRESHOLD
 from pulseframe.operators.reshape import as_rows, broadcast_if_small, join_groups, union_all
 from pulseframe.operators.running_totals import running_totals
-from pulseframe.session import materialize
+from pulseframe.session import materialize, scratch_table
 
 # The cells of a confusion matrix, with their actual and predicted class.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -36,7 +36,7 @@ def count_scores(df: DataFrame, score: Column, label: str, by: Sequence[str] = (
     Rows without a score, or with a label other than 0 and 1, don't count.
     """
     counts = _labelled(df, score, label, by).groupBy(*by, "score").agg(*_class_counts())
-    return materialize(counts).where("score IS NOT NULL AND NOT isnan(score)")
+    return scratch_table(counts).where("score IS NOT NULL AND NOT isnan(score)")
 
 
 def count_score_ranges(df: DataFrame, score: Column, label: str, by: Sequence[str], cuts: int) -> DataFrame:

@@ -17,11 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.logistic import MAX_ITERATIONS, LogisticModel, Penalty
-from pulseframe.operators.scaling import Moments, Scaling, moments_by_part
+from pulseframe.operators.scaling import Scaling
+from pulseframe.session import materialize
 
 # A model is finished once another step promises to lower its objective by less than this.
 TOLERANCE = 1e-7
 
+# A feature whose variance is a smaller share of its mean square is constant, as far as the sums can tell.
+CONSTANT_VARIANCE = 1e-12
+
+# Rows per block, few enough for a block's products to stay in the processor's cache.
+BLOCK_ROWS = 512
+
 
 class Fit(NamedTuple):
     """A fitted model, with the number of its training rows and its mean log loss plus penalty on them."""
@@ -31,6 +38,19 @@ class Fit(NamedTuple):
     objective: float
 
 
+class _Derivatives(NamedTuple):
+    """Each model's log loss, gradient and Hessian."""
+
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    def standardized_means(self, standardize: np.ndarray, rows: np.ndarray) -> "_Derivatives":
+        """Turn sums over raw features into means over standardized ones."""
+        gradient, hessian = _times(standardize, self.gradient), standardize @ self.hessian @ standardize.mT
+        return _Derivatives(self.loss / rows, gradient / rows[:, None], hessian / rows[:, None, None])
+
+
 def fit_grid(
     examples: DataFrame,
     features: Sequence[str],
@@ -40,40 +60,33 @@ def fit_grid(
 ) -> list[dict[Penalty, Fit]]:
     """Fit every penalty on every training set, and return the fits of each set.
 
-    ``examples`` has complete features, labels 0 and 1 and an integer column ``part``, and should be materialized.
-    A training set names the parts that it consists of, and is standardized by its own rows alone.
+    ``examples`` has complete features, labels 0 and 1 and an integer column ``part``. A training set names the
+    parts that it consists of, and is standardized by its own rows alone.
     """
-    parts = sorted({part for training_set in training_sets for part in training_set})
-    by_part = moments_by_part(examples, features, F.col("part"), parts)
-    moments = [
-        Moments.pooled((by_part[part] for part in sorted(training_set) if part in by_part), len(features))
-        for training_set in training_sets
-    ]
-    if not all(of_set.rows for of_set in moments):
-        raise ValueError("A training set has no examples")
-    scalings = [Scaling.from_moments(features, of_set) for of_set in moments]
+    parts = {part for training_set in training_sets for part in training_set}
+    blocks = _pack_blocks(examples.where(F.col("part").isin(parts)), features, label)
+
+    def derivatives(weights: np.ndarray, sets: Sequence[int]) -> _Derivatives:
+        members = {part: np.flatnonzero([part in training_sets[number] for number in sets]) for part in parts}
+        return _sum_derivatives(blocks, weights, members)
+
+    # At zero weights a set's models are alike, and their Hessian is a quarter of the set's sums of products.
+    at_zero = derivatives(np.zeros((len(training_sets), len(features) + 1)), range(len(training_sets)))
+    products = 4 * at_zero.hessian
+    scalings = [_scaling(features, of_set) for of_set in products]
 
     # From here on, the first axis of every array runs over the models, set by set.
     set_of = np.repeat(np.arange(len(training_sets)), len(penalties))
-    rows = np.array([of_set.rows for of_set in moments])[set_of]
+    rows = products[set_of, -1, -1]
     standardize = np.array([_standardizing_matrix(scaling) for scaling in scalings])[set_of]
-    trains_on = {part: np.array([part in members for members in training_sets])[set_of] for part in parts}
-    numbers = examples.selectExpr("part", *(f"double({name}) AS {name}" for name in (label, *features)))
-
     search = _NewtonSearch(list(penalties) * len(training_sets), len(features))
+    active, sums = search.unfinished(), _Derivatives(*(per_set[set_of] for per_set in at_zero))
     for _ in range(MAX_ITERATIONS):
+        search.advance(active, *sums.standardized_means(standardize[active], rows[active]))
         active = search.unfinished()
         if not active.size:
             break
-        matrix, size = standardize[active], rows[active]
-        members = {part: np.flatnonzero(flags[active]) for part, flags in trains_on.items()}
-        loss, gradient, hessian = _sum_derivatives(numbers, _times(matrix.mT, search.trial[active]), members)
-        search.advance(
-            active,
-            loss / size,
-            _times(matrix, gradient) / size[:, None],
-            matrix @ hessian @ matrix.mT / size[:, None, None],
-        )
+        sums = derivatives(_times(standardize[active].mT, search.trial[active]), set_of[active])
 
     fits: list[dict[Penalty, Fit]] = [{} for _ in training_sets]
     for number, (set_no, penalty) in enumerate(zip(set_of, search.penalties)):
@@ -83,6 +96,18 @@ def fit_grid(
     return fits
 
 
+def _scaling(features: Sequence[str], products: np.ndarray) -> Scaling:
+    """The scaling that follows from the summed products of the features and a final 1."""
+    rows = products[-1, -1]
+    if not rows:
+        raise ValueError("A training set has no examples")
+    means, mean_squares = products[-1, :-1] / rows, products.diagonal()[:-1] / rows
+    variances = mean_squares - means**2
+    variances[variances <= CONSTANT_VARIANCE * mean_squares] = 0
+    stds = np.sqrt(variances * rows / max(rows - 1, 1))
+    return Scaling(tuple(features), tuple(means.tolist()), tuple(stds.tolist()))
+
+
 def _standardizing_matrix(scaling: Scaling) -> np.ndarray:
     """The matrix that takes raw features followed by a 1 to standardized features followed by a 1."""
     stds = np.array(scaling.stds)
@@ -92,29 +117,37 @@ def _standardizing_matrix(scaling: Scaling) -> np.ndarray:
     return matrix
 
 
-def raw_weights(model: LogisticModel) -> np.ndarray:
-    """The weights that give a model's log-odds from unscaled features, followed by the constant term."""
-    return np.array([*model.coefficients, model.intercept]) @ _standardizing_matrix(model.scaling)
-
-
 def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (matrices @ vectors[..., None])[..., 0]
 
 
-def _sum_derivatives(
-    numbers: DataFrame, weights: np.ndarray, members: dict[int, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each model's log loss, gradient and Hessian, summed over the parts that it is a member of."""
+def _pack_blocks(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Store the examples as small matrices of the features, a 1 and the label, so that scans convert no rows."""
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, *columns = (column.to_numpy() for column in batch.columns)
+            values = np.vstack(columns)
+            for part in np.unique(parts):
+                own = values[:, parts == part]
+                blocks = [own[:, start : start + BLOCK_ROWS].tobytes() for start in range(0, own.shape[1], BLOCK_ROWS)]
+                yield pa.record_batch({"part": np.full(len(blocks), part), "block": blocks})
+
+    numbers = examples.selectExpr("int(part)", *(f"double({name})" for name in (*features, "1", label)))
+    return materialize(numbers.mapInArrow(pack_partition, "part int, block binary"))
+
+
+def _sum_derivatives(blocks: DataFrame, weights: np.ndarray, members: dict[int, np.ndarray]) -> _Derivatives:
+    """One scan: each model's derivatives at its raw ``weights``, summed over the parts that it is a member of."""
     models, width = weights.shape
     left, right = np.triu_indices(width)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, 1 + width + len(left)))
         for batch in batches:
-            parts, labels, *columns = (column.to_numpy() for column in batch.columns)
-            values = np.vstack([*columns, np.ones(len(labels))])
-            for part, fitting in members.items():
-                x, y = values[:, parts == part], labels[parts == part]
+            for part, block in zip(*batch.columns):
+                values = np.frombuffer(block.as_buffer()).reshape(width + 1, -1)
+                x, y, fitting = values[:-1], values[-1], members[part.as_py()]
                 log_odds = weights[fitting] @ x
                 lesser_odds = np.exp(-np.abs(log_odds))
                 likelier = 1 / (1 + lesser_odds)
@@ -124,12 +157,12 @@ def _sum_derivatives(
                 sums[fitting] += np.hstack([loss[:, None], (probability - y) @ x.T, curvature])
         yield pa.record_batch({"model": np.arange(models), "sums": list(sums)})
 
-    per_task = numbers.mapInArrow(sum_partition, "model bigint, sums array<double>")
+    per_task = blocks.mapInArrow(sum_partition, "model bigint, sums array<double>")
     totals = dict(per_task.groupBy("model").agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect())
     sums = np.array([totals[model].toArray() for model in range(models)])
     hessian = np.empty((models, width, width))
     hessian[:, left, right] = hessian[:, right, left] = sums[:, 1 + width :]
-    return sums[:, 0], sums[:, 1 : 1 + width], hessian
+    return _Derivatives(sums[:, 0], sums[:, 1 : 1 + width], hessian)
 
 
 class _NewtonSearch:

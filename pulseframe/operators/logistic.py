@@ -1,5 +1,6 @@
 """A standardized, penalized logistic regression: its parameters, its scores, and a single fit."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -38,11 +39,43 @@ class LogisticModel:
         """The names of the columns that the model reads, in order."""
         return self.scaling.features
 
+    def raw_weights(self) -> tuple[dict[str, float], float]:
+        """The weight of each unscaled feature in the log-odds, and the constant term that goes with them."""
+        scaling = self.scaling
+        weights = [weight / std if std else 0.0 for weight, std in zip(self.coefficients, scaling.stds, strict=True)]
+        constant = self.intercept - math.fsum(weight * mean for weight, mean in zip(weights, scaling.means, strict=True))
+        return dict(zip(self.features, weights, strict=True)), constant
+
     def probability(self) -> Column:
         """The probability of label 1."""
-        terms = zip(self.coefficients, self.scaling.formulas(), strict=True)
-        log_odds = " + ".join([f"{self.intercept!r}D", *(f"({weight!r}D) * {scaled}" for weight, scaled in terms)])
-        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+        weights, constant = self.raw_weights()
+        terms = [f"{name} * {weight!r}D" for name, weight in weights.items()]
+        return logistic(F.expr(" + ".join(terms)) + constant)
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that belongs to log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
+class WeightTable(NamedTuple):
+    """Many models as rows of raw weights over the same ``features``, so that one expression can score with any."""
+
+    features: Sequence[str]
+
+    @property
+    def schema(self) -> str:
+        """The columns of a :meth:`row`."""
+        return ", ".join([*(f"weight_of_{name} double" for name in self.features), "constant_term double"])
+
+    def row(self, model: LogisticModel) -> list[float]:
+        """A model's weights, 0 for the features that it lacks."""
+        weights, constant = model.raw_weights()
+        return [*(weights.get(name, 0.0) for name in self.features), constant]
+
+    def log_odds(self) -> Column:
+        """The log-odds, where the features stand beside a model's row."""
+        return F.expr(" + ".join([*(f"{name} * weight_of_{name}" for name in self.features), "constant_term"]))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: Penalty) -> LogisticModel:

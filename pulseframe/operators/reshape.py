@@ -1,5 +1,6 @@
 """Small relational building blocks that the reports share."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -13,13 +14,21 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 100_000
 
 
-def unpack_once(*columns: Column) -> Column:
-    """Select aliased, costly ``columns`` so that each is computed once per row.
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns`` for costly expressions, by way of a one-row generator that Catalyst leaves alone.
 
-    Catalyst copies a plain projection into every filter that reads it, which would parse a line once per
-    condition. It leaves the output of a generator alone.
+    A plain projection is copied into every filter that reads it, so a line would be parsed once per condition.
+    The generator also starts a new method in the generated code. That keeps long chains of rules under the
+    8,000 bytes beyond which the JVM only interprets a method, at a tenth of the speed.
     """
-    return F.inline(F.array(F.struct(*columns)))
+    computed = F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return df.select(*(name for name in df.columns if name not in columns), computed)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer partitions than there are cores. A large one is untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
@@ -27,6 +36,13 @@ def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*(F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows)))
 
 
+def constant_rows(rows: Iterable[Sequence], schema: str) -> Column:
+    """A generator of a few fixed rows. They travel as one JSON literal, which Spark parses while planning."""
+    names = StructType.fromDDL(schema).names
+    literal = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return F.inline(F.from_json(F.lit(literal), f"array<struct<{schema}>>"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few learned values. Going through Arrow lets Spark read it without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -41,7 +41,7 @@ def running_totals(
         return counts.withColumns(_window_sums(keys, direction(order_by), amounts))
 
     sliced = _with_slice(counts, order_by, row_count, slice_rows)
-    slice_keys = [*keys, "slice"]
+    slice_keys = ["slice", *keys]
     first_of = F.max_by if descending else F.min_by
     per_slice = sliced.groupBy(*slice_keys).agg(
         *(F.sum(name).alias(name) for name in amounts),

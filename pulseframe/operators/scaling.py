@@ -1,36 +1,13 @@
 """Standardizing features by their mean and sample standard deviation."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.functions.numeric import double_array
-
-
-class Moments(NamedTuple):
-    """The size of a set of rows, with each feature's mean and sum of squared deviations."""
-
-    rows: int
-    means: np.ndarray
-    squares: np.ndarray
-
-    @classmethod
-    def pooled(cls, parts: Iterable[Moments], width: int) -> Moments:
-        """The moments of disjoint sets taken together. A feature that is constant keeps squares of exactly 0."""
-        total = cls(0, np.zeros(width), np.zeros(width))
-        for part in parts:
-            rows = total.rows + part.rows
-            gap, share = part.means - total.means, part.rows / rows
-            total = cls(rows, total.means + gap * share, total.squares + part.squares + gap**2 * share * total.rows)
-        return total
+# Merging the tasks' results can leave a constant column with a spread of this order, relative to its mean.
+ROUNDING_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -41,39 +18,27 @@ class Scaling:
     means: tuple[float, ...]
     stds: tuple[float, ...]
 
-    @classmethod
-    def from_moments(cls, features: Sequence[str], moments: Moments) -> Scaling:
-        """The scaling of the rows that ``moments`` describes. Fewer than two rows have no spread."""
-        stds = np.sqrt(moments.squares / max(moments.rows - 1, 1))
-        return cls(tuple(features), tuple(moments.means.tolist()), tuple(stds.tolist()))
-
-    def formulas(self) -> list[str]:
-        """An SQL expression for each standardized feature. A feature without spread is 0."""
+    def _formulas(self) -> list[str]:
         return [
-            f"(({name} - ({mean!r}D)) / {std!r}D)" if std else "0D"
+            f"({name} - ({mean!r}D)) * {1 / std!r}D" if std else "0D"
             for name, mean, std in zip(self.features, self.means, self.stds, strict=True)
         ]
 
     def as_columns(self, prefix: str = "scaled_") -> list[Column]:
-        """The standardized features as columns of their own."""
-        return [F.expr(formula).alias(prefix + name) for name, formula in zip(self.features, self.formulas())]
+        """The standardized features as columns of their own. A feature without spread is 0."""
+        return [F.expr(f"{formula} AS {prefix}{name}") for name, formula in zip(self.features, self._formulas())]
 
     def as_array(self) -> Column:
         """The standardized features as one array."""
-        return F.expr(f"array({', '.join(self.formulas())})")
+        return F.expr(f"array({', '.join(self._formulas())})")
 
 
-def moments_by_part(df: DataFrame, features: Sequence[str], part: Column, parts: Iterable[int]) -> dict[int, Moments]:
-    """The moments of complete ``features`` in each of the listed ``parts`` that has rows, from one pass."""
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(double_array(features)))
-    rows = df.where(part.isin(*parts)).groupBy(part.alias("part")).agg(summary).collect()
-    return {
-        number: Moments(count, mean.toArray(), variance.toArray() * (count - 1))
-        for number, (count, mean, variance) in rows
-    }
+def fit_scaling(df: DataFrame, features: Sequence[str]) -> Scaling:
+    """Learn the scaling of ``features`` in one pass. Fewer than two rows have no spread."""
 
+    def per_feature(statistic: str) -> Column:
+        return F.expr(f"array({', '.join(f'coalesce({statistic}({name}), 0D)' for name in features)})")
 
-def fit_scaling(df: DataFrame, features: Sequence[str]) -> Scaling:
-    """Learn the scaling of complete ``features`` from all rows."""
-    moments = moments_by_part(df, features, F.lit(0), [0])
-    return Scaling.from_moments(features, Moments.pooled(moments.values(), len(features)))
+    means, spreads = df.agg(per_feature("avg"), per_feature("stddev_samp")).first()
+    stds = (std if std > ROUNDING_NOISE * abs(mean) else 0.0 for mean, std in zip(means, spreads))
+    return Scaling(tuple(features), tuple(means), tuple(stds))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.choices import first_match
 from pulseframe.functions.numeric import percent
+from pulseframe.operators.reshape import with_computed
 
 ERROR_COLUMNS = ("error_code", "error_field")
 
@@ -58,7 +59,7 @@ def with_first_failure(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         "error_code": F.get(F.lit([check.code for check in checks]), "failed_check"),
         "error_field": F.get(F.lit([check.field for check in checks]), "failed_check").cast("string"),
     }
-    return df.withColumn("failed_check", failure).withColumns(errors).drop("failed_check")
+    return with_computed(df, failed_check=failure).withColumns(errors).drop("failed_check")
 
 
 def is_accepted() -> Column:

@@ -12,11 +12,11 @@ from pulseframe.operators.frequencies import QUARTILES, Frequencies
 from pulseframe.operators.histograms import histogram, pair_histogram, value_ranges
 from pulseframe.operators.reshape import with_all_names
 from pulseframe.plans.inputs import clean_rows, raw_rows
-from pulseframe.schema import CATEGORIES, DERIVED_MEASURES, INPUTS, LABEL, MEASURES
+from pulseframe.schema import CATEGORIES, CODES, DERIVED_MEASURES, INPUTS, LABEL, MEASURES
 from pulseframe.screening import exploration
 from pulseframe.screening.features import clip_to_own_fences, with_categories, with_derived_measures
 from pulseframe.screening.records import labelled, plausible
-from pulseframe.session import materialize, scratch_folder
+from pulseframe.session import scratch_folder, scratch_table
 from pulseframe.sources.tables import table_path
 
 CLASS_BINS = 30
@@ -127,7 +127,7 @@ def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences of the measures and of BMI from sketched quartiles, and the exact count outside them."""
-    measures = materialize(clean_rows(spark, data_dir).select(*MEASURES))
+    measures = scratch_table(clean_rows(spark, data_dir).select(*MEASURES))
     return outliers.approximate_outliers(with_derived_measures(measures), (*MEASURES, "bmi"))
 
 
@@ -165,7 +165,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven inputs, placed from the most negative correlation with disease to the most positive."""
-    pairs = correlations(clean_rows(spark, data_dir), [(name, LABEL) for name in INPUTS])
+    pairs = correlations(clean_rows(spark, data_dir), [(name, LABEL) for name in INPUTS], coded=[*CODES, LABEL])
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("correlation"), "column_a"))
     return pairs.select(F.col("column_a").alias("feature"), "correlation", place.alias("place"))
 

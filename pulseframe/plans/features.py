@@ -28,7 +28,7 @@ from pulseframe.schema import (
 from pulseframe.screening import features
 from pulseframe.screening.features import Encoding, clip_to_own_fences, with_categories
 from pulseframe.screening.records import labelled
-from pulseframe.session import materialize, scratch_folder
+from pulseframe.session import scratch_folder, scratch_table
 from pulseframe.sources import files
 from pulseframe.sources.tables import table_path
 
@@ -37,7 +37,7 @@ RISK_SCORE_BINS = 11
 
 def capped_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean records with each measure clipped to its fences, and how many measures that changed."""
-    records = materialize(clean_rows(spark, data_dir).select(*CLEAN_COLUMNS))
+    records = scratch_table(clean_rows(spark, data_dir).select(*CLEAN_COLUMNS))
     fences = features.measure_fences(records)
     changes = sum(fence.excludes(F.col(name)).cast("int") for name, fence in fences.items())
     return clip(records.withColumn("clipped_count", changes), fences)
@@ -112,7 +112,7 @@ def encode_requests_as_trained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the learned encoding and the fixed serving bands disagree on each feature of the same records."""
-    inputs = materialize(clean_rows(spark, data_dir).select(*INPUTS))
+    inputs = scratch_table(clean_rows(spark, data_dir).select(*INPUTS))
     return features.compare_encodings(features.complete(inputs), Encoding.fit(inputs))
 
 

@@ -47,7 +47,7 @@ def validate_intake_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rejections_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clinics send bad requests, and why."""
-    checked = submissions.check_requests(read_table(spark, data_dir, "api_requests"))
+    checked = submissions.check_requests(read_table(spark, data_dir, "api_requests"), keep=["clinic_id"])
     outcomes = checked.groupBy("clinic_id", *ERROR_COLUMNS).agg(F.count("*").alias("rejected"))
     return (
         outcomes.withColumn("clinic_requests", F.sum("rejected").over(Window.partitionBy("clinic_id")))

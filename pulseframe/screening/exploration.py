@@ -119,7 +119,7 @@ def code_counts(clean: DataFrame) -> DataFrame:
 
 def input_correlations(clean: DataFrame) -> DataFrame:
     """The correlation of every two among the eleven inputs and the label."""
-    return correlations(clean, lower_triangle([*INPUTS, LABEL]))
+    return correlations(clean, lower_triangle([*INPUTS, LABEL]), coded=[*CODES, LABEL])
 
 
 def factor_prevalence(clean: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from pulseframe.functions.numeric import double_array, percent
 from pulseframe.operators.frequencies import Frequencies
 from pulseframe.operators.indexing import fit_labels, label_index
 from pulseframe.operators.outliers import Fence, clip, fit_fences
-from pulseframe.operators.reshape import with_all_names
+from pulseframe.operators.reshape import with_all_names, with_computed
 from pulseframe.operators.validation import passes, present
 from pulseframe.schema import ALL_FEATURES, BASIC_FEATURES, CATEGORIES, CATEGORY_INDEXES, CODES, INPUTS, MEASURES
-from pulseframe.session import materialize
+from pulseframe.session import scratch_table
 
 # Two feature values closer than this count as the same.
 SAME_VALUE_TOLERANCE = 1e-9
@@ -61,7 +61,7 @@ def has_indexes(features: Sequence[str] = ALL_FEATURES) -> Column:
 
 def clip_to_own_fences(clean: DataFrame) -> DataFrame:
     """Clip the five measures of clean records to the fences that these records give."""
-    records = materialize(clean)
+    records = scratch_table(clean)
     return clip(records, measure_fences(records))
 
 
@@ -78,9 +78,12 @@ class Encoding:
     labels: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def fit(cls, clean: DataFrame) -> Encoding:
-        """Learn from clean records, which are read twice. Records with missing codes or labels count too."""
-        fences = measure_fences(clean)
+    def fit(cls, clean: DataFrame, measures: Frequencies | None = None) -> Encoding:
+        """Learn from clean records, those with missing codes or labels included.
+
+        It takes two scans, or one if the frequencies of their ``measures`` are already known.
+        """
+        fences = fit_fences(measures or Frequencies.of(clean, MEASURES), MEASURES)
         return cls(fences, fit_labels(with_categories(clip(clean, fences)), CATEGORIES))
 
     def apply(self, inputs: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ class Encoding:
             index: label_index(F.col(category), self.labels[category])
             for category, index in zip(CATEGORIES, CATEGORY_INDEXES)
         }
-        return with_categories(clip(inputs, self.fences)).withColumns({"risk_score": clinical.risk_score(), **indexes})
+        return with_computed(with_categories(clip(inputs, self.fences)), risk_score=clinical.risk_score(), **indexes)
 
     def to_document(self) -> dict:
         """The encoding as plain values that JSON can hold."""
@@ -115,7 +118,7 @@ class FeatureTable:
     @classmethod
     def encoded(cls, clean: DataFrame) -> FeatureTable:
         """Learn an encoding from clean records and give them all 17 features."""
-        records = materialize(clean)
+        records = scratch_table(clean)
         encoding = Encoding.fit(records)
         return cls(encoding.apply(complete(records)), ALL_FEATURES, encoding)
 

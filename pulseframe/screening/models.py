@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.operators.logistic import LogisticModel, Penalty
+from pulseframe.operators.reshape import with_computed
 from pulseframe.operators.scaling import Scaling
 from pulseframe.schema import ALL_FEATURES, INPUTS
 from pulseframe.screening.features import Encoding, has_indexes, with_serving_features
@@ -29,9 +30,10 @@ class RiskModel:
     def with_probability(self, inputs: DataFrame, name: str = "has_disease") -> DataFrame:
         """Add the disease probability and change nothing else. It is null for a category that training never saw."""
         encode = self.encoding.apply if self.encoding else with_serving_features
-        features = encode(inputs.select(F.struct("*").alias("original"), *INPUTS))
+        features = encode(inputs.selectExpr(*(f"{column} AS given_{column}" for column in inputs.columns), *INPUTS))
         probability = F.when(has_indexes(self.classifier.features), self.classifier.probability())
-        return features.select("original.*", probability.alias(name))
+        scored = with_computed(features, **{name: probability})
+        return scored.selectExpr(*(f"given_{column} AS {column}" for column in inputs.columns), name)
 
     def to_document(self) -> dict:
         """The model as plain values, under the column names of ``saved_models``."""

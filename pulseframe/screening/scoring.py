@@ -11,9 +11,10 @@ from pulseframe.functions.explanations import explanation, risk_reasons
 from pulseframe.functions.numeric import round_half_even
 from pulseframe.functions.predictions import prediction, prediction_summary, risk_level
 from pulseframe.operators.evaluation import CELLS, classification_metrics, count_scores
-from pulseframe.operators.reshape import as_rows, union_all
+from pulseframe.operators.logistic import WeightTable, logistic
+from pulseframe.operators.reshape import constant_rows, union_all, with_computed
 from pulseframe.operators.validation import ERROR_COLUMNS, fill_defaults, is_accepted, with_first_failure
-from pulseframe.schema import LABEL
+from pulseframe.schema import ALL_FEATURES, LABEL
 from pulseframe.screening.features import with_derived_measures, with_serving_features
 from pulseframe.screening.models import RiskModel, model_pages
 from pulseframe.screening.records import with_age_years
@@ -75,8 +76,9 @@ def score(checked: DataFrame, model: RiskModel) -> DataFrame:
 
 def with_explanation(scored: DataFrame) -> DataFrame:
     """Add the derived measures, ``lifestyle_score``, ``reasons`` and the ``explanation`` of ``has_disease``."""
-    told = with_derived_measures(scored).withColumns({"lifestyle_score": lifestyle_score(), "reasons": risk_reasons()})
-    return told.withColumn("explanation", explanation(F.col("has_disease"), F.col("reasons"), F.col("lifestyle_score")))
+    told = with_computed(with_derived_measures(scored), lifestyle_score=lifestyle_score(), reasons=risk_reasons())
+    sentence = explanation(F.col("has_disease"), F.col("reasons"), F.col("lifestyle_score"))
+    return with_computed(told, explanation=sentence)
 
 
 def respond(checked: DataFrame, model: RiskModel) -> DataFrame:
@@ -94,13 +96,12 @@ def respond(checked: DataFrame, model: RiskModel) -> DataFrame:
 def backtest(examples: DataFrame, saved_models: DataFrame, models_per_scan: int = MODELS_PER_SCAN) -> DataFrame:
     """Confusion counts, accuracy and exact ROC area of every saved model on labelled records."""
     features = with_serving_features(examples)
+    weights = WeightTable(ALL_FEATURES)
 
     def evaluate(models: Mapping[int, RiskModel]) -> DataFrame:
-        scores = as_rows(
-            {"model_id": F.lit(model_id).cast("bigint"), "has_disease": model.classifier.probability()}
-            for model_id, model in models.items()
-        )
-        counts = count_scores(features.select(LABEL, scores), F.col("has_disease"), LABEL, ["model_id"])
+        page = ((model_id, *weights.row(model.classifier)) for model_id, model in models.items())
+        paired = features.select("*", constant_rows(page, f"model_id bigint, {weights.schema}"))
+        counts = count_scores(paired, logistic(weights.log_odds()), LABEL, ["model_id"])
         return classification_metrics(counts, ["model_id"])
 
     metrics = union_all(map(evaluate, model_pages(saved_models, models_per_scan)))

@@ -5,6 +5,8 @@ Each function gives one row per distinct submission, with its inputs as numbers
 afterwards, so no text is shuffled. The functions work on streams too, where the ids seen are kept as state.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,18 @@ from pulseframe.screening.rules import API_CHECKS, BODY_IS_OBJECT, DEFAULT_INPUT
 from pulseframe.sources.submissions import parse_bodies, parse_boxes
 
 
-def parse_requests(requests: DataFrame, empty_is_missing: bool = True) -> DataFrame:
-    """The distinct requests with ``is_object`` and their unchecked inputs: null if missing, NaN if unreadable."""
-    return parse_bodies(requests, INPUTS, empty_is_missing).dropDuplicates(["request_id"])
+def parse_requests(requests: DataFrame, keep: Sequence[str] = (), empty_is_missing: bool = True) -> DataFrame:
+    """The distinct requests with ``is_object`` and their unchecked inputs: null if missing, NaN if unreadable.
+
+    Of the log's other columns, only those in ``keep`` are read.
+    """
+    parsed = parse_bodies(requests.select("request_id", *keep, "body"), INPUTS, empty_is_missing)
+    return parsed.dropDuplicates(["request_id"])
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Apply the scoring service's rules, which require every input."""
-    return with_first_failure(parse_requests(requests), [BODY_IS_OBJECT, *API_CHECKS])
+    return with_first_failure(parse_requests(requests, keep), [BODY_IS_OBJECT, *API_CHECKS])
 
 
 def check_requests_with_defaults(requests: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def check_requests_with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _parse_forms(forms: DataFrame) -> DataFrame:
-    return parse_boxes(forms, INPUTS).dropDuplicates(["form_id"]).withColumn("bmi", bmi())
+    return parse_boxes(forms.select("form_id", *INPUTS), INPUTS).dropDuplicates(["form_id"]).withColumn("bmi", bmi())
 
 
 def check_forms(forms: DataFrame) -> DataFrame:
@@ -44,6 +50,7 @@ def check_forms(forms: DataFrame) -> DataFrame:
 
 def check_forms_for_scoring(forms: DataFrame) -> DataFrame:
     """Apply the form's rules and then the service's. ``status`` tells which of them, if any, rejected a form."""
-    checked = with_first_failure(_parse_forms(forms), [*FORM_CHECKS, *API_CHECKS])
+    further_checks = [check for check in API_CHECKS if check not in FORM_CHECKS]
+    checked = with_first_failure(_parse_forms(forms), [*FORM_CHECKS, *further_checks])
     stages = [(is_accepted(), "scored"), (passes(FORM_CHECKS), "rejected_by_api")]
     return checked.withColumn("status", first_match(stages, otherwise="rejected_by_form"))

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that run many reports meet the same stages again, and should find their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression takes several times longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,9 +62,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
+    """Compute ``df`` once into a checkpoint in the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # Telling Spark that a small result lies in one partition spares every later grouping of it a shuffle.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a result as large as the data: Parquet is smaller and is read by column."""
+    spark = df.sparkSession
+    location = scratch_folder(spark, "table")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 @contextmanager

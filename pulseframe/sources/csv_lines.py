@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.choices import first_match
 from pulseframe.functions.numeric import DECIMAL, FIXED_POINT, INTEGER, matches_whole
-from pulseframe.operators.reshape import unpack_once
+from pulseframe.operators.reshape import spread, with_computed
 
 NUMBER_FORMATS = {"int": INTEGER, "bigint": INTEGER, "double": FIXED_POINT}
 
@@ -37,13 +37,12 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         "ignoreLeadingWhiteSpace": "true",
         "ignoreTrailingWhiteSpace": "true",
     }
-    data_lines = lines.where(~_is_header_or_blank(line, next(iter(types))))
-    record = F.when(well_spelled, F.from_csv(line, schema, options))
-    parsed = data_lines.select("*", unpack_once(record.alias("record")))
+    data_lines = spread(lines).where(~_is_header_or_blank(line, next(iter(types))))
+    parsed = with_computed(data_lines, record=F.when(well_spelled, F.from_csv(line, schema, options)))
 
     fits = [f"abs(record.{name}) <=> double('inf') IS FALSE" for name, kind in types.items() if kind == "double"]
     well_formed = F.expr(" AND ".join(["record IS NOT NULL", "record.unparsed IS NULL", *fits]))
-    flagged = parsed.withColumns({"record": F.when(well_formed, F.col("record")), "malformed": ~well_formed})
+    flagged = with_computed(parsed, malformed=~well_formed, record=F.when(well_formed, F.col("record")))
     return flagged.select(*lines.columns, *(f"record.{name}" for name in types), "malformed")
 
 
@@ -55,9 +54,8 @@ def infer_types(lines: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     line = F.col("line_text")
     quoted_or_bare = F.lit(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)')
     fields = F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), quoted_or_bare))
-    split = lines.where(~_is_header_or_blank(line, columns[0])).select(
-        *by, unpack_once(fields.otherwise(F.split(line, ",")).alias("fields"))
-    )
+    data_lines = spread(lines).where(~_is_header_or_blank(line, columns[0]))
+    split = with_computed(data_lines, fields=fields.otherwise(F.split(line, ",")))
     cells = split.where(F.size("fields") == len(columns)).select(*by, F.posexplode("fields").alias("place", "field"))
 
     field = F.col("field")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.functions.numeric import parse_decimal
-from pulseframe.operators.reshape import unpack_once
+from pulseframe.operators.reshape import spread, with_computed
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -30,9 +30,7 @@ def parse_bodies(requests: DataFrame, fields: Sequence[str], empty_is_missing: b
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     schema = f"array<struct<{', '.join(f'{name}: string' for name in (*fields, 'seal'))}>>"
     kept = [name for name in requests.columns if name != "body"]
-    parsed = requests.select(
-        *kept, unpack_once(F.from_json(sealed, schema, STRICT_JSON).alias("items"), seal.alias("seal"))
-    )
+    parsed = with_computed(spread(requests), items=F.from_json(sealed, schema, STRICT_JSON), seal=seal)
 
     content = F.expr("CASE WHEN size(items) = 2 AND get(items, 1).seal = seal THEN get(items, 0) END")
     opened = parsed.select(*kept, content.alias("content"))
@@ -46,7 +44,7 @@ def parse_bodies(requests: DataFrame, fields: Sequence[str], empty_is_missing: b
 def parse_boxes(forms: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace the text of ``fields`` by numbers. A box of nothing but white space is missing."""
     white_space = F.lit(ASCII_WHITE_SPACE)
-    trimmed = forms.withColumns({name: F.btrim(name, white_space) for name in fields})
+    trimmed = spread(forms).withColumns({name: F.btrim(name, white_space) for name in fields})
     return trimmed.withColumns({name: parse_decimal(_null_if_empty(F.col(name))) for name in fields})
 
 

@@ -43,7 +43,7 @@ def monitor_requests(requests: DataFrame, output: str, interval: str | None = No
     sent = F.unix_micros(F.coalesce("sent_at", "received_at"))
     hour_start = F.timestamp_micros(sent - F.pmod(sent, F.lit(HOUR)))
     counts = (
-        check_requests(requests)
+        check_requests(requests, keep=["sent_at", "received_at"])
         .groupBy(hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("requests"),

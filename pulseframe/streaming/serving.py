@@ -18,7 +18,7 @@ def serve(requests: DataFrame, model: RiskModel, output: str, interval: str | No
 
     The state holds nothing but the ids that have been answered.
     """
-    answers = with_explanation(score(check_requests(requests.select("request_id", "body")), model))
+    answers = with_explanation(score(check_requests(requests), model))
     rows = answers.select("request_id", *ERROR_COLUMNS, *ANSWER_COLUMNS)
     return runtime.start(
         rows, output, lambda batch: Outcomes.of(batch, ["request_id"], ANSWER_COLUMNS).tables, "append", interval

@@ -5,8 +5,7 @@ import os
 import pytest
 
 from pulseframe.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import made_up_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +30,18 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return made_up_tables.write(tmp_path_factory.mktemp("odd"), made_up_tables.odd())
+
+
+@pytest.fixture(scope="session")
+def constant_dir(spark, tmp_path_factory):
+    return made_up_tables.write(tmp_path_factory.mktemp("constant"), made_up_tables.constant())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return made_up_tables.write(tmp_path_factory.mktemp("empty"), made_up_tables.empty())

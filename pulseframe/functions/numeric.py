@@ -1,5 +1,6 @@
 """Parsing, dividing and rounding numbers without ever raising on a bad value."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -19,19 +20,19 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_decimal(text: Column) -> Column:
-    """The decimal number in ``text``, outer white space aside. Null stays null, and any other text gives NaN.
+def parse_decimal(text: Column, unreadable: Column | float = math.nan) -> Column:
+    """The decimal number in ``text``, outer white space aside. Null stays null, and other text gives ``unreadable``.
 
     A bare cast would also take ``50d``, ``NaN`` and ``Infinity`` for numbers.
     """
     is_number = matches_whole(text, rf"\s*+{DECIMAL}\s*+")
-    return F.when(is_number, text.try_cast("double")).when(text.isNotNull(), float("nan"))
+    return F.when(is_number, text.try_cast("double")).when(text.isNotNull(), unreadable)
 
 
 def finite_or_null(value: Column) -> Column:
     """``value`` as a double, with NaN and the infinities turned into null."""
     number = value.cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

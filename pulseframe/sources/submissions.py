@@ -15,6 +15,9 @@ from pulseframe.operators.reshape import spread, with_computed
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# How ``from_json`` spells a JSON number that is too large for a double, quotes included.
+OVERFLOWED_NUMBERS = """map('"Infinity"', double('inf'), '"-Infinity"', double('-inf'))"""
+
 
 def parse_bodies(requests: DataFrame, fields: Sequence[str], empty_is_missing: bool = True) -> DataFrame:
     """Replace ``body`` by ``is_object`` and the numbers under its top-level ``fields``.
@@ -34,11 +37,13 @@ def parse_bodies(requests: DataFrame, fields: Sequence[str], empty_is_missing: b
 
     content = F.expr("CASE WHEN size(items) = 2 AND get(items, 1).seal = seal THEN get(items, 0) END")
     opened = parsed.select(*kept, content.alias("content"))
-    texts = {name: F.col(f"content.{name}") for name in fields}
-    numbers = (
-        parse_decimal(_null_if_empty(text) if empty_is_missing else text).alias(name) for name, text in texts.items()
-    )
-    return opened.select(*kept, F.col("content").isNotNull().alias("is_object"), *numbers)
+
+    def number(field: str) -> Column:
+        text = F.col(f"content.{field}")
+        unreadable = F.expr(f"coalesce(try_element_at({OVERFLOWED_NUMBERS}, content.{field}), double('nan'))")
+        return parse_decimal(_null_if_empty(text) if empty_is_missing else text, unreadable).alias(field)
+
+    return opened.select(*kept, F.col("content").isNotNull().alias("is_object"), *map(number, fields))
 
 
 def parse_boxes(forms: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseframe.operators.duplicates import count_copies
 from pulseframe.operators.frequencies import Frequencies
 from pulseframe.operators.profiling import class_balance, profile, shapes
 from pulseframe.schema import LABEL, MEASURES, RECORD_COLUMNS, RECORDED_VALUES
 from pulseframe.screening import exploration, quality
-from pulseframe.screening.records import clean
+from pulseframe.screening.records import clean, plausible, with_age_years
 from pulseframe.session import materialize, scratch_table
 from pulseframe.sources.tables import read_as, write_reports
 
@@ -15,12 +16,12 @@ from pulseframe.sources.tables import read_as, write_reports
 def explore(spark: SparkSession, patients: str, results: str) -> DataFrame:
     """Write twelve reports on the raw and the clean records, each as a table, and return a digest per measure."""
     records = read_as(spark, patients, "patients").select(*RECORD_COLUMNS)
-    kept = scratch_table(clean(records))
+    kept = with_age_years(scratch_table(count_copies(plausible(records), RECORD_COLUMNS)))
     by_label = exploration.measures_by_label(kept)
     measures = by_label.regroup("measure")
     reports = {
         "column_profile": lambda: profile(records, RECORDED_VALUES),
-        "duplicate_report": lambda: quality.duplicates(records),
+        "duplicate_report": lambda: quality.duplicates(records, kept),
         "measure_histograms": lambda: exploration.histograms(measures),
         "box_stats": lambda: exploration.cohort_boxes(by_label),
         "correlation_matrix": lambda: exploration.input_correlations(kept),
@@ -39,26 +40,25 @@ def _digest(reports: dict[str, DataFrame]) -> DataFrame:
     """The main figures of each measure, gathered from the written reports."""
     centres = reports["measure_histograms"].groupBy("measure", "mean", "median").agg(F.sum("row_count").alias("n"))
     correlations = reports["correlation_matrix"].where(F.col("column_a") == LABEL)
+    cohort_means = (
+        F.expr(f"max(IF({LABEL} = {label}, class_mean, NULL)) AS mean_{cohort}")
+        for label, cohort in exploration.COHORTS.items()
+    )
     class_means = (
         reports["class_means_medians"]
-        .select(LABEL, *(F.col(f"mean_{name}").alias(name) for name in MEASURES))
+        .withColumnsRenamed({f"mean_{name}": name for name in MEASURES})
         .unpivot(LABEL, list(MEASURES), "measure", "class_mean")
         .groupBy("measure")
-        .agg(
-            *(
-                F.expr(f"max(IF({LABEL} = {label}, class_mean, NULL)) AS mean_{cohort}")
-                for label, cohort in exploration.COHORTS.items()
-            )
-        )
+        .agg(*cohort_means)
     )
     return (
         reports["distribution_shape"]
         .join(reports["iqr_outlier_counts"], "measure")
         .join(correlations.selectExpr("column_b AS measure", "correlation AS cardio_corr"), "measure")
         .join(centres, "measure", "left")
+        .select("measure", "n", "mean", "median", "skewness", "kurtosis", "cardio_corr", "outliers")
         .join(class_means, "measure", "left")
         .fillna(0, "n")
-        .select("measure", "n", "mean", "median", "skewness", "kurtosis", "cardio_corr", "outliers", *class_means.columns[1:])
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseframe.operators.reshape import union_all
 from pulseframe.screening import scoring, submissions
 from pulseframe.screening.models import load_model
-from pulseframe.screening.scoring import PREDICTION_COLUMNS, RESPONSE_COLUMNS, Outcomes
-from pulseframe.session import cached
+from pulseframe.screening.scoring import PREDICTION_COLUMNS, RESPONSE_COLUMNS, Layout
+from pulseframe.session import materialize
 from pulseframe.sources.tables import read_as, write_table
 
 
@@ -19,14 +19,14 @@ def score_requests(spark: SparkSession, requests: str, model: str, output: str)
     """Answer each distinct request of a log as the scoring service would, with an explanation."""
     checked = submissions.check_requests(read_as(spark, requests, "api_requests"))
     responses = scoring.respond(checked, load_model(spark, model))
-    return _write(Outcomes.of(responses, ["request_id"], RESPONSE_COLUMNS), output)
+    return _write(responses, Layout(["request_id"], RESPONSE_COLUMNS), output)
 
 
 def score_incomplete_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
     """Score each distinct request after filling its absent inputs with defaults, under the predictor's wider limits."""
     checked = submissions.check_requests_with_defaults(read_as(spark, requests, "api_requests"))
     scored = scoring.score(checked, load_model(spark, model))
-    return _write(Outcomes.of(scored, ["request_id"], ["defaulted", *PREDICTION_COLUMNS]), output)
+    return _write(scored, Layout(["request_id"], ["defaulted", *PREDICTION_COLUMNS]), output)
 
 
 def score_forms(spark: SparkSession, forms: str, model: str, output: str) -> DataFrame:
@@ -34,16 +34,15 @@ def score_forms(spark: SparkSession, forms: str, model: str, output: str) -> Dat
     checked = submissions.check_forms_for_scoring(read_as(spark, forms, "intake_forms"))
     scored = scoring.score(checked, load_model(spark, model))
     results = ["has_disease", "prediction", "confidence", "risk_level"]
-    return _write(Outcomes.of(scored, ["form_id", "status"], results), output)
+    return _write(scored, Layout(["form_id", "status"], results), output)
 
 
 def score_records(spark: SparkSession, patients: str, model: str, output: str) -> DataFrame:
     """Score each distinct examination record, filling gaps with defaults and rejecting impossible values."""
     checked = scoring.check_records(read_as(spark, patients, "patients").distinct())
-    return _write(Outcomes.of(scoring.score(checked, load_model(spark, model)), ["id"], PREDICTION_COLUMNS), output)
+    return _write(scoring.score(checked, load_model(spark, model)), Layout(["id"], PREDICTION_COLUMNS), output)
 
 
-def _write(outcomes: Outcomes, output: str) -> DataFrame:
-    with cached(outcomes.rows):
-        written = [write_table(rows, f"{output}/{name}") for name, rows in outcomes.tables.items()]
-    return union_all(written).select(*outcomes.rows.columns)
+def _write(scored: DataFrame, layout: Layout, output: str) -> DataFrame:
+    tables = layout.divide(materialize(layout.select(scored)))
+    return layout.select(union_all(write_table(rows, f"{output}/{name}") for name, rows in tables.items()))

@@ -16,7 +16,8 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], coded: Collection[str] = ()) -> DataFrame:
     """One row per pair: ``column_a``, ``column_b``, the ``n`` rows that have both, and their ``correlation``.
 
-    The correlation is null where either column is constant. NaN counts as missing.
+    The correlation is null where either column is constant. NaN counts as missing. The sums are of raw values,
+    so centre a column first if its spread is tiny beside its mean, as with timestamps.
 
     Rows are summed by their pattern of missing values, and each pair then adds up the patterns that have both
     of its columns. That costs one product per pair and row, where ``corr`` would update six running moments
@@ -59,7 +60,7 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], coded: Collect
         return f"(sum({products}) - sum(sum_{a}) * sum(sum_{b}) / sum(n))"
 
     spread = f"sqrt({centred('squares_a', 'a', 'a')} * {centred('squares_b', 'b', 'b')})"
-    pearson = F.expr(f"greatest(-1D, least(1D, try_divide({centred('product', 'a', 'b')}, {spread})))")
+    pearson = F.expr(f"try_divide({centred('product', 'a', 'b')}, {spread})")
     both_vary = F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)")
     per_pair = (
         union_all([shares, every_pair])

@@ -122,7 +122,8 @@ def classification_metrics(counts: DataFrame, by: Sequence[str] = (), cutoff: fl
         return F.expr(f"IF(sum(positives) > 0 AND sum(negatives) > 0, try_divide(sum({strip}), {whole}), NULL)")
 
     def pr_area(first_precision: str) -> Column:
-        return area(f"positives * ({precision} + coalesce({precision_before}, {first_precision})) / 2", "sum(positives)")
+        height = f"({precision} + coalesce({precision_before}, {first_precision})) / 2"
+        return area(f"positives * {height}", "sum(positives)")
 
     def cell_count(actual: int, predicted: int) -> Column:
         rows = "positives" if actual else "negatives"
@@ -149,20 +150,24 @@ def accuracy() -> Column:
     return F.expr("try_divide(tn + tp, tn + fp + fn + tp)")
 
 
-def _weighted_metrics() -> dict[str, Column]:
-    """Precision, recall and their harmonic mean for either class, averaged by true class share. 0/0 counts as 0."""
+def _class_metrics(hits: Column, misses: Column, false_alarms: Column) -> dict[str, Column]:
+    """One class's precision, recall and their harmonic mean. 0/0 counts as 0."""
     ratios = {
-        "weighted_precision": "{hit}, {hit} + {false_alarm}",
-        "weighted_recall": "{hit}, {hit} + {miss}",
-        "weighted_f1": "2 * {hit}, 2 * {hit} + {miss} + {false_alarm}",
+        "precision": (hits, hits + false_alarms),
+        "recall": (hits, hits + misses),
+        "f1": (2 * hits, 2 * hits + misses + false_alarms),
     }
-    classes = ({"hit": "tp", "miss": "fn", "false_alarm": "fp"}, {"hit": "tn", "miss": "fp", "false_alarm": "fn"})
+    return {name: F.zeroifnull(F.try_divide(*ratio)) for name, ratio in ratios.items()}
 
-    def averaged(ratio: str) -> Column:
-        share = "({hit} + {miss}) * coalesce(try_divide(" + ratio + "), 0)"
-        return F.expr(f"try_divide({' + '.join(share.format(**cells) for cells in classes)}, tn + fp + fn + tp)")
 
-    return {name: averaged(ratio) for name, ratio in ratios.items()}
+def _weighted_metrics() -> dict[str, Column]:
+    """The metrics of the two classes, averaged by their true shares."""
+    tn, fp, fn, tp = map(F.col, CELLS)
+    positive, negative = _class_metrics(tp, fn, fp), _class_metrics(tn, fp, fn)
+    return {
+        f"weighted_{name}": F.try_divide((tp + fn) * positive[name] + (tn + fp) * negative[name], tn + fp + fn + tp)
+        for name in positive
+    }
 
 
 def confusion_counts(actual: Column, predicted: Column) -> list[Column]:

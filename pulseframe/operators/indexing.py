@@ -1,23 +1,23 @@
 """Numbering the labels of categories by how often they occur."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseframe.functions.choices import first_match
 from pulseframe.operators.profiling import value_counts
 
-MAX_LABELS = 1000
+MAX_LABELS = 10_000
 
 
-def rank_labels(df: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Per ``category`` and ``label``: ``row_count``, ``label_index`` and the category's ``label_count``.
+def rank_labels(df: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per ``category``, ``label`` and group: ``row_count``, ``label_index`` and the category's ``label_count``.
 
     The most frequent label has index 0, and ties go alphabetically.
     """
-    category = Window.partitionBy("category")
-    return value_counts(df, categories, "category", "label").withColumns(
+    category = Window.partitionBy("category", *by)
+    return value_counts(df, categories, "category", "label", by).withColumns(
         {
             "label_index": F.row_number().over(category.orderBy(F.desc("row_count"), "label")) - 1,
             "label_count": F.count("*").over(category).cast("int"),
@@ -25,14 +25,19 @@ def rank_labels(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_labels(df: DataFrame, categories: Sequence[str], max_labels: int = MAX_LABELS) -> dict[str, tuple[str, ...]]:
-    """Each category's labels in index order. Columns with more than ``max_labels`` between them are refused."""
-    ranked = rank_labels(df, categories).orderBy("label_index").take(max_labels + 1)
+def fit_labels(
+    df: DataFrame, categories: Sequence[str], by: Sequence[str] = (), max_labels: int = MAX_LABELS
+) -> dict[tuple, tuple[str, ...]]:
+    """The labels in index order, keyed by category and the values of ``by``. Over ``max_labels`` in all are refused."""
+    ranked = rank_labels(df, categories, by).orderBy("label_index").take(max_labels + 1)
     if len(ranked) > max_labels:
         raise ValueError(f"{', '.join(categories)} hold more than {max_labels} labels")
-    return {name: tuple(row.label for row in ranked if row.category == name) for name in categories}
+    labels = defaultdict(tuple)
+    for row in ranked:
+        labels[tuple(row[key] for key in ("category", *by))] += (row.label,)
+    return dict(labels)
 
 
-def label_index(category: Column, labels: Sequence[str]) -> Column:
-    """The index of the row's label as a double; null for a label that isn't among ``labels``."""
-    return first_match((category == label, index) for index, label in enumerate(labels)).cast("double")
+def label_index(category: Column, labels: Column) -> Column:
+    """The place of the row's label in an array of ``labels``, from 0, as a double; null if it isn't there."""
+    return (F.nullifzero(F.array_position(labels, category)) - 1).cast("double")

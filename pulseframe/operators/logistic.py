@@ -1,6 +1,5 @@
 """A standardized, penalized logistic regression: its parameters, its scores, and a single fit."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -39,18 +38,15 @@ class LogisticModel:
         """The names of the columns that the model reads, in order."""
         return self.scaling.features
 
-    def raw_weights(self) -> tuple[dict[str, float], float]:
-        """The weight of each unscaled feature in the log-odds, and the constant term that goes with them."""
-        scaling = self.scaling
-        weights = [weight / std if std else 0.0 for weight, std in zip(self.coefficients, scaling.stds, strict=True)]
-        constant = self.intercept - math.fsum(weight * mean for weight, mean in zip(weights, scaling.means, strict=True))
-        return dict(zip(self.features, weights, strict=True)), constant
+    def terms(self) -> list[tuple[str, float, float]]:
+        """Each feature that has a spread, with its mean and with the log-odds that one unit of it adds."""
+        parameters = zip(self.features, self.scaling.means, self.scaling.stds, self.coefficients, strict=True)
+        return [(name, mean, coefficient / std) for name, mean, std, coefficient in parameters if std]
 
     def probability(self) -> Column:
         """The probability of label 1."""
-        weights, constant = self.raw_weights()
-        terms = [f"{name} * {weight!r}D" for name, weight in weights.items()]
-        return logistic(F.expr(" + ".join(terms)) + constant)
+        terms = " + ".join(f"({name} - ({mean!r}D)) * {weight!r}D" for name, mean, weight in self.terms())
+        return logistic(F.expr(terms or "0D") + self.intercept)
 
 
 def logistic(log_odds: Column) -> Column:
@@ -70,7 +66,8 @@ class WeightTable(NamedTuple):
 
     def row(self, model: LogisticModel) -> list[float]:
         """A model's weights, 0 for the features that it lacks."""
-        weights, constant = model.raw_weights()
+        weights = {name: weight for name, _, weight in model.terms()}
+        constant = model.intercept - sum(mean * weight for _, mean, weight in model.terms())
         return [*(weights.get(name, 0.0) for name in self.features), constant]
 
     def log_odds(self) -> Column:

@@ -41,10 +41,14 @@ UNFENCED = Fence(float("-inf"), float("inf"))
 
 def fit_fences(frequencies: Frequencies, columns: Sequence[str], reach: float = FENCE_REACH) -> dict[str, Fence]:
     """Each column's fence from its exact quartiles, given frequencies keyed by column name alone."""
-    (name,) = frequencies.keys
-    quartiles = frequencies.describe().select(name, "q1", "q3").collect()
-    fences = {column: Fence.around(q1, q3, reach) for column, q1, q3 in quartiles}
-    return {column: fences.get(column, UNFENCED) for column in columns}
+    fences = fit_group_fences(frequencies, reach)
+    return {column: fences.get((column,), UNFENCED) for column in columns}
+
+
+def fit_group_fences(frequencies: Frequencies, reach: float = FENCE_REACH) -> dict[tuple, Fence]:
+    """The fences of a few groups, such as columns and folds, by the values of their keys."""
+    quartiles = frequencies.describe().select("q1", "q3", *frequencies.keys).collect()
+    return {tuple(key): Fence.around(q1, q3, reach) for q1, q3, *key in quartiles}
 
 
 def clip(df: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:

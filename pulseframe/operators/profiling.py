@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions.choices import band, first_match
 from pulseframe.functions.numeric import finite_or_null, percent
 from pulseframe.operators.frequencies import QUARTILES, Frequencies
-from pulseframe.operators.reshape import as_rows, top_k, union_all, with_all_names
+from pulseframe.operators.reshape import as_rows, top_k, with_all_names
 
 # Sizes of skewness or excess kurtosis from which a departure from the normal shape is moderate, and high.
 SHAPE_CUTS = (0.5, 1.0)
@@ -97,23 +97,6 @@ def missing_counts(df: DataFrame, columns: Sequence[str], stages: Mapping[str, C
     )
 
 
-def duplicate_counts(df: DataFrame, bases: Mapping[str, Sequence[str]]) -> DataFrame:
-    """How much repeats when rows are compared on each ``basis``, a named list of columns. Null equals null."""
-
-    def compared_on(basis: str, columns: Sequence[str]) -> DataFrame:
-        groups = df.groupBy(*columns).agg(F.count("*").alias("copies"))
-        return groups.agg(
-            F.lit(basis).alias("basis"),
-            F.expr("coalesce(sum(copies), 0) AS total_rows"),
-            F.expr("count(*) AS unique_rows"),
-            F.expr("coalesce(sum(copies - 1), 0) AS duplicate_rows"),
-            F.expr("count_if(copies > 1) AS repeated_groups"),
-            F.expr("coalesce(max(copies), 0) AS largest_group"),
-        )
-
-    return union_all(compared_on(basis, columns) for basis, columns in bases.items())
-
-
 def value_counts(df: DataFrame, columns: Sequence[str], name: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of every non-null value of same-typed ``columns``, under the column names given."""
     values = df.unpivot(list(by), list(columns), name, value).where(F.col(value).isNotNull())

@@ -31,13 +31,13 @@ def running_totals(
     ``counts`` has one row per group and value of ``order_by``, which is never null or NaN. It is read more than
     once, so it should be materialized. ``next_*`` is the following row's amount, null in a group's last row.
 
-    A table of more than ``slice_rows`` rows is cut into value ranges of about that size. Each range is summed
-    by itself and then shifted by the ranges before it, so no task sees a whole group. Where the cuts fall
-    affects the balance of the tasks and never the result.
+    If a group has more than ``slice_rows`` rows, the table is cut into value ranges of about that size. Each range
+    is summed by itself and then shifted by the ranges before it, so no task sees a whole group. Where the cuts
+    fall affects the balance of the tasks and never the result.
     """
     direction = F.desc if descending else F.asc
-    row_count = counts.count()
-    if row_count <= slice_rows:
+    largest_group, row_count = counts.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if not row_count or largest_group <= slice_rows:
         return counts.withColumns(_window_sums(keys, direction(order_by), amounts))
 
     sliced = _with_slice(counts, order_by, row_count, slice_rows)

@@ -69,9 +69,8 @@ def is_accepted() -> Column:
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     """Give null values, and columns that ``df`` lacks, their default as a double. NaN stays for the checks."""
-    filled = {name: F.lit(float(default)) for name, default in defaults.items()}
-    columns = set(df.columns)
-    return df.withColumns({name: F.coalesce(name, value) if name in columns else value for name, value in filled.items()})
+    given = {name: F.col(name) if name in df.columns else F.lit(None) for name in defaults}
+    return df.withColumns({name: F.coalesce(given[name], F.lit(float(value))) for name, value in defaults.items()})
 
 
 def violation_totals(df: DataFrame, violations: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions.clinical import bmi
 from pulseframe.jobs import explore, ingest
 from pulseframe.operators import profiling, sketches
+from pulseframe.operators.duplicates import count_copies, drop_copies, first_distinct
 from pulseframe.plans.inputs import PATIENT_KEY, clean_rows, raw_rows
 from pulseframe.schema import CLEAN_COLUMNS, COLUMN_MEANINGS, LABEL, RECORD_COLUMNS, RECORDED_VALUES
 from pulseframe.screening import quality
@@ -61,7 +62,7 @@ def implausible_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_set_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the four rule sets disagree, such as on records that would be served but never trained on."""
-    return quality.rule_agreement(raw_rows(spark, data_dir).dropDuplicates(list(PATIENT_KEY)))
+    return quality.rule_agreement(drop_copies(raw_rows(spark, data_dir), PATIENT_KEY))
 
 
 def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +72,15 @@ def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clean records with the lowest ids, in their main columns."""
-    first_rows = clean_rows(spark, data_dir).orderBy("id").limit(PREVIEW_ROWS)
+    first_rows = first_distinct(plausible(raw_rows(spark, data_dir)), "id", PREVIEW_ROWS)
     numbered = first_rows.withColumns({"row_no": F.row_number().over(Window.orderBy("id")), "bmi": bmi()})
     return numbered.select("id", "row_no", *PREVIEW_COLUMNS)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats among the plausible records, compared with and without their id."""
-    return quality.duplicates(raw_rows(spark, data_dir), PATIENT_KEY)
+    records = raw_rows(spark, data_dir)
+    return quality.duplicates(records, count_copies(plausible(records), PATIENT_KEY))
 
 
 def distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

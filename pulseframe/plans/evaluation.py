@@ -43,7 +43,8 @@ def prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's actual against predicted class, as counts and percentages."""
-    return evaluation.confusion_table(_scores(spark, data_dir), F.col(LABEL), prediction(logged_probability()), BY_MODEL)
+    predicted = prediction(logged_probability())
+    return evaluation.confusion_table(_scores(spark, data_dir), F.col(LABEL), predicted, BY_MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ WITH classes AS (
     FROM (SELECT unnest([0, 1]) AS cardio) LEFT JOIN {clean_rows} USING (cardio)
     GROUP BY cardio
 )
-SELECT *, CASE WHEN imbalance_ratio < 1.5 THEN 'balanced' WHEN imbalance_ratio < 3 THEN 'mild' ELSE 'severe' END AS verdict,
+SELECT *, CASE WHEN imbalance_ratio < 1.5 THEN 'balanced' WHEN imbalance_ratio < 3 THEN 'mild'
+               ELSE 'severe' END AS verdict,
        CASE verdict WHEN 'balanced' THEN 'none' WHEN 'mild' THEN 'class_weights' ELSE 'oversampling' END AS advice
 FROM classes

@@ -8,6 +8,8 @@ WITH staged AS (
 )
 SELECT stage, column_name, count(cell) - count(value) AS null_count, count(*) FILTER (isnan(value)) AS nan_count,
        null_count + nan_count AS missing_count, 100 * missing_count / nullif(count(cell), 0) AS percent
-FROM (SELECT unnest(['raw', 'plausible']) AS stage, column_name FROM (DESCRIBE patients) WHERE column_name <> 'clinic_id')
+FROM (
+    SELECT unnest(['raw', 'plausible']) AS stage, column_name FROM (DESCRIBE patients) WHERE column_name <> 'clinic_id'
+)
 LEFT JOIN cells USING (stage, column_name)
 GROUP BY stage, column_name

@@ -1,5 +1,6 @@
 WITH fields AS {form_fields}, outcomes AS (
-    SELECT id, CASE WHEN NOT form.accepted THEN 'rejected_by_form' WHEN api.error_code IS NOT NULL THEN 'rejected_by_api'
+    SELECT id, CASE WHEN NOT form.accepted THEN 'rejected_by_form'
+                    WHEN api.error_code IS NOT NULL THEN 'rejected_by_api'
                     ELSE 'scored' END AS status,
            coalesce(form.error_code, api.error_code) AS error_code,
            coalesce(form.error_field, api.error_field) AS error_field

@@ -2,7 +2,8 @@
 WITH people AS {scored}
 SELECT *, CASE
     WHEN has_disease >= 0.7 AND len(reasons) >= 3 THEN 'High confidence due to many risk factors: '
-        || array_to_string(reasons[:3], ', ') || IF(len(reasons) > 3, printf(' and %d other factors', len(reasons) - 3), '')
+        || array_to_string(reasons[:3], ', ')
+        || IF(len(reasons) > 3, printf(' and %d other factors', len(reasons) - 3), '')
     WHEN has_disease >= 0.7 AND len(reasons) > 0 THEN 'High confidence due to: ' || array_to_string(reasons, ', ')
     WHEN has_disease >= 0.7 THEN printf('High confidence (Risk Score: %.1f)', lifestyle_score)
     WHEN has_disease >= 0.5 AND len(reasons) > 0 THEN 'Some risk factors: ' || array_to_string(reasons[:2], ', ')

@@ -5,7 +5,8 @@ SELECT *, list_filter([
          WHEN ap_hi >= 130 OR ap_lo >= 80 THEN 'pressure stage 1' END,
     CASE WHEN cholesterol >= 3 THEN 'cholesterol very high' WHEN cholesterol = 2 THEN 'cholesterol above normal' END,
     CASE WHEN gluc >= 3 THEN 'glucose very high' WHEN gluc = 2 THEN 'glucose above normal' END,
-    CASE WHEN bmi >= 30 THEN printf('obese (BMI %.1f)', bmi) WHEN bmi >= 25 THEN printf('overweight (BMI %.1f)', bmi) END,
+    CASE WHEN bmi >= 30 THEN printf('obese (BMI %.1f)', bmi)
+         WHEN bmi >= 25 THEN printf('overweight (BMI %.1f)', bmi) END,
     CASE WHEN smoke = 1 THEN 'smoking' END,
     CASE WHEN alco = 1 THEN 'alcohol' END,
     CASE WHEN active = 0 THEN 'inactive' END,

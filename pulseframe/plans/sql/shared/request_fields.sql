@@ -8,7 +8,8 @@ WITH objects AS (
     FROM objects, json_each(object) AS entry
     GROUP BY ALL
 ), texts AS (
-    FROM (SELECT id, object IS NOT NULL AS is_object, unnest((SELECT list(field) FROM {input_rules})) AS field FROM objects)
+    SELECT id, object IS NOT NULL AS is_object, field, text
+    FROM (SELECT *, unnest((SELECT list(field) FROM {input_rules})) AS field FROM objects)
     LEFT JOIN entries USING (id, field)
 )
 FROM {numbers}

@@ -124,7 +124,7 @@ def input_correlations(clean: DataFrame) -> DataFrame:
 
 def factor_prevalence(clean: DataFrame) -> DataFrame:
     """How common each risk factor is among labelled records, and its disease rate. No factor counts as ``none``."""
-    named = with_derived_measures(labelled(clean)).select(LABEL, F.array_join(risk_factor_names(), " ").alias("factors"))
+    named = with_derived_measures(labelled(clean)).withColumn("factors", F.array_join(risk_factor_names(), " "))
     # Factors combine in under three thousand ways, which bounds everything after this aggregation.
     combinations = named.groupBy("factors").agg(F.count("*").alias("row_count"), F.sum(LABEL).alias("positives"))
     factors = combinations.withColumn("all_rows", F.sum("row_count").over(Window.partitionBy())).withColumn(

@@ -8,7 +8,7 @@ features mean different things in the two, so a model must be served in the way
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from pulseframe.functions import clinical
 from pulseframe.functions.numeric import double_array, percent
 from pulseframe.operators.frequencies import Frequencies
 from pulseframe.operators.indexing import fit_labels, label_index
-from pulseframe.operators.outliers import Fence, clip, fit_fences
-from pulseframe.operators.reshape import with_all_names, with_computed
+from pulseframe.operators.outliers import UNFENCED, Fence, clip, fit_fences, fit_group_fences
+from pulseframe.operators.reshape import constant_rows, with_all_names, with_computed
 from pulseframe.operators.validation import passes, present
 from pulseframe.schema import ALL_FEATURES, BASIC_FEATURES, CATEGORIES, CATEGORY_INDEXES, CODES, INPUTS, MEASURES
 from pulseframe.session import scratch_table
@@ -78,21 +78,16 @@ class Encoding:
     labels: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def fit(cls, clean: DataFrame, measures: Frequencies | None = None) -> Encoding:
-        """Learn from clean records, those with missing codes or labels included.
-
-        It takes two scans, or one if the frequencies of their ``measures`` are already known.
-        """
-        fences = fit_fences(measures or Frequencies.of(clean, MEASURES), MEASURES)
-        return cls(fences, fit_labels(with_categories(clip(clean, fences)), CATEGORIES))
+    def fit(cls, clean: DataFrame) -> Encoding:
+        """Learn from clean records in two scans. Records with missing codes or labels count too."""
+        fences = measure_fences(clean)
+        labels = fit_labels(with_categories(clip(clean, fences)), CATEGORIES)
+        return cls(fences, {name: labels.get((name,), ()) for name in CATEGORIES})
 
     def apply(self, inputs: DataFrame) -> DataFrame:
         """Clip the measures and add categories and all features. A label that training never saw has a null index."""
-        indexes = {
-            index: label_index(F.col(category), self.labels[category])
-            for category, index in zip(CATEGORIES, CATEGORY_INDEXES)
-        }
-        return with_computed(with_categories(clip(inputs, self.fences)), risk_score=clinical.risk_score(), **indexes)
+        labels = {name: F.lit(list(known)).cast("array<string>") for name, known in self.labels.items()}
+        return _encode(inputs, self.fences, labels)
 
     def to_document(self) -> dict:
         """The encoding as plain values that JSON can hold."""
@@ -107,6 +102,41 @@ class Encoding:
         )
 
 
+def _encode(inputs: DataFrame, fences: Mapping[str, Fence], labels: Mapping[str, Column]) -> DataFrame:
+    indexes = {index: label_index(F.col(name), labels[name]) for name, index in zip(CATEGORIES, CATEGORY_INDEXES)}
+    return with_computed(with_categories(clip(inputs, fences)), risk_score=clinical.risk_score(), **indexes)
+
+
+def fit_fold_encodings(clean: DataFrame, folds: int) -> list[Encoding]:
+    """For each value of the ``fold`` column the encoding of the other folds, and last that of all records.
+
+    The same two scans serve all of them.
+    """
+    versions = range(folds + 1)
+    other_versions = F.explode(F.array_remove(F.lit(list(versions)), F.col("fold")))
+    measures = Frequencies.of(clean, MEASURES, by=["fold"]).regroup("measure", "version", version=other_versions)
+    fences = fit_group_fences(measures)
+    fenced = [Encoding({name: fences.get((name, number), UNFENCED) for name in MEASURES}, {}) for number in versions]
+    labels = fit_labels(apply_each(clean, fenced).where("fold != version"), CATEGORIES, by=["version"])
+    return [
+        replace(encoding, labels={name: labels.get((name, number), ()) for name in CATEGORIES})
+        for number, encoding in enumerate(fenced)
+    ]
+
+
+def apply_each(inputs: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
+    """Every row once per encoding, from one scan. ``version`` is the encoding's place in the list."""
+    fence_fields = ", ".join(f"{name}: struct<lower: double, upper: double>" for name in MEASURES)
+    label_fields = ", ".join(f"{name}: array<string>" for name in CATEGORIES)
+    versions = constant_rows(
+        ((number, *encoding.to_document().values()) for number, encoding in enumerate(encodings)),
+        f"version int, fences struct<{fence_fields}>, labels struct<{label_fields}>",
+    )
+    fences = {name: Fence(F.col(f"fences.{name}.lower"), F.col(f"fences.{name}.upper")) for name in MEASURES}
+    labels = {name: F.col(f"labels.{name}") for name in CATEGORIES}
+    return _encode(inputs.select("*", versions), fences, labels).drop("fences", "labels")
+
+
 @dataclass(frozen=True)
 class FeatureTable:
     """Rows whose ``features`` columns are complete, and the encoding that made them, if one was learned."""

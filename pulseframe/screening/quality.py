@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pulseframe.functions.choices import band, matching_names
 from pulseframe.functions.clinical import bmi
 from pulseframe.functions.numeric import percent
+from pulseframe.operators.duplicates import count_copies, summarize_copies
 from pulseframe.operators.frequencies import Frequencies
 from pulseframe.operators.outliers import box_statistics
-from pulseframe.operators.profiling import duplicate_counts, missing_counts
+from pulseframe.operators.profiling import missing_counts
 from pulseframe.operators.reshape import as_rows, side_by_side
 from pulseframe.operators.validation import passes, present, violation_rows, violation_totals
 from pulseframe.schema import (
@@ -52,7 +53,7 @@ def faults() -> dict[str, Column]:
 def implausible_records(records: DataFrame, shown: Sequence[str]) -> DataFrame:
     """The records that cleaning removes, by the ``shown`` columns, with their faults and number of ``copies``."""
     removed = with_age_years(records).where(~is_plausible())
-    distinct = removed.groupBy(*shown, *RECORDED_MEASURES).agg(F.count("*").alias("copies"))
+    distinct = count_copies(removed, [*shown, *RECORDED_MEASURES])
     return with_age_years(distinct).select(*shown, *(why.alias(name) for name, why in faults().items()), "copies")
 
 
@@ -61,9 +62,9 @@ def missing_values(records: DataFrame) -> DataFrame:
     return missing_counts(with_age_years(records), RECORD_COLUMNS, {"raw": F.lit(True), "plausible": is_plausible()})
 
 
-def duplicates(records: DataFrame, key: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """Repeats among the plausible records, as whole records (told by ``key``) and by their values alone."""
-    return duplicate_counts(plausible(records), {"with_id": key, "without_id": RECORDED_VALUES})
+def duplicates(records: DataFrame, whole_records: DataFrame) -> DataFrame:
+    """Repeats among the plausible records: of ``whole_records``, whose ``copies`` are given, and of their values."""
+    return summarize_copies({"with_id": whole_records, "without_id": count_copies(plausible(records), RECORDED_VALUES)})
 
 
 def rule_agreement(records: DataFrame) -> DataFrame:
@@ -155,7 +156,9 @@ def scorecard(totals: DataFrame, measures: Frequencies, fixed_scores: Mapping[st
     def unmeasured(score: Column) -> dict:
         return {"good": F.lit(None).cast("bigint"), "total": F.lit(None).cast("bigint"), "score": score}
 
-    rows = {name: {"good": good, "total": total, "score": percent(good, total)} for name, (good, total) in shares.items()}
+    rows = {
+        name: {"good": good, "total": total, "score": percent(good, total)} for name, (good, total) in shares.items()
+    }
     rows.update({name: unmeasured(F.lit(float(score))) for name, score in (fixed_scores or {}).items()})
     rows["overall"] = unmeasured(sum(row["score"] for row in rows.values()) / len(rows))
     scores = side_by_side(totals, values).select(as_rows({"dimension": name, **row} for name, row in rows.items()))

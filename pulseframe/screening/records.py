@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.functions.clinical import age_years
+from pulseframe.operators.duplicates import drop_copies
 from pulseframe.operators.validation import all_hold, passes
 from pulseframe.schema import LABEL, RECORD_COLUMNS
 from pulseframe.screening.rules import CODE_CHECKS, TRAINING_CHECKS
@@ -30,9 +31,9 @@ def clean(records: DataFrame, key: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """The plausible records with ``age_years``, each once.
 
     Where rows with the same id are known to be copies, pass ``key=["id"]``: Spark then reads and shuffles only
-    the columns that later steps use. Copies merge inside each task first, so a much repeated record is cheap.
+    the columns that later steps use.
     """
-    return with_age_years(plausible(records).dropDuplicates(list(key)))
+    return with_age_years(drop_copies(plausible(records), key))
 
 
 def labelled(records: DataFrame) -> DataFrame:

@@ -11,9 +11,27 @@ from pulseframe.schema import INPUTS, MEASURES
 Limits = Mapping[str, tuple[float, float]]
 
 # Limits of the five measures in years, cm, kg and mmHg.
-TRAINING_LIMITS = {"age_years": (30, 70), "height": (140, 200), "weight": (40, 150), "ap_hi": (80, 200), "ap_lo": (60, 140)}
-API_LIMITS = {"age_years": (18, 100), "height": (100, 250), "weight": (30, 200), "ap_hi": (80, 250), "ap_lo": (40, 150)}
-PREDICTOR_LIMITS = {"age_years": (0, 120), "height": (50, 300), "weight": (20, 300), "ap_hi": (50, 300), "ap_lo": (30, 200)}
+TRAINING_LIMITS = {
+    "age_years": (30, 70),
+    "height": (140, 200),
+    "weight": (40, 150),
+    "ap_hi": (80, 200),
+    "ap_lo": (60, 140),
+}
+API_LIMITS = {
+    "age_years": (18, 100),
+    "height": (100, 250),
+    "weight": (30, 200),
+    "ap_hi": (80, 250),
+    "ap_lo": (40, 150),
+}
+PREDICTOR_LIMITS = {
+    "age_years": (0, 120),
+    "height": (50, 300),
+    "weight": (20, 300),
+    "ap_hi": (50, 300),
+    "ap_lo": (30, 200),
+}
 FORM_LIMITS = {**API_LIMITS, "age_years": (0, 100)}
 FORM_BMI_LIMITS = (10, 60)
 

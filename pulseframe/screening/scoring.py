@@ -37,21 +37,22 @@ RESPONSE_COLUMNS = (
 )
 
 
-class Outcomes(NamedTuple):
-    """All ``rows`` of a scoring run, and the ``scored`` and ``rejected`` tables that they divide into."""
-
-    rows: DataFrame
-    tables: dict[str, DataFrame]
-
-    @classmethod
-    def of(cls, scored: DataFrame, keys: Sequence[str], results: Sequence[str]) -> "Outcomes":
-        """Keep the ``results`` of accepted rows and the errors of rejected ones, each beside its ``keys``."""
-        rows = scored.select(*keys, *ERROR_COLUMNS, *results)
-        tables = {
-            "scored": rows.where(is_accepted()).select(*keys, *results),
-            "rejected": rows.where(~is_accepted()).select(*keys, *ERROR_COLUMNS),
+class Layout(NamedTuple):
+    """The columns of a scoring run: ``keys`` for every row, ``results`` if it is scored and errors if it isn't."""
+
+    keys: Sequence[str]
+    results: Sequence[str]
+
+    def select(self, scored: DataFrame) -> DataFrame:
+        """All rows, in these columns only."""
+        return scored.select(*self.keys, *ERROR_COLUMNS, *self.results)
+
+    def divide(self, scored: DataFrame) -> dict[str, DataFrame]:
+        """The tables ``scored`` and ``rejected``."""
+        return {
+            "scored": scored.where(is_accepted()).select(*self.keys, *self.results),
+            "rejected": scored.where(~is_accepted()).select(*self.keys, *ERROR_COLUMNS),
         }
-        return cls(rows, tables)
 
 
 def check_records(records: DataFrame) -> DataFrame:

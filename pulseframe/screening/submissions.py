@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.choices import first_match, matching_names
 from pulseframe.functions.clinical import bmi
+from pulseframe.operators.duplicates import drop_copies
 from pulseframe.operators.validation import fill_defaults, is_accepted, passes, with_first_failure
 from pulseframe.schema import INPUTS
 from pulseframe.screening.rules import API_CHECKS, BODY_IS_OBJECT, DEFAULT_INPUTS, FORM_CHECKS, PREDICTOR_CHECKS
@@ -24,7 +25,7 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = (), empty_is_missi
     Of the log's other columns, only those in ``keep`` are read.
     """
     parsed = parse_bodies(requests.select("request_id", *keep, "body"), INPUTS, empty_is_missing)
-    return parsed.dropDuplicates(["request_id"])
+    return drop_copies(parsed, ["request_id"])
 
 
 def check_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +41,8 @@ def check_requests_with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _parse_forms(forms: DataFrame) -> DataFrame:
-    return parse_boxes(forms.select("form_id", *INPUTS), INPUTS).dropDuplicates(["form_id"]).withColumn("bmi", bmi())
+    parsed = parse_boxes(forms.select("form_id", *INPUTS), INPUTS)
+    return drop_copies(parsed, ["form_id"]).withColumn("bmi", bmi())
 
 
 def check_forms(forms: DataFrame) -> DataFrame:

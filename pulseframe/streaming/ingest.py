@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe.functions.choices import first_match
+from pulseframe.operators.duplicates import drop_copies
 from pulseframe.schema import CLEAN_COLUMNS, RECORD_COLUMNS, RECORD_TYPES
 from pulseframe.screening.records import is_plausible, with_age_years
 from pulseframe.sources.csv_lines import parse_lines
@@ -22,7 +23,7 @@ def ingest_clean(lines: DataFrame, output: str, interval: str | None = None) ->
     # A clean record forgets the line that it came from, and so merges with its copies. A quarantined line stays apart.
     quarantined = F.col("reason").isNotNull()
     origin = {name: F.when(quarantined, F.col(name)) for name in lines.columns}
-    new_rows = sorted_out.withColumns(origin).dropDuplicates([*RECORD_COLUMNS, "line_id"])
+    new_rows = drop_copies(sorted_out.withColumns(origin), [*RECORD_COLUMNS, "line_id"])
 
     def divide(batch: DataFrame) -> dict[str, DataFrame]:
         return {

@@ -58,11 +58,15 @@ def start(rows: DataFrame, output: str, divide: Divider, mode: str, interval: st
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session ``STATE_SETTINGS`` while a stream starts and takes its own copy of them."""
+    """Lend the session the state settings that it lacks, while a stream starts and takes its own copy of them.
+
+    Spark never merges a stream's partitions, so their number follows the cores and not the default of 200.
+    """
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _settings_lock:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

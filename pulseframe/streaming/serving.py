@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe.operators.reshape import union_all
-from pulseframe.operators.validation import ERROR_COLUMNS
 from pulseframe.screening.models import RiskModel
-from pulseframe.screening.scoring import PREDICTION_COLUMNS, Outcomes, score, with_explanation
+from pulseframe.screening.scoring import PREDICTION_COLUMNS, Layout, score, with_explanation
 from pulseframe.screening.submissions import check_requests
 from pulseframe.streaming import runtime
 
-ANSWER_COLUMNS = (*PREDICTION_COLUMNS, "explanation")
+ANSWERS = Layout(["request_id"], [*PREDICTION_COLUMNS, "explanation"])
 
 
 def serve(requests: DataFrame, model: RiskModel, output: str, interval: str | None = None) -> StreamingQuery:
@@ -19,13 +18,10 @@ def serve(requests: DataFrame, model: RiskModel, output: str, interval: str | No
     The state holds nothing but the ids that have been answered.
     """
     answers = with_explanation(score(check_requests(requests), model))
-    rows = answers.select("request_id", *ERROR_COLUMNS, *ANSWER_COLUMNS)
-    return runtime.start(
-        rows, output, lambda batch: Outcomes.of(batch, ["request_id"], ANSWER_COLUMNS).tables, "append", interval
-    )
+    return runtime.start(ANSWERS.select(answers), output, ANSWERS.divide, "append", interval)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """The scored and rejected requests so far, with nulls where one kind lacks the other's columns."""
-    tables = (runtime.read_appended(spark, f"{output}/{name}") for name in ("rejected", "scored"))
-    return union_all(tables)
+    tables = (runtime.read_appended(spark, f"{output}/{name}") for name in ("scored", "rejected"))
+    return ANSWERS.select(union_all(tables))

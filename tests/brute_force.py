@@ -49,6 +49,10 @@ def minimize(z, labels, reg_param, elastic_net, steps=5000):
     return weights, intercept
 
 
+def least_objective(z, labels, reg_param, elastic_net):
+    return objective(z, labels, *minimize(z, labels, reg_param, elastic_net), reg_param, elastic_net)
+
+
 def held_out_scores(x, labels, held_out, reg_param, elastic_net):
     """The probabilities of the ``held_out`` rows under a model that is standardized and fitted on the others."""
     model = minimize(standardize(x[~held_out]), labels[~held_out], reg_param, elastic_net)

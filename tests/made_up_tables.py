@@ -4,7 +4,7 @@ import random
 from datetime import timedelta
 
 from pulseframe.schema import ALL_FEATURES, BASIC_FEATURES, CODES, INPUTS, RECORD_COLUMNS, TABLE_SCHEMAS
-from tests.support import NOON, PERSON, body, line_rows, record, request_rows, store
+from tests.support import NOON, PERSON, body, form_rows, line_rows, record, request_rows, store
 
 NAN, INF = float("nan"), float("inf")
 INT_EXTREMES = (-(2**31), 2**31 - 1)
@@ -18,7 +18,8 @@ ODD_VALUES = {
     "ap_lo": (None, 0, 59, 60, 140, 141, *INT_EXTREMES),
     **dict.fromkeys((*CODES, "cardio"), (None, -1, 9)),
 }
-ODD_TEXTS = ("", " ", "\t72 ", "072", "+72", "72.", ".72e2", "7.2E+1", "72,5", "72kg", "72d", "NaN", "Infinity", "1.5", "７２")
+ODD_NUMBERS = ("\t72 ", "072", "+72", "72.", ".72e2", "7.2E+1", "1.5")
+ODD_TEXTS = (*ODD_NUMBERS, "", " ", "72,5", "72kg", "72d", "NaN", "Infinity", "７２")
 
 
 def _person(rng):
@@ -42,7 +43,8 @@ def _person(rng):
 def people(count, seed=0):
     """Ordinary records in which disease goes with diastolic pressure."""
     rng = random.Random(seed)
-    return [record(id=2**40 + 3 * n, clinic_id=rng.choice((None, 1, 1, 2, 2**40)), **_person(rng)) for n in range(count)]
+    clinics = (None, 1, 1, 2, 2**40)
+    return [record(id=2**40 + 3 * number, clinic_id=rng.choice(clinics), **_person(rng)) for number in range(count)]
 
 
 def csv_line(row):
@@ -69,13 +71,6 @@ def saved_model(model_id, features):
     }
 
 
-def _form_rows(forms):
-    return [
-        {"form_id": number, "submitted_at": NOON, **{name: None if box is None else str(box) for name, box in form.items()}}
-        for number, form in enumerate(forms)
-    ]
-
-
 def _score_row(number, model_id, cardio, has_disease, clinic_id=None):
     return {
         "score_id": number,
@@ -87,48 +82,65 @@ def _score_row(number, model_id, cardio, has_disease, clinic_id=None):
     }
 
 
-def odd():
-    """Ordinary rows mixed with boundary values, nulls, broken text and one record that makes up a third of all."""
-    rng = random.Random(1)
-    ordinary = people(300)
+def _odd_patients(ordinary):
     changes = [{name: value} for name, values in ODD_VALUES.items() for value in values]
     changes += [dict.fromkeys(ODD_VALUES), {"ap_hi": 100, "ap_lo": 100}, {"ap_hi": 200, "ap_lo": 140}, {}, {}]
     patients = ordinary + [{**ordinary[0], "id": number, **change} for number, change in enumerate(changes)]
     patients += patients[::7]
-    patients += [ordinary[1]] * (len(patients) // 2)
+    return patients + [ordinary[1]] * (len(patients) // 2)
 
-    header, first = ",".join(RECORD_COLUMNS), csv_line(ordinary[0])
+
+def _odd_lines(patients):
+    header, first = ",".join(RECORD_COLUMNS), csv_line(patients[0])
     mangled = [header, "", "  ", first[:20], first + ",", first.replace(",", ";"), first.replace(",", " , ")]
-    mangled += ['"' + first.replace(",", '","') + '"', csv_line({**ordinary[2], "id": None})]
-    mangled += [csv_line({**ordinary[3], "id": ordinary[4]["id"]}), csv_line(record(id=2**63)), csv_line(record(age=2**31))]
+    mangled += ['"' + first.replace(",", '","') + '"']
+    mangled += [csv_line({**patients[2], "id": None}), csv_line({**patients[3], "id": patients[4]["id"]})]
+    mangled += [csv_line(record(id=2**63)), csv_line(record(age=2**31))]
     mangled += [csv_line(record(weight=text)) for text in (*ODD_TEXTS, '"72,5"', '""')]
+    return line_rows([header, *map(csv_line, patients)]) + line_rows(mangled, "b.csv", first_id=10_000)
+
 
-    submitted = [_inputs(row) for row in ordinary[:120]]
-    submitted += [{**PERSON, name: text} for name in ("weight", "gender") for text in (None, *ODD_TEXTS)]
-    submitted += [{**PERSON, "age_years": age} for age in (-1, 0, 17, 18, 100, 101, 120, 121)]
-    submitted += [{**PERSON, "height": 150, "weight": 150}, {**PERSON, "height": 0}, {**PERSON, "ap_lo": 110, "gluc": 4}]
+def _odd_inputs(ordinary):
+    changes = [{name: text} for name in ("weight", "gender") for text in (None, *ODD_TEXTS)]
+    changes += [{"age_years": age} for age in (-1, 0, 17, 18, 100, 101, 120, 121)]
+    changes += [{"height": 150, "weight": 150}, {"height": 0}, {"ap_lo": 110, "gluc": 4}, {"smoke": "yes"}]
+    return [*map(_inputs, ordinary[:120]), *({**PERSON, **change} for change in changes)]
+
+
+def _odd_requests(submitted, rng):
+    good = body()
     bodies = [body(**inputs) for inputs in submitted]
     bodies += [body(weight=value) for value in (..., True, [70], {"weight": 70})]
-    bodies += [None, "", "{}", "[]", "null", "7", body()[:-5], body() + "x", f"[{body()}]", body()[:-1] + ',"weight":999}']
-    requests = [
-        {**row, "clinic_id": rng.choice((None, 1, 2)), "sent_at": rng.choice((None, NOON - timedelta(minutes=15 * (n % 9))))}
-        for n, row in enumerate(request_rows(bodies))
+    bodies += [None, "", "{}", "[]", "null", "7", good[:-5], good + "x", f"[{good}]", good[:-1] + ',"weight":999}']
+    send_times = [None, *(NOON - timedelta(minutes=minutes) for minutes in range(0, 135, 15))]
+    return [
+        {**row, "clinic_id": rng.choice((None, 1, 2)), "sent_at": rng.choice(send_times)}
+        for row in request_rows(bodies)
     ]
-    forms = _form_rows(submitted)
 
+
+def _odd_scores(rng):
     ties = (0.0, 0.3, 0.5, 0.5 + 1e-12, 0.6, 0.8, 1.0)
+    probabilities = [rng.choice((rng.random(), rng.choice(ties))) for _ in range(400)]
     scores = [
-        _score_row(n, rng.choice((1, 2)), rng.choice((0, 1, None, 9)), rng.choice((rng.random(), rng.choice(ties))), n % 9 or None)
-        for n in range(400)
+        _score_row(number, rng.choice((1, 2)), rng.choice((0, 1, None, 9)), has_disease, clinic_id=number % 9 or None)
+        for number, has_disease in enumerate(probabilities)
     ]
-    scores += [_score_row(400, 3, 1, 0.7), _score_row(401, 4, 0, 0.7), _score_row(402, 5, None, 0.7)]
+    return scores + [_score_row(400, 3, 1, 0.7), _score_row(401, 4, 0, 0.7), _score_row(402, 5, None, 0.7)]
+
+
+def odd():
+    """Ordinary rows mixed with boundary values, nulls, broken text and one record that makes up a third of all."""
+    rng, ordinary = random.Random(1), people(300)
+    patients, submitted = _odd_patients(ordinary), _odd_inputs(ordinary)
+    requests, forms = _odd_requests(submitted, rng), form_rows(submitted)
     return {
         "patients": patients,
-        "patient_lines": line_rows([header, *map(csv_line, patients)]) + line_rows(mangled, "b.csv", first_id=10_000),
+        "patient_lines": _odd_lines(patients),
         "api_requests": requests + requests[::3],
         "intake_forms": forms + forms[::3],
         "saved_models": [saved_model(9, BASIC_FEATURES), saved_model(2, BASIC_FEATURES), saved_model(5, ALL_FEATURES)],
-        "holdout_scores": scores,
+        "holdout_scores": _odd_scores(rng),
     }
 
 
@@ -139,7 +151,7 @@ def constant():
         "patients": patients,
         "patient_lines": line_rows([csv_line(patients[0])]),
         "api_requests": request_rows([body()]),
-        "intake_forms": _form_rows([PERSON]),
+        "intake_forms": form_rows([PERSON]),
         "saved_models": [saved_model(1, ALL_FEATURES)],
         "holdout_scores": [_score_row(number, 1, 0, 0.5) for number in range(3)],
     }

@@ -47,10 +47,16 @@ def request_rows(bodies):
     return [{"request_id": number, "received_at": NOON, "body": text} for number, text in enumerate(bodies)]
 
 
+def form_rows(forms):
+    typed = ({name: None if box is None else str(box) for name, box in form.items()} for form in forms)
+    return [{"form_id": number, "submitted_at": NOON, **boxes} for number, boxes in enumerate(typed)]
+
+
 def line_rows(texts, file_name="a.csv", first_id=0):
+    delivery = {"file_name": file_name, "delivered_at": NOON}
     return [
-        {"line_id": first_id + number, "file_name": file_name, "line_no": number + 1, "delivered_at": NOON, "line_text": text}
-        for number, text in enumerate(texts)
+        {**delivery, "line_id": first_id + number, "line_no": number, "line_text": text}
+        for number, text in enumerate(texts, start=1)
     ]
 
 
@@ -102,7 +108,8 @@ def _close(actual, expected):
     if isinstance(actual, tuple) and isinstance(expected, tuple):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
     return type(actual) is type(expected) and actual == expected
 
 

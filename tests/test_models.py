@@ -22,7 +22,8 @@ FEATURES = ["high", "low", "gap", "noise", "flat", "rare"]
 def examples():
     """Made-up examples with a collinear feature, a constant one, and one that varies in part 0 only."""
     rng = np.random.default_rng(0)
-    table = pd.DataFrame({"id": range(1500), "low": rng.normal(80, 9, 1500), "noise": rng.normal(size=1500), "flat": 0.1})
+    table = pd.DataFrame({"id": range(1500), "low": rng.normal(80, 9, 1500), "noise": rng.normal(size=1500)})
+    table["flat"] = 0.1
     table["high"] = table.low + rng.normal(45, 10, 1500)
     table["gap"], table["part"] = table.high - table.low, table.id % 3
     table["rare"] = np.where(table.id == 3, 2.0**31, 1.0)
@@ -66,7 +67,7 @@ def test_grid_fit_converges_on_separable_and_unbalanced_classes(spark, examples)
     (fits,) = fit_grid(spark.createDataFrame(table), FEATURES, "label", [{0, 1, 2}], PENALTY_GRID)
     z, labels = brute_force.standardize(table[FEATURES].to_numpy()), table.label.to_numpy()
     for penalty, fit in fits.items():
-        assert fit.objective <= brute_force.objective(z, labels, *brute_force.minimize(z, labels, *penalty), *penalty) + 1e-6
+        assert fit.objective <= brute_force.least_objective(z, labels, *penalty) + 1e-6
 
 
 def test_fitting_needs_examples(spark, examples):

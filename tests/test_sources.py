@@ -9,7 +9,7 @@ from pulseframe.screening import submissions
 from pulseframe.sources import files
 from pulseframe.sources.csv_lines import infer_types, parse_lines
 from tests.made_up_tables import csv_line
-from tests.support import PERSON, body, frame, line_rows, record, request_rows
+from tests.support import PERSON, body, form_rows, frame, line_rows, record, request_rows
 
 
 def parse(spark, texts):
@@ -105,10 +105,7 @@ def test_each_rule_set_reports_its_own_first_failure(spark):
     ]
     changes, by_service, by_predictor, by_form = map(list, zip(*cases))
     requests = frame(spark, "api_requests", request_rows(body(**change) for change in changes))
-    forms = [
-        {"form_id": number, **{name: box and str(box) for name, box in {**PERSON, "smoke": "0", "alco": "0", **change}.items()}}
-        for number, change in enumerate(changes)
-    ]
+    forms = form_rows({**PERSON, **change} for change in changes)
     assert errors(submissions.check_requests(requests)) == by_service
     assert errors(submissions.check_requests_with_defaults(requests)) == by_predictor
     assert errors(submissions.check_forms(frame(spark, "intake_forms", forms)), "form_id") == by_form

@@ -86,7 +86,8 @@ def test_automatic_histogram_agrees_with_numpy(spark, draw):
 
 
 def test_bin_count_is_exact_for_a_power_of_two(spark):
-    summary = small_table(spark, [(2**29, 0, 1, 0, 1e9)], "n long, min_value double, max_value double, q1 double, q3 double")
+    schema = "n long, min_value double, max_value double, q1 double, q3 double"
+    summary = small_table(spark, [(2**29, 0, 1, 0, 1e9)], schema)
     assert summary.select(automatic_bin_count()).first()[0] == 30
 
 
@@ -101,7 +102,8 @@ def test_density_with_a_far_outlier_and_a_heaped_value(spark, cells, tolerance):
 @pytest.mark.parametrize("coded", [(), ("code", "flat")])
 def test_correlations_use_the_rows_that_each_pair_has(spark, coded):
     rng = np.random.default_rng(3)
-    table = pd.DataFrame({"x": rng.normal(170, 8, 300), "code": rng.integers(1, 4, 300) * 1.0, "flat": 0.1, "void": np.nan})
+    table = pd.DataFrame({"x": rng.normal(170, 8, 300), "code": rng.integers(1, 4, 300) * 1.0})
+    table["flat"], table["void"] = 0.1, np.nan
     table["y"] = table.x * table.code + rng.normal(size=300)
     table = table.mask(rng.random(table.shape) < 0.2)
     expected = table.corr()
@@ -115,12 +117,13 @@ def test_correlations_use_the_rows_that_each_pair_has(spark, coded):
 @pytest.mark.parametrize(("ones", "verdict"), [(14, "balanced"), (15, "mild"), (30, "severe"), (0, "severe")])
 def test_imbalance_verdicts(spark, ones, verdict):
     labels = small_table(spark, zip([0] * 10 + [1] * ones + [None, 9]), "label int")
-    assert [(row.row_count, row.verdict) for row in class_balance(labels, "label").collect()] == [(10, verdict), (ones, verdict)]
+    classes = class_balance(labels, "label").collect()
+    assert [(row.row_count, row.verdict) for row in classes] == [(10, verdict), (ones, verdict)]
 
 
 def test_labels_rank_by_frequency_and_then_by_name(spark):
     table = small_table(spark, zip(["c", "b", "b", "a", None, None, None]), "kind string")
-    assert fit_labels(table, ["kind"]) == {"kind": ("b", "a", "c")}
+    assert fit_labels(table, ["kind"]) == {("kind",): ("b", "a", "c")}
     with pytest.raises(ValueError, match="more than 2 labels"):
         fit_labels(table, ["kind"], max_labels=2)
 

@@ -46,16 +46,18 @@ def test_a_batch_that_fails_between_two_tables_loses_and_doubles_nothing(spark,
     requests = deliver("api_requests", request_rows(["a", "b", "c"])).select("request_id").dropDuplicates()
 
     def start(second_column):
-        return runtime.start(
-            requests, output, lambda batch: {"first": batch, "second": batch.withColumn("x", second_column)}, "append", None
-        )
+        def divide(batch):
+            return {"first": batch, "second": batch.withColumn("x", second_column)}
+
+        return runtime.start(requests, output, divide, "append", None)
 
     with pytest.raises(StreamingQueryException):
         start(F.raise_error("made-up outage").cast("int")).awaitTermination()
     assert runtime.read_appended(spark, f"{output}/first").count() == 3
     start(F.lit(1)).awaitTermination()
     for table in ("first", "second"):
-        assert sorted(row.request_id for row in runtime.read_appended(spark, f"{output}/{table}").collect()) == [0, 1, 2]
+        written = runtime.read_appended(spark, f"{output}/{table}").collect()
+        assert sorted(row.request_id for row in written) == [0, 1, 2]
 
 
 def test_a_resent_file_adds_no_record_but_is_quarantined_again(spark, deliver, output):
@@ -65,7 +67,8 @@ def test_a_resent_file_adds_no_record_but_is_quarantined_again(spark, deliver, o
     records = ingest.read_clean(spark, output).orderBy("id", "gluc").collect()
     assert [(row.id, row.gluc) for row in records] == [(None, 1), (1, 1), (1, 2)]
     quarantine = runtime.read_appended(spark, f"{output}/quarantine").orderBy("line_id").collect()
-    assert [(row.line_text, row.reason) for row in quarantine] == [(lines[3], "implausible"), (lines[4], "malformed")] * 2
+    set_aside = [(lines[3], "implausible"), (lines[4], "malformed")]
+    assert [(row.line_text, row.reason) for row in quarantine] == set_aside * 2
 
 
 def test_a_request_that_is_weeks_late_updates_its_own_hour(spark, deliver, output):
@@ -76,4 +79,12 @@ def test_a_request_that_is_weeks_late_updates_its_own_hour(spark, deliver, outpu
     for delivery in (on_time, [request(2, timedelta(minutes=59), timedelta(days=31), "{"), on_time[0]]):
         monitors.monitor_requests(deliver("api_requests", delivery), output).awaitTermination()
     noon, _ = monitors.read_request_counts(spark, output).orderBy("hour_start").toArrow().to_pylist()
-    assert (noon["hour_start"], noon["requests"], noon["accepted"], noon["bad_body"], noon["late"]) == (NOON, 2, 1, 1, 1)
+    assert [noon[name] for name in ("hour_start", "requests", "accepted", "bad_body", "late")] == [NOON, 2, 1, 1, 1]
+
+
+def test_copies_of_a_much_repeated_request_merge_before_the_shuffle(spark, deliver, output):
+    query = monitors.monitor_requests(deliver("api_requests", request_rows([body(weight="?"), None]) * 15_000), output)
+    query.awaitTermination()
+    (deduplication,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] < 10
+    assert monitors.read_request_counts(spark, output).first().requests == 2

@@ -42,8 +42,9 @@ STREAMS = {
     "monitor-confusion": (monitors.monitor_confusion, "holdout_scores"),
 }
 
-LOCATION_HELP = {
+OPTION_HELP = {
     "source": "CSV files, or a patient_lines table whose name ends in .parquet",
+    "separator": "character between the fields, by default a comma",
     "patients": "Parquet table of examination records",
     "requests": "Parquet table of logged requests",
     "forms": "Parquet table of entry forms",
@@ -94,7 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = add_command(name, _summary(job), job)
         for option in list(inspect.signature(job).parameters.values())[1:]:
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, required=option.default is option.empty, help=LOCATION_HELP[option.name])
+            required = option.default is option.empty
+            command.add_argument(flag, required=required, default=option.default, help=OPTION_HELP[option.name])
 
     for name, (start, table) in STREAMS.items():
         command = add_command(name, _summary(start), partial(_run_stream, start, table))
@@ -102,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for the written tables and the stream's progress")
         command.add_argument("--interval", help="such as '1 minute'; without it, work off the inbox and stop")
         if "model" in inspect.signature(start).parameters:
-            command.add_argument("--model", required=True, help=LOCATION_HELP["model"])
+            command.add_argument("--model", required=True, help=OPTION_HELP["model"])
 
     command = add_command("query", "Run a named query over a folder of screening tables.", _run_query)
     command.epilog = "queries:\n" + "\n".join(f"  {name}: {_summary(query)}" for name, query in QUERIES.items())

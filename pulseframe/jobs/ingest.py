@@ -1,5 +1,7 @@
 """Load delivered CSV files into a typed table of examination records."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from pulseframe.session import cached
 from pulseframe.sources.csv_lines import parse_lines
 from pulseframe.sources.tables import read_lines, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def read_csv_records(spark: SparkSession, source: str) -> DataFrame:
     """The records on the well-formed lines of delivered CSV text."""
     return parse_lines(read_lines(spark, source), RECORD_TYPES).where("NOT malformed").select(*RECORD_COLUMNS)
 
 
-def ingest(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest(spark: SparkSession, source: str, output: str, separator: str = ",") -> DataFrame:
     """Turn CSV text into the table ``records``, and set malformed lines aside in ``quarantine``.
 
     Nothing is cleaned: repeats and implausible values stay. Returns the written records.
@@ -22,7 +26,9 @@ def ingest(spark: SparkSession, source: str, output: str) -> DataFrame:
     lines = read_lines(spark, source)
     malformed = F.col("malformed")
     # Only malformed lines need their text again, so the others don't carry it into the cache.
-    parsed = parse_lines(lines, RECORD_TYPES).withColumn("line_text", F.when(malformed, F.col("line_text")))
-    with cached(parsed):
-        write_table(parsed.where(malformed).select(*lines.columns), f"{output}/quarantine")
+    text = F.when(malformed, F.col("line_text"))
+    with cached(parse_lines(lines, RECORD_TYPES, separator).withColumn("line_text", text)) as parsed:
+        set_aside = write_table(parsed.where(malformed).select(*lines.columns), f"{output}/quarantine").count()
+        if set_aside:
+            logger.warning("%d malformed lines went to %s/quarantine", set_aside, output)
         return write_table(parsed.where(~malformed).select(*RECORD_COLUMNS), f"{output}/records")

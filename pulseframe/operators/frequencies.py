@@ -71,8 +71,8 @@ class Frequencies:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """:meth:`describe` without the mode, computed once and ready to be joined."""
-        return broadcast_if_small(materialize(self.describe().drop("mode_value")))
+        """:meth:`describe` without the mode, computed once."""
+        return materialize(self.describe().drop("mode_value"))
 
     @cached_property
     def extremes(self) -> DataFrame:
@@ -80,11 +80,11 @@ class Frequencies:
         extremes = self.table.groupBy(*self.keys).agg(
             F.min("value").alias("min_value"), F.max("value").alias("max_value")
         )
-        return broadcast_if_small(materialize(extremes))
+        return materialize(extremes)
 
     def beside(self, per_group: DataFrame) -> DataFrame:
-        """The table with the columns of a one-row-per-group table attached."""
-        return join_groups(self.table, per_group, self.keys)
+        """The table with the columns of ``per_group``, which derives from the summary or the extremes."""
+        return join_groups(self.table, broadcast_if_small(per_group), self.keys)
 
 
 def _quantile(share: float, interpolate: bool) -> Column:

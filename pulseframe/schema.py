@@ -67,6 +67,9 @@ CLEAN_COLUMNS = (*RECORD_COLUMNS, "age_years")
 ENGINEERED_COLUMNS = (*CLEAN_COLUMNS, *DERIVED_MEASURES, *CATEGORIES, "risk_score")
 PROCESSED_COLUMNS = (*ENGINEERED_COLUMNS, *CATEGORY_INDEXES, "features", "scaled_features")
 
+# Columns on origin and time, which the batch jobs can do without.
+OPTIONAL_COLUMNS = {"clinic_id", "delivered_at", "sent_at", "received_at", "submitted_at", "saved_at", "scored_at"}
+
 TABLE_SCHEMAS = {
     "patients": f"{RECORD_SCHEMA}, clinic_id bigint",
     "patient_lines": "line_id bigint, file_name string, line_no int, delivered_at timestamp, line_text string",

@@ -14,7 +14,7 @@ from pulseframe.operators.scaling import Scaling
 from pulseframe.schema import ALL_FEATURES, INPUTS
 from pulseframe.screening.features import Encoding, has_indexes, with_serving_features
 from pulseframe.sources import files
-from pulseframe.sources.tables import read_as
+from pulseframe.sources.tables import is_table, read_as
 
 MODEL_FILE = "model.json"
 MANIFEST_FILE = "feature_names.json"
@@ -70,7 +70,7 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, location: str) -> RiskModel:
     """The model in a folder written by :func:`save_model`, or the one in use in a ``saved_models`` table."""
-    if not location.rstrip("/").endswith(".parquet"):
+    if not is_table(location):
         return RiskModel.from_document(files.read_json(spark, f"{location}/{MODEL_FILE}"))
     newest = newest_models(read_as(spark, location, "saved_models"), 1)
     if not newest:

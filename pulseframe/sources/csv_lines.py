@@ -16,12 +16,12 @@ NUMBER_FORMATS = {"int": INTEGER, "bigint": INTEGER, "double": FIXED_POINT}
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def _is_header_or_blank(line: Column, first_column: str) -> Column:
+def _is_header_or_blank(line: Column, first_column: str, separator: str = ",") -> Column:
     name = re.escape(first_column)
-    return line.rlike(rf'\A(?: *+\z|(?: *+{name} *+|"{name}")(?:,|\z))')
+    return line.rlike(rf'\A(?: *+\z|(?: *+{name} *+|"{name}")(?:{re.escape(separator)}|\z))')
 
 
-def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def parse_lines(lines: DataFrame, types: Mapping[str, str], separator: str = ",") -> DataFrame:
     """Add the numeric columns that ``types`` declares, and a ``malformed`` flag. Headers and blank lines go.
 
     A well-formed line has one field per column, each of them empty or a plain number that fits its type,
@@ -30,14 +30,16 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     line = F.col("line_text")
     numbers = (NUMBER_FORMATS[kind] for kind in types.values())
-    well_spelled = matches_whole(line, ",".join(rf'(?>"(?:{number})?"| *+(?:{number})? *+)' for number in numbers))
+    fields = (rf'(?>"(?:{number})?"| *+(?:{number})? *+)' for number in numbers)
+    well_spelled = matches_whole(line, re.escape(separator).join(fields))
     schema = ", ".join(f"{name} {kind}" for name, kind in {**types, "unparsed": "string"}.items())
     options = {
+        "sep": separator,
         "columnNameOfCorruptRecord": "unparsed",
         "ignoreLeadingWhiteSpace": "true",
         "ignoreTrailingWhiteSpace": "true",
     }
-    data_lines = spread(lines).where(~_is_header_or_blank(line, next(iter(types))))
+    data_lines = spread(lines).where(~_is_header_or_blank(line, next(iter(types)), separator))
     parsed = with_computed(data_lines, record=F.when(well_spelled, F.from_csv(line, schema, options)))
 
     fits = [f"abs(record.{name}) <=> double('inf') IS FALSE" for name, kind in types.items() if kind == "double"]

@@ -54,6 +54,8 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)
+    if not system.exists(path):
+        raise FileNotFoundError(location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.schema import TABLE_SCHEMAS
+from pulseframe.schema import OPTIONAL_COLUMNS, TABLE_SCHEMAS
 from pulseframe.session import map_concurrently
 
 
@@ -14,22 +14,31 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one table from a folder of screening tables, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
 def read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read Parquet with the schema declared for ``table``. A column that the files lack is null."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
+    """Read any Parquet location with the schema declared for ``table``.
+
+    Spark would fill absent columns with nulls, so a location that holds some other table is refused.
+    """
+    declared = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
+    lacking = set(declared.columns) - set(spark.read.parquet(location).columns) - OPTIONAL_COLUMNS
+    if lacking:
+        raise ValueError(f"{location} is no {table} table: it lacks {', '.join(sorted(lacking))}")
+    return declared
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one table from a folder of screening tables."""
-    return read_as(spark, table_path(data_dir, table), table)
+def is_table(location: str) -> bool:
+    """Whether a location that could also hold other files names a table, by ending in ``.parquet``."""
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Delivered CSV text, with at least ``file_name`` and ``line_text``.
-
-    A location that ends in ``.parquet`` is a ``patient_lines`` table; any other holds the CSV files themselves.
-    """
-    if location.rstrip("/").endswith(".parquet"):
+    """The lines of CSV files or of a ``patient_lines`` table, with at least ``file_name`` and ``line_text``."""
+    if is_table(location):
         return read_as(spark, location, "patient_lines")
     text = spark.read.text(location)
     return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))

@@ -32,6 +32,13 @@ def test_well_formed_spellings(spark):
     assert parsed == {text: (False, 2**63 - 1, -(2**31), weight) for text, weight in lines.items()}
 
 
+@pytest.mark.parametrize("separator", [";", "\t", "|"])
+def test_other_separators(spark, separator):
+    texts = [separator.join(RECORD_COLUMNS), csv_line(record(age=None)).replace(",", separator), csv_line(record())]
+    parsed = parse_lines(frame(spark, "patient_lines", line_rows(texts)), RECORD_TYPES, separator).orderBy("line_id")
+    assert [(row.malformed, row.age, row.weight) for row in parsed.collect()] == [(False, None, 60), (True, None, None)]
+
+
 def test_a_line_of_empty_fields_is_a_record_of_nulls(spark):
     (row,) = parse(spark, ["," * 12]).values()
     assert not row.malformed and all(row[name] is None for name in RECORD_COLUMNS)

@@ -15,7 +15,7 @@ from pulseframe.session import build_session
 from pulseframe.sources.tables import write_table
 from pulseframe.streaming import monitors, serving
 from pulseframe.streaming.ingest import ingest_clean
-from pulseframe.streaming.runtime import read_inbox
+from pulseframe.streaming.runtime import read_csv_inbox, read_inbox
 
 JOBS = {
     "ingest": ingest.ingest,
@@ -26,6 +26,7 @@ JOBS = {
     "train-prepared": train.train_prepared,
     "train-without-leakage": train.train_without_leakage,
     "evaluate": evaluate.evaluate,
+    "assess": evaluate.assess,
     "score-requests": score.score_requests,
     "score-incomplete-requests": score.score_incomplete_requests,
     "score-forms": score.score_forms,
@@ -33,10 +34,11 @@ JOBS = {
     "train-and-score": end_to_end.train_and_score,
 }
 
-# Each stream with the table whose schema the files in its inbox have.
+# Each stream with what arrives in its inbox: CSV files, or Parquet files of a table.
+CSV = "CSV"
 STREAMS = {
     "serve": (serving.serve, "api_requests"),
-    "ingest-continuously": (ingest_clean, "patient_lines"),
+    "ingest-continuously": (ingest_clean, CSV),
     "monitor-requests": (monitors.monitor_requests, "api_requests"),
     "monitor-violations": (monitors.monitor_violations, "patients"),
     "monitor-confusion": (monitors.monitor_confusion, "holdout_scores"),
@@ -64,14 +66,15 @@ def _summary(function: Callable) -> str:
 
 def _run_stream(
     start: Callable[..., StreamingQuery],
-    table: str,
+    arrivals: str,
     spark: SparkSession,
     inbox: str,
     model: str | None = None,
     **options: str | None,
 ) -> None:
     loaded = {"model": load_model(spark, model)} if model else {}
-    start(read_inbox(spark, inbox, table), **loaded, **options).awaitTermination()
+    rows = read_csv_inbox(spark, inbox) if arrivals == CSV else read_inbox(spark, inbox, arrivals)
+    start(rows, **loaded, **options).awaitTermination()
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
@@ -98,9 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
             required = option.default is option.empty
             command.add_argument(flag, required=required, default=option.default, help=OPTION_HELP[option.name])
 
-    for name, (start, table) in STREAMS.items():
-        command = add_command(name, _summary(start), partial(_run_stream, start, table))
-        command.add_argument("--inbox", required=True, help=f"folder in which Parquet files of {table} arrive")
+    for name, (start, arrivals) in STREAMS.items():
+        command = add_command(name, _summary(start), partial(_run_stream, start, arrivals))
+        command.add_argument("--inbox", required=True, help=f"folder in which {arrivals} files arrive")
         command.add_argument("--output", required=True, help="folder for the written tables and the stream's progress")
         command.add_argument("--interval", help="such as '1 minute'; without it, work off the inbox and stop")
         if "model" in inspect.signature(start).parameters:

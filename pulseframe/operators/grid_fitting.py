@@ -23,6 +23,10 @@ from pulseframe.session import materialize
 # A model is finished once another step promises to lower its objective by less than this.
 TOLERANCE = 1e-7
 
+# When to stop refining the target of one Newton step. This reads no data.
+INNER_TOLERANCE = 1e-9
+MAX_INNER_STEPS = 10_000
+
 # A feature whose variance is a smaller share of its mean square is constant, as far as the sums can tell.
 CONSTANT_VARIANCE = 1e-12
 
@@ -101,6 +105,8 @@ def _scaling(features: Sequence[str], products: np.ndarray) -> Scaling:
     rows = products[-1, -1]
     if not rows:
         raise ValueError("A training set has no examples")
+    if not np.isfinite(products).all():
+        raise ValueError("A training set has features that aren't finite")
     means, mean_squares = products[-1, :-1] / rows, products.diagonal()[:-1] / rows
     variances = mean_squares - means**2
     variances[variances <= CONSTANT_VARIANCE * mean_squares] = 0
@@ -141,25 +147,30 @@ def _sum_derivatives(blocks: DataFrame, weights: np.ndarray, members: dict[int,
     """One scan: each model's derivatives at its raw ``weights``, summed over the parts that it is a member of."""
     models, width = weights.shape
     left, right = np.triu_indices(width)
+    # A model's row of sums holds its loss, its gradient and the upper triangle of its Hessian.
+    shape = (models, 1 + width + len(left))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((models, 1 + width + len(left)))
+        sums = np.zeros(shape)
         for batch in batches:
             for part, block in zip(*batch.columns):
                 values = np.frombuffer(block.as_buffer()).reshape(width + 1, -1)
                 x, y, fitting = values[:-1], values[-1], members[part.as_py()]
                 log_odds = weights[fitting] @ x
+                # Going by the less likely class keeps the exponential from overflowing.
                 lesser_odds = np.exp(-np.abs(log_odds))
                 likelier = 1 / (1 + lesser_odds)
                 probability = 0.5 + np.copysign(likelier - 0.5, log_odds)
                 loss = (np.maximum(log_odds, 0) - np.log(likelier)).sum(axis=1) - log_odds @ y
+                # Every model weights the same feature products, each by its own p * (1 - p).
                 curvature = (lesser_odds * likelier * likelier) @ (x[left] * x[right]).T
                 sums[fitting] += np.hstack([loss[:, None], (probability - y) @ x.T, curvature])
         yield pa.record_batch({"model": np.arange(models), "sums": list(sums)})
 
     per_task = blocks.mapInArrow(sum_partition, "model bigint, sums array<double>")
-    totals = dict(per_task.groupBy("model").agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect())
-    sums = np.array([totals[model].toArray() for model in range(models)])
+    sums = np.zeros(shape)
+    for model, total in per_task.groupBy("model").agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect():
+        sums[model] = total.toArray()
     hessian = np.empty((models, width, width))
     hessian[:, left, right] = hessian[:, right, left] = sums[:, 1 + width :]
     return _Derivatives(sums[:, 0], sums[:, 1 : 1 + width], hessian)
@@ -207,10 +218,10 @@ def _minimize_quadratic(origin: np.ndarray, gradient: np.ndarray, hessian: np.nd
     """The minimum of each local quadratic plus its L1 term, by accelerated soft thresholding with restarts."""
     rate = 1 / np.maximum(np.linalg.eigvalsh(hessian)[:, -1:], np.finfo(float).tiny)
     weights, ahead, streak = origin, origin, np.zeros_like(rate)
-    for _ in range(10_000):
+    for _ in range(MAX_INNER_STEPS):
         moved = ahead - rate * (gradient + _times(hessian, ahead - origin))
         shrunk = moved - np.clip(moved, -rate * l1, rate * l1)
-        if np.abs(shrunk - ahead).max() < 1e-9:
+        if np.abs(shrunk - ahead).max() < INNER_TOLERANCE:
             break
         overshot = ((ahead - shrunk) * (shrunk - weights)).sum(axis=1, keepdims=True) > 0
         streak = np.where(overshot, 0, streak + 1)

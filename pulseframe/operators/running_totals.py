@@ -14,6 +14,7 @@ from pulseframe.operators.reshape import broadcast_if_small, join_groups
 from pulseframe.session import materialize
 
 SLICE_ROWS = 100_000
+MIN_SLICES_PER_CORE = 4
 MAX_SLICES = 50_000
 SAMPLE_ROWS_PER_SLICE = 200
 
@@ -31,7 +32,7 @@ def running_totals(
     ``counts`` has one row per group and value of ``order_by``, which is never null or NaN. It is read more than
     once, so it should be materialized. ``next_*`` is the following row's amount, null in a group's last row.
 
-    If a group has more than ``slice_rows`` rows, the table is cut into value ranges of about that size. Each range
+    If a group has more than ``slice_rows`` rows, the table is cut into value ranges of up to that size. Each range
     is summed by itself and then shifted by the ranges before it, so no task sees a whole group. Where the cuts
     fall affects the balance of the tasks and never the result.
     """
@@ -81,7 +82,8 @@ def _window_sums(keys: Sequence[str], order: Column, amounts: Sequence[str]) ->
 
 def _with_slice(counts: DataFrame, order_by: str, row_count: int, slice_rows: int) -> DataFrame:
     """Number value ranges of similar size. The cuts follow the data, however tightly its values are packed."""
-    slices = min(math.ceil(row_count / slice_rows), MAX_SLICES)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(math.ceil(row_count / slice_rows), MIN_SLICES_PER_CORE * cores), MAX_SLICES)
     sample = counts.select(order_by).sample(min(1.0, SAMPLE_ROWS_PER_SLICE * slices / row_count), seed=0)
     cutter = QuantileDiscretizer(numBuckets=slices, relativeError=0.1 / slices, inputCol=order_by, outputCol="range_no")
     ranged = cutter.fit(sample).transform(counts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.explanations import risk_reasons
 from pulseframe.functions.predictions import risk_level
-from pulseframe.jobs import score
+from pulseframe.jobs import evaluate, score
 from pulseframe.operators.reshape import top_k
 from pulseframe.plans.inputs import clean_rows
 from pulseframe.screening import scoring
@@ -17,7 +17,7 @@ from pulseframe.sources.tables import read_table, table_path
 
 
 def _locations(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str, str]:
-    """The input, model and output of a scoring job."""
+    """The input, model and output of a job."""
     return table_path(data_dir, table), table_path(data_dir, "saved_models"), scratch_folder(spark, "scores")
 
 
@@ -68,6 +68,11 @@ def highest_risk_patients(spark: SparkSession, data_dir: str, per_clinic: int =
     return leaders.select("clinic_id", "place", "id", "has_disease", level)
 
 
+def assess_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion counts and six metrics of the model in use on the 20% test set, with its curves written."""
+    return evaluate.assess(spark, *_locations(spark, data_dir, "patients"))
+
+
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every saved model on the clean, labelled records."""
     return scoring.backtest(labelled(_scorable(spark, data_dir)), read_table(spark, data_dir, "saved_models"))

@@ -44,12 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
         return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="pulseframe-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseframe.session import scratch_folder
 from pulseframe.sources import files
 from pulseframe.sources.tables import read_table
-from pulseframe.streaming.runtime import read_inbox
+from pulseframe.streaming.runtime import FILES_PER_BATCH, read_inbox
 
 
 def replay(
@@ -29,6 +29,7 @@ def replay(
     dealt = read_table(spark, data_dir, table).withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.partitionBy("delivery").parquet(waiting)
     sizes = [files.count_matches(spark, f"{waiting}/delivery={number}/*.parquet") for number in range(deliveries)]
+    files_per_batch = min(max(1, *sizes), FILES_PER_BATCH)
 
     files.make_folder(spark, inbox)
     delivered = 0
@@ -37,4 +38,4 @@ def replay(
             if sizes[number]:
                 files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
         delivered += arrivals
-        start(read_inbox(spark, f"{inbox}/*", table, files_per_batch=max(1, *sizes))).awaitTermination()
+        start(read_inbox(spark, f"{inbox}/*", table, files_per_batch)).awaitTermination()

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pulseframe.schema import TABLE_SCHEMAS
-from pulseframe.session import cached
+from pulseframe.session import cached, is_local
 from pulseframe.sources import files
 
 SCHEMA_FILE = "_schema.json"
+FILES_PER_BATCH = 1000
 
 # Nothing is ever too late, so state is never evicted. RocksDB keeps it on the executors' disks, and changelogs
 # make a commit cost as much as the batch changed. A session that sets these itself keeps its own values.
@@ -29,11 +30,19 @@ Divider = Callable[[DataFrame], Mapping[str, DataFrame]]
 _settings_lock = threading.Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema declared for ``table``."""
     return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
+def read_csv_inbox(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the CSV files that arrive in a folder. Equal lines of one file share their ``line_id``."""
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox)
+    return text.selectExpr(
+        "md5(concat(_metadata.file_path, value)) AS line_id", "_metadata.file_name", "value AS line_text"
+    )
+
+
 def start(rows: DataFrame, output: str, divide: Divider, mode: str, interval: str | None) -> StreamingQuery:
     """Write every batch of ``rows`` to the tables that ``divide`` makes of it, under ``output``.
 
@@ -58,11 +67,11 @@ def start(rows: DataFrame, output: str, divide: Divider, mode: str, interval: st
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it lacks, while a stream starts and takes its own copy of them.
-
-    Spark never merges a stream's partitions, so their number follows the cores and not the default of 200.
-    """
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Lend the session the state settings that it lacks, while a stream starts and takes its own copy of them."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges a stream's partitions, and its default of 200 state stores would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:

@@ -70,9 +70,12 @@ def test_grid_fit_converges_on_separable_and_unbalanced_classes(spark, examples)
         assert fit.objective <= brute_force.least_objective(z, labels, *penalty) + 1e-6
 
 
-def test_fitting_needs_examples(spark, examples):
+def test_fitting_needs_examples_with_finite_features(spark, examples):
+    table = spark.createDataFrame(examples)
     with pytest.raises(ValueError, match="no examples"):
-        fit_grid(spark.createDataFrame(examples), FEATURES, "label", [{7}], PENALTY_GRID)
+        fit_grid(table, FEATURES, "label", [{7}], PENALTY_GRID)
+    with pytest.raises(ValueError, match="aren't finite"):
+        fit_grid(table.withColumn("noise", F.lit(np.nan)), FEATURES, "label", [{0}], PENALTY_GRID)
 
 
 @pytest.mark.parametrize("max_exact_scores", [0, 10_000])

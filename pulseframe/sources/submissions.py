@@ -12,37 +12,47 @@ from pyspark.sql import functions as F
 from pulseframe.functions.numeric import parse_decimal
 from pulseframe.operators.reshape import spread, with_computed
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # How ``from_json`` spells a JSON number that is too large for a double, quotes included.
 OVERFLOWED_NUMBERS = """map('"Infinity"', double('inf'), '"-Infinity"', double('-inf'))"""
 
 
+def _with_object(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``content``: the texts under ``fields`` if ``body`` is exactly one valid JSON object, and else null.
+
+    ``from_json`` stops after the first value and ignores what follows. To notice trailing text, the body is put
+    in a list between two seals made from its own hash, which it can't imitate: only a single value lets the
+    parser find them first and third. The parser also recovers from some errors, and then reports ``broken``.
+    """
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(
+        F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), F.col("body"), F.lit(',{"seal":"'), seal, F.lit('"}]}')
+    )
+    item = ", ".join(f"{name}: string" for name in (*fields, "seal"))
+    document = F.from_json(sealed, f"items array<struct<{item}>>, broken string", STRICT_JSON)
+    intact = F.expr(
+        "document.broken IS NULL AND size(document.items) = 3 "
+        "AND get(document.items, 0).seal = seal AND get(document.items, 2).seal = seal"
+    )
+    parsed = with_computed(requests, document=document, seal=seal)
+    return parsed.withColumn("content", F.when(intact, F.get("document.items", 1)))
+
+
 def parse_bodies(requests: DataFrame, fields: Sequence[str], empty_is_missing: bool = True) -> DataFrame:
     """Replace ``body`` by ``is_object`` and the numbers under its top-level ``fields``.
 
     Numbers may come as JSON numbers or as strings. An empty string is missing, or else unreadable.
-
-    ``from_json`` stops after the first value and ignores what follows. To notice trailing text, the body is
-    read as the first item of a list that ends with a seal made from the body's own hash: only a body of
-    exactly one JSON value lets the parser arrive at that seal as the second item.
     """
-    body = F.col("body")
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    schema = f"array<struct<{', '.join(f'{name}: string' for name in (*fields, 'seal'))}>>"
-    kept = [name for name in requests.columns if name != "body"]
-    parsed = with_computed(spread(requests), items=F.from_json(sealed, schema, STRICT_JSON), seal=seal)
-
-    content = F.expr("CASE WHEN size(items) = 2 AND get(items, 1).seal = seal THEN get(items, 0) END")
-    opened = parsed.select(*kept, content.alias("content"))
 
     def number(field: str) -> Column:
         text = F.col(f"content.{field}")
         unreadable = F.expr(f"coalesce(try_element_at({OVERFLOWED_NUMBERS}, content.{field}), double('nan'))")
         return parse_decimal(_null_if_empty(text) if empty_is_missing else text, unreadable).alias(field)
 
+    kept = [name for name in requests.columns if name != "body"]
+    opened = _with_object(spread(requests), fields)
     return opened.select(*kept, F.col("content").isNotNull().alias("is_object"), *map(number, fields))
 
 

@@ -73,7 +73,7 @@ def test_only_one_complete_json_object_is_a_body(spark):
     objects = [good, f" \n{good}\t", "{}", json.dumps(PERSON, indent=2), body(seal="1", note="]}\"'" * 20_000)]
     others = [None, "", " ", "null", "7", '""', '"x"', "[]", f"[{good}]", good[:-1], good + "x", good + good]
     others += [f"{good},{good}", good + "]", good + ',{"seal":"1"}]', good[:-1] + ",}", good.replace('"', "'")]
-    others += ['{"weight":NaN}', '{"weight":070}', "{weight:70}"]
+    others += ['{"weight":NaN}', '{"weight":070}', "{weight:70}", '{"gluc":[1}]}', '{}],"items":[{},{}']
     parsed = submissions.parse_requests(frame(spark, "api_requests", request_rows(objects + others)))
     flags = [row.is_object for row in parsed.orderBy("request_id").collect()]
     assert dict(zip(objects + others, flags)) == {**dict.fromkeys(objects, True), **dict.fromkeys(others, False)}

@@ -4,11 +4,13 @@ Both readers give one double per field, with null for a missing value and NaN fo
 The text itself, which can be large, is dropped before any shuffle.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseframe.functions.choices import first_match
 from pulseframe.functions.numeric import parse_decimal
 from pulseframe.operators.reshape import spread, with_computed
 
@@ -16,7 +18,10 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # How ``from_json`` spells a JSON number that is too large for a double, quotes included.
-OVERFLOWED_NUMBERS = """map('"Infinity"', double('inf'), '"-Infinity"', double('-inf'))"""
+OVERFLOWED_NUMBERS = {'"Infinity"': math.inf, '"-Infinity"': -math.inf}
+
+# Parsing a field takes about 600 bytes of generated code, so this many fit in a method that the JVM compiles.
+FIELDS_PER_STEP = 6
 
 
 def _with_object(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -46,22 +51,26 @@ def parse_bodies(requests: DataFrame, fields: Sequence[str], empty_is_missing: b
     Numbers may come as JSON numbers or as strings. An empty string is missing, or else unreadable.
     """
 
-    def number(field: str) -> Column:
-        text = F.col(f"content.{field}")
-        unreadable = F.expr(f"coalesce(try_element_at({OVERFLOWED_NUMBERS}, content.{field}), double('nan'))")
-        return parse_decimal(_null_if_empty(text) if empty_is_missing else text, unreadable).alias(field)
+    def number(text: Column) -> Column:
+        overflows = [(text == spelling, infinity) for spelling, infinity in OVERFLOWED_NUMBERS.items()]
+        value = parse_decimal(text, unreadable=first_match(overflows, otherwise=math.nan))
+        return F.when(text != "", value) if empty_is_missing else value
 
-    kept = [name for name in requests.columns if name != "body"]
-    opened = _with_object(spread(requests), fields)
-    return opened.select(*kept, F.col("content").isNotNull().alias("is_object"), *map(number, fields))
+    texts = _with_object(spread(requests), fields).select(
+        *(name for name in requests.columns if name != "body"),
+        F.col("content").isNotNull().alias("is_object"),
+        *(f"content.{name}" for name in fields),
+    )
+    return _convert(texts, fields, number)
 
 
 def parse_boxes(forms: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace the text of ``fields`` by numbers. A box of nothing but white space is missing."""
     white_space = F.lit(ASCII_WHITE_SPACE)
-    trimmed = spread(forms).withColumns({name: F.btrim(name, white_space) for name in fields})
-    return trimmed.withColumns({name: parse_decimal(_null_if_empty(F.col(name))) for name in fields})
+    return _convert(spread(forms), fields, lambda text: F.when(F.btrim(text, white_space) != "", parse_decimal(text)))
 
 
-def _null_if_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+def _convert(texts: DataFrame, fields: Sequence[str], number: Callable[[Column], Column]) -> DataFrame:
+    for start in range(0, len(fields), FIELDS_PER_STEP):
+        texts = with_computed(texts, **{name: number(F.col(name)) for name in fields[start : start + FIELDS_PER_STEP]})
+    return texts

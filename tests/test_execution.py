@@ -1,13 +1,22 @@
 """Properties of the physical plans and of the scratch space that matter on a cluster."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
+from pulseframe.jobs.ingest import read_csv_records
 from pulseframe.operators.reshape import broadcast_if_small, spread
 from pulseframe.plans.catalog import QUERIES
+from pulseframe.plans.inputs import clean_rows
+from pulseframe.screening.features import Encoding
+from pulseframe.screening.models import load_model
+from pulseframe.screening.records import clean
+from pulseframe.screening.scoring import respond, score
+from pulseframe.screening.submissions import check_forms_for_scoring, check_requests
 from pulseframe.session import scratch_table, shared_folder
+from pulseframe.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -40,6 +49,21 @@ def test_plans_have_no_python_rows_and_no_cross_join(plan_of, name):
     assert not re.search("EvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan_of(name))
 
 
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    requests, forms = read_table(spark, small_dir, "api_requests"), read_table(spark, small_dir, "intake_forms")
+    model = load_model(spark, table_path(small_dir, "saved_models"))
+    longest_chains = [
+        respond(check_requests(requests), model),
+        respond(check_requests(requests), replace(model, encoding=Encoding.fit(clean_rows(spark, small_dir)))),
+        score(check_forms_for_scoring(forms), model),
+        clean(read_csv_records(spark, table_path(small_dir, "patient_lines"))),
+    ]
+    for rows in longest_chains:
+        rows.collect()
+        rows.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     table = spark.range(10)
     assert broadcast_if_small(table, max_rows=9) is table

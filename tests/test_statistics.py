@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from pulseframe.operators.profiling import class_balance
 from pulseframe.operators.reshape import small_table
 from pulseframe.operators.running_totals import SLICE_ROWS, running_totals
 from pulseframe.operators.scaling import fit_scaling
+from pulseframe.plans.cleaning import table_overview
 from tests.brute_force import gaussian_density
 
 
@@ -65,6 +67,26 @@ def test_box_of_a_small_sample_with_gaps(spark):
     assert fit_fences(sample, ["x"]) == {"x": (-1.5, 8.5)}
 
 
+def test_null_is_a_group_of_its_own(spark):
+    table = small_table(spark, [(None, 1), (None, 3), (7, 5)], "site int, x double")
+    by_site = Frequencies.of(table, ["x"], by=["site"])
+    assert {row.site: row.median for row in box_statistics(by_site).collect()} == {None: 2, 7: 5}
+    bins = histogram(by_site, 2).orderBy("site", "bin_no").select("site", "bin_low", "row_count").collect()
+    assert list(map(tuple, bins)) == [(None, 1, 1), (None, 2, 1), (7, 4.5, 0), (7, 5, 1)]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_overview_agrees_with_the_stored_file(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    stored, types = pq.read_table(f"{data_dir}/patients.parquet"), {"int64": "bigint", "int32": "int"}
+    overview = table_overview(spark, data_dir)
+    assert list(map(tuple, overview.drop("meaning").collect())) == [
+        (field.name, place, types.get(str(field.type), "double"), stored.num_rows, stored.num_columns)
+        for place, field in enumerate(stored.schema, start=1)
+    ]
+    assert overview.select("meaning").distinct().count() == stored.num_columns
+
+
 def test_a_whisker_never_ends_inside_the_box(spark):
     box = box_statistics(frequencies(spark, [1, 1, 1, 101])).first()
     assert box.whisker_high == box.q3 == 26

@@ -41,16 +41,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write one UTF-8 file, replacing the content of an earlier one."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file, replacing the content of an earlier one."""
     system, path = _locate(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write one UTF-8 file, replacing the content of an earlier one."""
+    write_bytes(spark, location, text.encode())
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)

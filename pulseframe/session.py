@@ -74,11 +74,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
+def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for a result as large as the data: Parquet is smaller and is read by column."""
     spark = df.sparkSession
     location = scratch_folder(spark, "table")
-    df.write.parquet(location)
+    df.write.parquet(location, compression=compression)
     return spark.read.schema(df.schema).parquet(location)
 
 

@@ -1,7 +1,8 @@
 """A vantage-point tree (Yianilos, 1993) of one shard of vectors, searched for the largest inner products.
 
 One more coordinate lifts all vectors onto a sphere (Bachrach et al., 2014). A query has 0 there, so the larger its
-inner product with a vector, the nearer they are, and the triangle inequality applies.
+inner product with a vector, the nearer they are, and the triangle inequality applies. Lifting crowds short vectors
+around the pole, so each band of similar lengths has a sphere and a subtree of its own (Yan et al., 2018).
 """
 
 from typing import NamedTuple
@@ -12,12 +13,14 @@ from pulseframe.llm.arrays import ranges
 from pulseframe.llm.vectors import ROUNDING, chord, paired_products
 
 LEAF_ROWS = 256
+# A band holds the vectors down to this share of its longest one, and at least a leaf's worth.
+BAND_SHARE = 0.9
 
 
 class _Fork(NamedTuple):
     """The vectors up to ``border`` from the ``vantage`` point, and those from there on. A leaf is an array of rows."""
 
-    vantage: int
+    vantage: np.ndarray
     border: float
     inner: "_Fork | np.ndarray"
     outer: "_Fork | np.ndarray"
@@ -29,8 +32,7 @@ class VantageTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         self.ids, self.vectors = ids, vectors
         lengths = np.linalg.norm(vectors, axis=1)
-        self._radius = lengths.max()
-        points = np.column_stack([vectors, np.sqrt(self._radius**2 - lengths**2)]) / self._radius
+        points = np.zeros((len(ids), vectors.shape[1] + 1))
 
         def build(rows: np.ndarray) -> _Fork | np.ndarray:
             if len(rows) <= leaf_rows:
@@ -38,9 +40,14 @@ class VantageTree:
             # The last row was the furthest from the vantage point above, and outlying points split best.
             distances = chord(points[rows] @ points[rows[-1]])
             inner, outer = np.array_split(np.argsort(distances, kind="stable"), 2)
-            return _Fork(rows[-1], distances[outer[0]], build(rows[inner]), build(rows[outer]))
+            return _Fork(points[rows[-1], :-1], distances[outer[0]], build(rows[inner]), build(rows[outer]))
 
-        self._root = build(np.arange(len(ids)))
+        self._bands, waiting = [], np.argsort(-lengths, kind="stable")
+        while len(waiting):
+            radius = lengths[waiting[0]]
+            band, waiting = np.split(waiting, [max((lengths[waiting] >= BAND_SHARE * radius).sum(), leaf_rows)])
+            points[band] = np.column_stack([vectors[band] / radius, np.sqrt(1 - (lengths[band] / radius) ** 2)])
+            self._bands.append((radius, build(band)))
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float = 1.0
@@ -50,10 +57,10 @@ class VantageTree:
         The far side of a border is skipped if ``relaxation`` times the distance to it exceeds the distance of the
         k-th best so far. At 1 the search is exact; above, no answer is further than that factor times the true one.
         """
-        scale = np.linalg.norm(queries, axis=1) * self._radius
+        lengths = np.linalg.norm(queries, axis=1)
         best_scores, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
 
-        def offer(rows: np.ndarray, active: np.ndarray) -> None:
+        def offer(rows: np.ndarray, active: np.ndarray, scale: np.ndarray) -> None:
             rough = queries[active] @ self.vectors[rows].T
             rough[query_ids[active, None] == self.ids[rows]] = -np.inf
             floor = best_scores[active, -1]
@@ -69,20 +76,22 @@ class VantageTree:
             winners = ranking[ranges(np.cumsum(counts + k) - counts - k, np.full(len(changed), k))].reshape(-1, k)
             best_scores[changed], best_ids[changed] = scores[winners], ids[winners]
 
-        def visit(node: _Fork | np.ndarray, active: np.ndarray) -> None:
+        def visit(node: _Fork | np.ndarray, active: np.ndarray, scale: np.ndarray) -> None:
             if not len(active):
                 return
             if not isinstance(node, _Fork):
-                return offer(node, active)
-            beyond = chord(queries[active] @ self.vectors[node.vantage] / scale[active]) - node.border
+                return offer(node, active, scale)
+            beyond = chord(queries[active] @ node.vantage / lengths[active]) - node.border
 
             def may_cross() -> np.ndarray:
                 return (np.abs(beyond) - 3 * ROUNDING) * relaxation <= chord(best_scores[active, -1] / scale[active])
 
-            visit(node.inner, active[beyond < 0])
-            visit(node.outer, active[(beyond >= 0) | may_cross()])
-            visit(node.inner, active[(beyond >= 0) & may_cross()])
+            visit(node.inner, active[beyond < 0], scale)
+            visit(node.outer, active[(beyond >= 0) | may_cross()], scale)
+            visit(node.inner, active[(beyond >= 0) & may_cross()], scale)
 
-        visit(self._root, np.arange(len(queries)))
+        for radius, root in self._bands:
+            largest_possible = lengths * radius
+            visit(root, np.flatnonzero(largest_possible * (1 + ROUNDING) >= best_scores[:, -1]), largest_possible)
         query, place = np.nonzero(np.isfinite(best_scores))
         return query_ids[query], best_ids[query, place], best_scores[query, place]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.numeric import percent
 from pulseframe.functions.predictions import DECISION_THRESHOLD
-from pulseframe.operators.reshape import as_rows, broadcast_if_small, join_groups, union_all
+from pulseframe.operators.joins import look_up
+from pulseframe.operators.reshape import as_rows, union_all
 from pulseframe.operators.running_totals import running_totals
 from pulseframe.session import materialize, scratch_table
 
@@ -19,6 +20,8 @@ from pulseframe.session import materialize, scratch_table
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc", "pr_auc")
 
+MAX_BROADCAST_CUTS = 1_000_000
+
 
 def _labelled(df: DataFrame, score: Column, label: str, by: Sequence[str]) -> DataFrame:
     """The rows with a score and a label of 0 or 1, as ``by``, ``score`` and ``label``."""
@@ -55,7 +58,7 @@ def count_score_ranges(df: DataFrame, score: Column, label: str, by: Sequence[st
     per_group = per_class.groupBy(*by).agg(F.expr("sort_array(array_distinct(flatten(collect_list(cuts)))) AS cuts"))
 
     # A binary search, one projection per step, for the number of cuts below the score.
-    placed = join_groups(rows, broadcast_if_small(materialize(per_group), max_rows=1_000_000 // cuts), by)
+    placed = look_up(rows, materialize(per_group), by, max_broadcast=MAX_BROADCAST_CUTS // cuts)
     placed = placed.withColumn("below", F.lit(0))
     for bit in reversed(range((2 * steps + 4).bit_length())):
         placed = placed.withColumn("below", F.expr(f"below + IF(get(cuts, below + {2**bit - 1}) < score, {2**bit}, 0)"))

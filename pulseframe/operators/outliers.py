@@ -1,5 +1,6 @@
 """Interquartile fences: box statistics, outlier counts and clipping."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -36,7 +37,7 @@ class Fence(NamedTuple):
         return F.when(number < self.lower, self.lower).when(too_high, self.upper).otherwise(number)
 
 
-UNFENCED = Fence(float("-inf"), float("inf"))
+UNFENCED = Fence(-sys.float_info.max, sys.float_info.max)
 
 
 def fit_fences(frequencies: Frequencies, columns: Sequence[str], reach: float = FENCE_REACH) -> dict[str, Fence]:

@@ -8,11 +8,15 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseframe.sources.files import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,6 +32,7 @@ SESSION_SETTINGS = {
 CONCURRENT_ACTIONS = 8
 
 _folder_lock = threading.Lock()
+_tables_of_scope: ContextVar[list[str]] = ContextVar("tables_of_scope")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,9 +84,34 @@ def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     spark = df.sparkSession
     location = scratch_folder(spark, "table")
     df.write.parquet(location, compression=compression)
+    _tables_of_scope.get([]).append(location)
     return spark.read.schema(df.schema).parquet(location)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`scratch_table` makes inside a ``with`` block when the block ends."""
+    made: list[str] = []
+    outer = _tables_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_scope.reset(outer)
+        for system, path in (locate(spark, location) for location in made):
+            system.delete(path, True)
+
+
+def releases_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job in a :func:`scratch_scope`. What it returns must be written or materialized."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Result:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block. Lost blocks are recomputed from its lineage."""
@@ -92,8 +122,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_a_time: int = CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run independent Spark actions side by side, so that their small stages don't leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(at_a_time) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

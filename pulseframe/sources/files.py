@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 STATUS_FILE = "_STATUS"
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -18,32 +18,26 @@ def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that match a glob pattern."""
-    system, path = _locate(spark, pattern)
-    return len(system.globStatus(path) or ())
-
-
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, path = _locate(spark, location)
-    system.mkdirs(path)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within its file system."""
-    system, path = _locate(spark, source)
-    if not system.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
+def first_data_files(spark: SparkSession, location: str, limit: int) -> list[str]:
+    """Up to ``limit`` of the files that Spark would read at ``location``, by their paths from there."""
+    system, path = locate(spark, location)
+    if not system.exists(path):
+        return []
+    root, listing, found = system.makeQualified(path).toString(), system.listFiles(path, True), []
+    while len(found) < limit and listing.hasNext():
+        name = listing.next().getPath().toString().removeprefix(root)
+        if "/_" not in name and "/." not in name:
+            found.append(name)
+    return found
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file, replacing the content of an earlier one."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.create(path, True)
     try:
         stream.write(content)
@@ -58,7 +52,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     if not system.exists(path):
         raise FileNotFoundError(location)
     stream = system.open(path)
@@ -69,8 +63,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
-    """Write one JSON document. Doubles come back from :func:`read_json` bit for bit."""
-    write_text(spark, location, json.dumps(document, indent=2) + "\n")
+    """Write one JSON document. Doubles must be finite, and come back from :func:`read_json` bit for bit."""
+    write_text(spark, location, json.dumps(document, indent=2, allow_nan=False) + "\n")
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe.functions.choices import first_match
 from pulseframe.operators.duplicates import drop_copies
+from pulseframe.operators.reshape import union_all
 from pulseframe.schema import CLEAN_COLUMNS, RECORD_COLUMNS, RECORD_TYPES
 from pulseframe.screening.records import is_plausible, with_age_years
 from pulseframe.sources.csv_lines import parse_lines
@@ -20,10 +21,10 @@ def ingest_clean(lines: DataFrame, output: str, interval: str | None = None) ->
     reason = first_match([("malformed", "malformed"), (~is_plausible(), "implausible")])
     sorted_out = with_age_years(parse_lines(lines, RECORD_TYPES)).withColumn("reason", reason)
 
-    # A clean record forgets the line that it came from, and so merges with its copies. A quarantined line stays apart.
+    # Only clean records enter the state. Every quarantined line is written, however many are like it.
     quarantined = F.col("reason").isNotNull()
-    origin = {name: F.when(quarantined, F.col(name)) for name in lines.columns}
-    new_rows = drop_copies(sorted_out.withColumns(origin), [*RECORD_COLUMNS, "line_id"])
+    new_records = with_age_years(drop_copies(sorted_out.where(~quarantined).select(*RECORD_COLUMNS), RECORD_COLUMNS))
+    new_rows = union_all([new_records, sorted_out.where(quarantined).select(*lines.columns, "reason")])
 
     def divide(batch: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -31,7 +32,7 @@ def ingest_clean(lines: DataFrame, output: str, interval: str | None = None) ->
             "quarantine": batch.where(quarantined).select(*lines.columns, "reason"),
         }
 
-    return runtime.start(new_rows, output, divide, "append", interval)
+    return runtime.start_appending(new_rows, output, divide, interval)
 
 
 def read_clean(spark: SparkSession, output: str) -> DataFrame:

@@ -17,7 +17,9 @@ from pulseframe.screening.rules import VIOLATIONS
 from pulseframe.screening.submissions import check_requests
 from pulseframe.streaming import runtime
 
-COUNTS_TABLE = "counts"
+BY_HOUR = ["hour_start"]
+BY_CLINIC = ["clinic_id"]
+BY_MODEL_AND_DAY = ["model_id", "score_date"]
 
 # The column that counts each error code.
 ERROR_COUNTS = {
@@ -34,10 +36,6 @@ DAY = 24 * HOUR
 LATE_AFTER = HOUR
 
 
-def _start(counts: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    return runtime.start(counts, output, lambda batch: {COUNTS_TABLE: batch}, "update", interval)
-
-
 def monitor_requests(requests: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count distinct requests per hour of sending: all, accepted, rejected by error code, and received late."""
     sent = F.unix_micros(F.coalesce("sent_at", "received_at"))
@@ -52,23 +50,24 @@ def monitor_requests(requests: DataFrame, output: str, interval: str | None = No
             F.count_if(F.unix_micros("received_at") > sent + LATE_AFTER).alias("late"),
         )
     )
-    return _start(counts, output, interval)
+    return runtime.start_updating(counts, output, BY_HOUR, interval)
 
 
 def read_request_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of :func:`monitor_requests`."""
-    return runtime.read_updated(spark, f"{output}/{COUNTS_TABLE}", ["hour_start"])
+    return runtime.read_updated(spark, output, BY_HOUR)
 
 
 def monitor_violations(records: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count each clinic's records, and those that break each training rule."""
-    return _start(violation_totals(with_age_years(records), VIOLATIONS, ["clinic_id"]), output, interval)
+    counts = violation_totals(with_age_years(records), VIOLATIONS, BY_CLINIC)
+    return runtime.start_updating(counts, output, BY_CLINIC, interval)
 
 
 def read_violation_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of :func:`monitor_violations`, as one row per clinic and rule that it has broken."""
-    totals = runtime.read_updated(spark, f"{output}/{COUNTS_TABLE}", ["clinic_id"])
-    broken = violation_rows(totals, VIOLATIONS, ["clinic_id"]).where("violations > 0")
+    totals = runtime.read_updated(spark, output, BY_CLINIC)
+    broken = violation_rows(totals, VIOLATIONS, BY_CLINIC).where("violations > 0")
     return broken.select("clinic_id", "rule_name", "violations", F.col("row_count").alias("clinic_rows"), "percent")
 
 
@@ -80,9 +79,9 @@ def monitor_confusion(scores: DataFrame, output: str, interval: str | None = Non
         *confusion_counts(actual, prediction(logged_probability())),
         F.count_if(actual.isNull() | ~actual.isin(0, 1)).alias("unlabelled"),
     )
-    return _start(counts.withColumn("accuracy", accuracy()), output, interval)
+    return runtime.start_updating(counts.withColumn("accuracy", accuracy()), output, BY_MODEL_AND_DAY, interval)
 
 
 def read_confusion_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of :func:`monitor_confusion`."""
-    return runtime.read_updated(spark, f"{output}/{COUNTS_TABLE}", ["model_id", "score_date"])
+    return runtime.read_updated(spark, output, BY_MODEL_AND_DAY)

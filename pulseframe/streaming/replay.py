@@ -1,41 +1,33 @@
-"""Feeding a stored table to a stream, to backfill its output or to rehearse a restart."""
+"""Feeding a stored table to a stream, to backfill its output."""
 
-from collections.abc import Callable, Sequence
+import math
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe.session import scratch_folder
-from pulseframe.sources import files
-from pulseframe.sources.tables import read_table
+from pulseframe.sources.files import first_data_files
+from pulseframe.sources.tables import read_table, table_path
 from pulseframe.streaming.runtime import FILES_PER_BATCH, read_inbox
 
+MIN_BATCHES = 3
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    deliveries_per_run: Sequence[int] = (2, 1),
-) -> None:
-    """Deal all rows of a table at random into deliveries, and let them arrive in an inbox, about one per batch.
 
-    For each entry of ``deliveries_per_run``, that many arrive, and the stream is started and runs until it stops.
+def replay(spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Stream a table's own files where they lie: one as a trial run, and after a restart the rest in batches.
+
+    A file is the least that a batch can read, so a table of one or two files is first copied into three.
     """
-    folder = scratch_folder(spark, f"{table}-replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    deliveries = sum(deliveries_per_run)
-    dealt = read_table(spark, data_dir, table).withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(waiting)
-    sizes = [files.count_matches(spark, f"{waiting}/delivery={number}/*.parquet") for number in range(deliveries)]
-    files_per_batch = min(max(1, *sizes), FILES_PER_BATCH)
-
-    files.make_folder(spark, inbox)
-    delivered = 0
-    for arrivals in deliveries_per_run:
-        for number in range(delivered, delivered + arrivals):
-            if sizes[number]:
-                files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-        delivered += arrivals
-        start(read_inbox(spark, f"{inbox}/*", table, files_per_batch)).awaitTermination()
+    location, most_files = table_path(data_dir, table), MIN_BATCHES * FILES_PER_BATCH
+    names = first_data_files(spark, location, most_files)
+    if len(names) < MIN_BATCHES:
+        rows, location = read_table(spark, data_dir, table), scratch_folder(spark, table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(location)
+        names = first_data_files(spark, location, most_files)
+
+    first_file = re.sub(r"\W", r"\\\g<0>", max(names).rpartition("/")[2])
+    files_per_batch = min(math.ceil((len(names) - 1) / (MIN_BATCHES - 1)) or 1, FILES_PER_BATCH)
+    for pattern in (first_file, "*"):
+        start(read_inbox(spark, location, table, files_per_batch, pattern)).awaitTermination()

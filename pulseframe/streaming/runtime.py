@@ -6,15 +6,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pulseframe.schema import TABLE_SCHEMAS
+from pulseframe.schema import LABEL, RECORD_COLUMNS, TABLE_SCHEMAS
 from pulseframe.session import cached, is_local
 from pulseframe.sources import files
 
 SCHEMA_FILE = "_schema.json"
+UPDATED_TABLE = "counts"
 FILES_PER_BATCH = 1000
+BATCHES_PER_SNAPSHOT = 8
+
+# By default Spark ignores a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 
 # Nothing is ever too late, so state is never evicted. RocksDB keeps it on the executors' disks, and changelogs
 # make a commit cost as much as the batch changed. A session that sets these itself keeps its own values.
@@ -30,38 +35,74 @@ Divider = Callable[[DataFrame], Mapping[str, DataFrame]]
 _settings_lock = threading.Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema declared for ``table``."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+def _inbox_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+
+
+def read_inbox(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH, names: str = "*"
+) -> DataFrame:
+    """The Parquet files with matching ``names`` that arrive in a folder, as a stream with the schema of ``table``."""
+    reader = _inbox_reader(spark, files_per_batch).option("pathGlobFilter", names)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(inbox)
 
 
 def read_csv_inbox(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of the CSV files that arrive in a folder. Equal lines of one file share their ``line_id``."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox)
-    return text.selectExpr(
-        "md5(concat(_metadata.file_path, value)) AS line_id", "_metadata.file_name", "value AS line_text"
-    )
+    """The lines of the CSV files that arrive in a folder.
+
+    A stream reads fields by position, so a header that names the columns in another order stops it with an error.
+    """
+    lines = _inbox_reader(spark, files_per_batch).text(inbox).selectExpr("_metadata.file_name", "value AS line_text")
+    names, expected = F.split(F.translate("line_text", '" ', ""), ","), F.lit(list(RECORD_COLUMNS))
+    is_header = F.col("line_text").contains(LABEL) & (F.size(F.array_except(expected, names)) == 0)
+    refusal = F.raise_error(F.concat("file_name", F.lit(f" must have the columns {','.join(RECORD_COLUMNS)} in order")))
+    return lines.withColumn("line_text", F.when(is_header & (names != expected), refusal).otherwise(F.col("line_text")))
 
 
-def start(rows: DataFrame, output: str, divide: Divider, mode: str, interval: str | None) -> StreamingQuery:
-    """Write every batch of ``rows`` to the tables that ``divide`` makes of it, under ``output``.
+def start_appending(rows: DataFrame, output: str, divide: Divider, interval: str | None) -> StreamingQuery:
+    """Add every batch of ``rows`` to the tables that ``divide`` makes of it, under ``output``.
 
     Each batch has a partition of its own, which it replaces if it runs again after a failure, so no row is lost
     or doubled. Progress and state lie in ``output`` too, and a new start goes on from them. The stream looks
     for input every ``interval``; without one it works off what has arrived and stops.
     """
-    spark = rows.sparkSession
     for name, table in divide(rows).items():
-        files.write_json(spark, f"{output}/{name}/{SCHEMA_FILE}", table.schema.jsonValue())
+        _write_schema(table, f"{output}/{name}")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             for name, table in divide(batch).items():
                 table.write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_no}")
 
+    return _start(rows, output, write_batch, "append", interval)
+
+
+def start_updating(rows: DataFrame, output: str, keys: Sequence[str], interval: str | None) -> StreamingQuery:
+    """Like :func:`start_appending`, for an aggregate by ``keys`` of which a batch holds only the changed rows.
+
+    Batches take turns in the slots of two generations. The first batch of a generation also takes in all of the
+    other one, whose slots are then free again. So the table's size doesn't grow with the number of batches.
+    """
+    location = f"{output}/{UPDATED_TABLE}"
+    _write_schema(rows, location)
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        generation, slot = divmod(batch_no % (2 * BATCHES_PER_SNAPSHOT), BATCHES_PER_SNAPSHOT)
+        versions = batch.withColumn("batch", F.lit(batch_no).cast("long"))
+        if batch_no and not slot:
+            earlier = _read_batches(batch.sparkSession, location, f"/generation={1 - generation}")
+            versions = _latest(versions.unionByName(earlier), keys)
+        versions.write.mode("overwrite").parquet(f"{location}/generation={generation}/slot={slot}")
+
+    return _start(rows, output, write_batch, "update", interval)
+
+
+def _start(
+    rows: DataFrame, output: str, write_batch: Callable[[DataFrame, int], None], mode: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_settings(spark):
+    with _state_settings(rows.sparkSession):
         return writer.start(checkpointLocation=f"{output}/_progress")
 
 
@@ -83,18 +124,25 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-def _read_batches(spark: SparkSession, location: str) -> DataFrame:
-    schema = StructType.fromJson(files.read_json(spark, f"{location}/{SCHEMA_FILE}"))
-    return spark.read.schema(schema.add("batch", "long")).parquet(location)
+def _write_schema(table: DataFrame, location: str) -> None:
+    files.write_json(table.sparkSession, f"{location}/{SCHEMA_FILE}", table.schema.jsonValue())
+
+
+def _read_batches(spark: SparkSession, location: str, part: str = "") -> DataFrame:
+    schema = StructType.fromJson(files.read_json(spark, f"{location}/{SCHEMA_FILE}")).add("batch", "long")
+    return spark.read.schema(schema).parquet(location + part).select(*schema.names)
+
+
+def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in versions.columns if name not in keys]
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest")).select(*keys, "latest.*")
 
 
 def read_appended(spark: SparkSession, location: str) -> DataFrame:
-    """All rows that a stream in ``append`` mode has written to a table."""
+    """All rows that :func:`start_appending` has written to a table."""
     return _read_batches(spark, location).drop("batch")
 
 
-def read_updated(spark: SparkSession, location: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a table that a stream in ``update`` mode writes: for each key, its latest version."""
-    versions = _read_batches(spark, location)
-    values = [name for name in versions.columns if name not in (*keys, "batch")]
-    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest")).select(*keys, "latest.*")
+def read_updated(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows that :func:`start_updating` has written: for each key, its latest version."""
+    return _latest(_read_batches(spark, f"{output}/{UPDATED_TABLE}"), keys).drop("batch")

@@ -18,7 +18,7 @@ def serve(requests: DataFrame, model: RiskModel, output: str, interval: str | No
     The state holds nothing but the ids that have been answered.
     """
     answers = with_explanation(score(check_requests(requests), model))
-    return runtime.start(ANSWERS.select(answers), output, ANSWERS.divide, "append", interval)
+    return runtime.start_appending(ANSWERS.select(answers), output, ANSWERS.divide, interval)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Streams across restarts, failures and late or repeated deliveries. The requests and lines are made up."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pulseframe.schema import RECORD_COLUMNS
 from pulseframe.screening.models import load_model
 from pulseframe.sources.tables import table_path
 from pulseframe.streaming import ingest, monitors, runtime, serving
+from pulseframe.streaming.replay import replay
 from tests.made_up_tables import csv_line
 from tests.support import NOON, body, line_rows, record, request_rows, store
 
@@ -49,7 +53,7 @@ def test_a_batch_that_fails_between_two_tables_loses_and_doubles_nothing(spark,
         def divide(batch):
             return {"first": batch, "second": batch.withColumn("x", second_column)}
 
-        return runtime.start(requests, output, divide, "append", None)
+        return runtime.start_appending(requests, output, divide, None)
 
     with pytest.raises(StreamingQueryException):
         start(F.raise_error("made-up outage").cast("int")).awaitTermination()
@@ -88,3 +92,44 @@ def test_copies_of_a_much_repeated_request_merge_before_the_shuffle(spark, deliv
     (deduplication,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
     assert deduplication.customMetrics["numDroppedDuplicateRows"] < 10
     assert monitors.read_request_counts(spark, output).first().requests == 2
+
+
+def test_equal_bad_lines_are_each_quarantined_and_stay_out_of_the_state(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_text("\n".join([",".join(RECORD_COLUMNS), *["1,2,NA"] * 3, *[csv_line(record())] * 2]))
+    query = ingest.ingest_clean(runtime.read_csv_inbox(spark, f"{tmp_path}/*.csv"), output)
+    query.awaitTermination()
+    assert runtime.read_appended(spark, f"{output}/quarantine").collect() == [("a.csv", "1,2,NA", "malformed")] * 3
+    assert ingest.read_clean(spark, output).count() == query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_delivery_with_reordered_columns_stops_the_stream_before_it_is_written(spark, tmp_path, output):
+    header = ",".join(RECORD_COLUMNS).replace("smoke,alco", "alco,smoke")
+    (tmp_path / "swapped.csv").write_text(f"{header}\n{csv_line(record())}")
+    with pytest.raises(StreamingQueryException, match="swapped.csv must have the columns"):
+        ingest.ingest_clean(runtime.read_csv_inbox(spark, f"{tmp_path}/*.csv"), output).awaitTermination()
+    assert ingest.read_clean(spark, output).isEmpty()
+
+
+def test_a_table_of_many_files_streams_where_it_lies_however_old_they_are(spark, tmp_path, output):
+    paths = [store(tmp_path / "patients.parquet", "patients", [record(id=n)], f"part-{n}") for n in range(5)]
+    os.utime(paths[0], (1e9, 1e9))
+
+    def start(rows):
+        return runtime.start_appending(rows.select("_metadata.file_path"), output, lambda batch: {"read": batch}, None)
+
+    replay(spark, str(tmp_path), "patients", start)
+    read = runtime.read_appended(spark, f"{output}/read").collect()
+    assert sorted(Path(row.file_path.removeprefix("file:")) for row in read) == list(map(Path, paths))
+    assert len(list(Path(output, "read").glob("batch=*"))) == 3
+
+
+def test_a_monitors_table_stays_small_over_many_batches_and_restarts(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(runtime, "BATCHES_PER_SNAPSHOT", 2)
+    for run, clinics in enumerate([[1, 2], [2, 3, None, 3, 2]]):
+        for number, clinic in enumerate(clinics):
+            store(tmp_path / "inbox", "patients", [record(clinic_id=clinic, height=1)], f"{run}-{number}")
+        arrivals = runtime.read_inbox(spark, f"{tmp_path}/inbox", "patients", files_per_batch=1)
+        monitors.monitor_violations(arrivals, output).awaitTermination()
+    counts = monitors.read_violation_counts(spark, output).select("clinic_id", "violations").collect()
+    assert dict(counts) == {1: 1, 2: 3, 3: 2, None: 1}
+    assert len(list(Path(output, runtime.UPDATED_TABLE).glob("*/slot=*"))) == 4

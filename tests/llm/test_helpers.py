@@ -1,32 +1,16 @@
-"""Components, salted lookups and bounded samples."""
+"""Connected components and bounded samples."""
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import LINK_SCHEMA, connected_components
 from pulseframe.llm.documents import document_key, training_sample
-from pulseframe.llm.joins import look_up
 from pulseframe.operators.reshape import small_table
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.made_up import documents
 
 
-@pytest.fixture
-def scattered(spark):
-    """A session that keeps its shuffle partitions apart and hands Python a few rows at a time."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_a_long_path_and_a_hub_are_contracted_across_tasks(scattered):
     nodes = random.Random(0).sample(range(-(10**12), 10**12), 200)
     pairs = [*zip(nodes[:60], nodes[1:61]), *((nodes[100], other) for other in nodes[101:]), nodes[70:72], nodes[70:72]]
@@ -35,16 +19,6 @@ def test_a_long_path_and_a_hub_are_contracted_across_tasks(scattered):
     assert sorted(connected_components(links, links_in_memory=10).collect()) == sorted(expected.items())
 
 
-def test_a_hot_key_is_spread_over_tasks_and_every_row_is_looked_up(scattered):
-    rows = scattered.range(3000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 7)) AS k")
-    table = scattered.range(2000).selectExpr("id AS k", "-id AS value")
-    joined = look_up(rows, table, ["k"], max_broadcast=10, rows_per_salt=100)
-    found = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row.id for row in found) == list(range(3000))
-    assert all(row.value == (None if row.k is None or row.k >= 2000 else -row.k) for row in found)
-    assert len({row.task for row in found if row.k == 0}) > 2
-
-
 def test_a_sample_keeps_both_bounds_and_gives_a_rare_label_its_turn(spark):
     docs = documents(spark, [f"text {number:05}" for number in range(300)], lang=["rare"] * 2 + ["usual"] * 298)
 

@@ -53,20 +53,20 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, crowded_pieces:
     A null text is empty. Documents without an id come last, and different texts with one id are ordered by a hash.
     Rows that repeat both id and text are one document, and each of them gets its result.
     """
-    marked, results, working = _cut(*_with_spans(docs, length, crowded_pieces))
-    return replacing(marked, **results).drop(*working)
+    marked, runs = _with_removed_runs(docs, length, crowded_pieces)
+    removed = F.col(runs)
+    return replacing(marked, removed=removed, kept=_kept_bytes(removed), kept_text=_kept_text(removed)).drop(runs)
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """The rows with a ``text`` left by :func:`remove_repeats`, which replaces theirs. Other columns stay as they are."""
-    marked, results, working = _cut(*_with_spans(docs, length, CROWDED_PIECES))
-    left = unused_name("text")
-    remaining = marked.select("*", F.explode(F.array_remove(F.array(results["kept_text"]), "")).alias(left))
-    return remaining.withColumn("text", F.col(left)).drop(left, *working)
+    """The rows of which :func:`remove_repeats` leaves any text, with that as ``text``. Other columns stay."""
+    (marked, runs), left = _with_removed_runs(docs, length, CROWDED_PIECES), unused_name("text")
+    remaining = marked.select("*", F.explode(F.array_remove(F.array(_kept_text(F.col(runs))), "")).alias(left))
+    return remaining.withColumn("text", F.col(left)).drop(left, runs)
 
 
-def _with_spans(docs: DataFrame, length: int, crowded_pieces: int) -> tuple[DataFrame, str]:
-    """``docs`` with a column of the overlapping spans to remove, and its name."""
+def _with_removed_runs(docs: DataFrame, length: int, crowded_pieces: int) -> tuple[DataFrame, str]:
+    """``docs`` with a column of the maximal runs to remove, and its name."""
     if not 2 <= length <= MAX_WINDOW_BYTES:
         raise ValueError(f"length must be from 2 to {MAX_WINDOW_BYTES}")
     key, spans = unused_name("key"), unused_name("spans")
@@ -81,7 +81,8 @@ def _with_spans(docs: DataFrame, length: int, crowded_pieces: int) -> tuple[Data
     found = map_batches(shards, partial(_sort_shard, length), _PIECE_SCHEMA)
 
     per_document = found.repartition("key").groupBy("key").agg(F.collect_set(F.struct("rank", "start", "end")))
-    return keyed.join(per_document.toDF(key, spans), key, "left").drop(key), spans
+    judged = keyed.join(per_document.toDF(key, spans), key, "left").drop(key)
+    return judged.withColumn(spans, _merged(F.col(spans))), spans
 
 
 def _content() -> Column:
@@ -101,7 +102,8 @@ def _shared_pieces(docs: DataFrame, length: int) -> DataFrame:
             anchors[firsts] = pieces.anchor[firsts]
             yield anchors, keys, pieces.start, pieces.holds_anchor_twice | (counts[kinds] > 1)
 
-    texts = spread(docs.select(document_key().alias("key"), _content().alias("text")))
+    # The order makes a retried task form the same blocks, and so send each row where it went before.
+    texts = spread(docs.select(document_key().alias("key"), _content().alias("text"))).sortWithinPartitions("key")
     anchors = map_batches(texts, list_anchors, "anchor bigint, key bigint, start int, is_shared boolean")
     counted = anchors.withColumn("blocks", F.count("*").over(Window.partitionBy("anchor")))
     shared = counted.where("is_shared OR blocks > 1").select("key", "start")
@@ -196,34 +198,44 @@ def _settle(pieces: pa.Table, length: int) -> tuple[pa.Table, pa.Table]:
     return pa.table(spans, _PIECE_NAMES), pieces.filter(np.logical_or.reduceat(is_first, texts.offsets[:-1]))
 
 
-def _cut(docs: DataFrame, spans: str) -> tuple[DataFrame, dict[str, Column], list[str]]:
-    """Merge overlapping ``spans``. Returns the table, the results as expressions on it, and its working columns."""
-    starts, ends, content, runs = map(unused_name, ["starts", "ends", "content", "runs"])
+def _merged(spans: Column) -> Column:
+    """The maximal runs of a document's overlapping spans."""
+
+    def runs(bounds: Column) -> Column:
+        # With starts and ends sorted separately, there is a gap exactly where a start lies beyond the end before it.
+        starts = F.filter(bounds.starts, lambda start, i: F.coalesce(start > F.get(bounds.ends, i - 1), F.lit(True)))
+        ends = F.filter(bounds.ends, lambda end, i: F.coalesce(end < F.get(bounds.starts, i + 1), F.lit(True)))
+        return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
     own = F.filter(F.coalesce(spans, F.array()), lambda span: span.rank == document_order())
-    bounds = docs.withColumns({starts: F.sort_array(own.start), ends: F.sort_array(own.end), content: _content()})
+    return _evaluated_once(F.struct(F.sort_array(own.start).alias("starts"), F.sort_array(own.end).alias("ends")), runs)
 
-    # With starts and ends sorted separately, there is a gap exactly where a start lies beyond the end before it.
-    run_starts = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
-    run_ends = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
-    merged = bounds.withColumn(runs, F.arrays_zip(run_starts.alias("start"), run_ends.alias("end")))
 
-    gap_starts = F.array_prepend(F.col(runs).end, 0)
-    gap_ends = F.array_append(F.col(runs).start, F.length(content))
+def _kept_bytes(removed: Column) -> Column:
+    return _between(removed, lambda content, offset, direction: offset).cast("binary")
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(content, start + 1, end - start).cast("string")
 
-    def to_character(offset: Column, direction: int) -> Column:
+def _kept_text(removed: Column) -> Column:
+    def to_character(content: Column, offset: Column, direction: int) -> Column:
         nearby = (offset + direction * step for step in range(4))
         boundaries = (F.when(~F.substring(content, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby)
         return F.coalesce(*boundaries, offset)
 
-    def characters_between(start: Column, end: Column) -> Column:
-        return between(to_character(start, 1), to_character(end, -1))
+    return _between(removed, to_character)
+
+
+def _between(removed: Column, move_inwards: Callable[[Column, Column, int], Column]) -> Column:
+    """The stretches of the text around the removed runs, joined."""
+    starts, ends = F.array_prepend(removed.end, 0), F.array_append(removed.start, F.length(_content()))
+
+    def stretch(content: Column, start: Column, end: Column) -> Column:
+        start, end = move_inwards(content, start, 1), move_inwards(content, end, -1)
+        return F.substring(content, start + 1, end - start).cast("string")
+
+    parts = _evaluated_once(_content(), lambda content: F.zip_with(starts, ends, partial(stretch, content)))
+    return F.array_join(parts, "")
+
 
-    results = {
-        "removed": F.col(runs),
-        "kept": F.array_join(F.zip_with(gap_starts, gap_ends, between), "").cast("binary"),
-        "kept_text": F.array_join(F.zip_with(gap_starts, gap_ends, characters_between), ""),
-    }
-    return merged, results, [spans, starts, ends, content, runs]
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Inside a lambda, Spark would compute or copy the value again for every element."""
+    return F.transform(F.array(value), use)[0]

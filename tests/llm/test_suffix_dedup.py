@@ -75,7 +75,8 @@ def test_a_repeat_needs_all_its_bytes_within_one_document(spark):
 
 def test_very_long_texts_that_span_many_blocks(spark):
     text = long_text(120_000)
-    texts = [text + "q" * 50_000, "Before. " + text[1000:] + " After."]
+    quotes = "#".join(text[start : start + 110] for start in range(0, len(text), 120))
+    texts = [text + "q" * 50_000, "Before. " + text[1000:] + " After.", quotes]
     assert_matches_brute_force(documents(spark, texts), texts, 100)
 
 

@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from pulseframe.llm.arrays import TextBytes
 from pulseframe.llm.batches import Columns, map_batches, map_groups, slices
@@ -36,7 +37,7 @@ DEVICES = 8
 POOL_BYTES = 8 << 20
 
 _ID_BYTES = 4
-_PART_SCHEMA = "doc_id bigint, copy int, start bigint, doc_tokens bigint, ids binary"
+_PART_SCHEMA = "doc_id bigint, lot bigint, start bigint, doc_tokens bigint, ids binary"
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "tier int, step_id bigint, device int, ids binary"
@@ -77,7 +78,7 @@ def pack_documents(
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _BYTES_PER_DOCUMENT)).first()[0]
     tokenize = partial(_tokenize, broadcast_file(docs.sparkSession, tokenizer_file), end_id, max(tiers))
     parts = map_batches(spread(texts), tokenize, _PART_SCHEMA)
-    pool = F.pmod(F.xxhash64("doc_id", "copy", "start", "doc_tokens"), math.ceil((total_bytes or 1) / pool_bytes))
+    pool = F.pmod(F.xxhash64("doc_id", "lot", "start"), math.ceil((total_bytes or 1) / pool_bytes))
     pack = partial(_pack_pool, sorted(tiers), devices)
     return map_groups(parts.withColumn("pool", pool), ["pool"], pack, _PIECE_SCHEMA)
 
@@ -168,7 +169,7 @@ def _pack_pool(tiers: Sequence[int], devices: int, batches: Iterator[pa.RecordBa
 
 
 def _tokenize(definition: Broadcast, end_id: int, context: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each document's ids, in parts of at most ``context``. ``copy`` numbers the rows of a batch that share an id."""
+    """Each document's ids, in parts of at most ``context``. Equal rows draw different lots, in any order."""
     quick, ending = _quick_encoding(definition.value), end_id.to_bytes(_ID_BYTES, "little")
 
     def encode(text: str) -> bytes:
@@ -176,16 +177,16 @@ def _tokenize(definition: Broadcast, end_id: int, context: int, batches: Iterato
             return quick.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
         return np.array(_tokenizer(definition.value).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    copies = Counter()
     for batch in batches:
-        copies = Counter()
         for rows in slices(batch["text"]):
             parts = []
             for doc_id, text in zip(*batch[rows].to_pydict().values()):
                 ids = encode(text) + ending
-                copies[doc_id] += 1
+                copies[doc_id, digest := xxh64_intdigest(ids) >> 2] += 1
                 for start in range(0, count := len(ids) // _ID_BYTES, context):
                     part = ids[_ID_BYTES * start : _ID_BYTES * (start + context)]
-                    parts.append((doc_id, copies[doc_id], start, count, part))
+                    parts.append((doc_id, digest + copies[doc_id, digest], start, count, part))
             yield list(zip(*parts))
 
 

@@ -1,7 +1,8 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2017).
 
 The model is trained by stochastic gradient descent on passages of many lengths. A held-back part of the sample then
-calibrates it: logits are scaled by how much text backs them, and the least score that is still reliable is learned.
+calibrates it: logits are scaled by how much text backs them, so that a score is the chance of being right. An answer
+is rejected if that chance is too low (Chow, 1970).
 """
 
 from dataclasses import dataclass, replace
@@ -31,12 +32,10 @@ PASSAGE_BYTES = (12, 24, 48, 96, 192, 384)
 BATCH_PASSAGES = 32
 MIN_STEPS = 1500
 LEARNING_RATE = 4.0
-
-# Every fifth sampled document is held back. Answers are accepted down to the score at which this share of the
-# held-back ones is still right, but never where the other languages together are likelier.
 HELD_BACK_EVERY = 5
-PRECISION = 0.99
-LEAST_THRESHOLD = 0.5
+
+# By default, an answer is rejected if it is as likely wrong as right.
+MIN_SCORE = 0.5
 
 _POSITIONS_AT_A_TIME = 1 << 15
 _LETTER_OR_ZERO = np.array([byte * (byte > 127 or chr(byte).isalpha()) for byte in range(256)], np.uint8)
@@ -54,7 +53,6 @@ class LanguageModel:
     weights: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 1.0
-    threshold: float = LEAST_THRESHOLD
 
     def probabilities(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each language's probability, from the sums of the embeddings of ``counts`` subwords."""
@@ -131,7 +129,7 @@ def _descend(passages: _Passages, classes: int, random: np.random.Generator) ->
 
 
 def _calibrate(model: LanguageModel, passages: _Passages) -> LanguageModel:
-    """Choose the scaling with the best held-back likelihood, then the threshold that reaches ``PRECISION``."""
+    """Choose the scaling of the logits under which the held-back passages are likeliest."""
     sums, counts = _embed(model.embeddings, passages.letters)
     # As in Platt scaling, the targets stop short of certainty, so that a sample without errors gives a finite scale.
     targets = (np.eye(len(model.languages))[passages.language] * len(counts) + 1) / (len(counts) + len(model.languages))
@@ -139,20 +137,12 @@ def _calibrate(model: LanguageModel, passages: _Passages) -> LanguageModel:
     def likelihood(candidate: LanguageModel) -> float:
         return (targets * np.log(candidate.probabilities(sums, counts) + 1e-300)).sum()
 
-    grid = product(2.0 ** np.arange(-1, 4.5, 0.5), 4.0 ** np.arange(5))
-    model = max((replace(model, sharpness=sharpness, half_evidence=half) for sharpness, half in grid), key=likelihood)
-
-    probabilities = model.probabilities(sums, counts)
-    scores, is_right = probabilities.max(axis=1), probabilities.argmax(axis=1) == passages.language
-    surest_first = np.argsort(-scores, kind="stable")
-    reliable = np.flatnonzero(np.cumsum(is_right[surest_first]) >= PRECISION * np.arange(1, len(scores) + 1))
-    if not len(reliable) or reliable[-1] == len(scores) - 1:
-        return model
-    return replace(model, threshold=max(float(scores[surest_first[reliable[-1]]]), LEAST_THRESHOLD))
+    grid = product(2.0 ** np.arange(-2, 4.5, 0.5), 4.0 ** np.arange(5))
+    return max((replace(model, sharpness=sharpness, half_evidence=half) for sharpness, half in grid), key=likelihood)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its calibrated probability ``score``, and whether it is ``rejected`` as unreliable.
+def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected`` unless that exceeds ``min_score``.
 
     Only the whole ``text`` is read. One that is null or has no letter is ``und`` with score 0, and rejected. Of equally
     likely languages the first in the alphabet wins. A model that knows no language calls every text ``und`` and rejects
@@ -161,23 +151,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, rejected boolean"
-    return with_derived(spread(docs), whole_text(), lambda texts: _identify(shared.value, texts), schema)
+    return with_derived(spread(docs), whole_text(), lambda texts: _identify(shared.value, min_score, texts), schema)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that :func:`identify_languages` doesn't reject, with their columns as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return where_text(spread(docs), whole_text(), lambda texts: ~_identify(shared.value, texts)[-1])
+    return where_text(spread(docs), whole_text(), lambda texts: ~_identify(shared.value, min_score, texts)[-1])
 
 
-def _identify(model: LanguageModel, texts: pa.Array) -> Columns:
+def _identify(model: LanguageModel, min_score: float, texts: pa.Array) -> Columns:
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if not len(model.languages):
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), ~has_letter
     probabilities = model.probabilities(*_embed(model.embeddings, _letters(texts)))
     scores = probabilities.max(axis=1) * has_letter
     languages = np.where(has_letter, model.languages[probabilities.argmax(axis=1)], UNDETERMINED)
-    return languages, scores, (scores < model.threshold) | (scores <= LEAST_THRESHOLD)
+    return languages, scores, scores <= min_score
 
 
 def _letters(texts: pa.Array) -> TextBytes:

@@ -38,7 +38,7 @@ def test_scores_are_calibrated_where_two_languages_overlap(spark):
         languages = rng.choices(["de", "en"], k=count)
         return documents(spark, [prose(rng, 8, rng.choice([lang, "ru"])) for lang in languages], lang=languages)
 
-    rows = identify_languages(mixed(1000), fit_language_model(mixed(3000))).toPandas()
+    rows = identify_languages(mixed(1000), fit_language_model(mixed(3000)), min_score=0.75).toPandas()
     is_right, is_shared = rows.lang_pred == rows.lang, rows.text.str.contains("[а-я]")
     assert rows.score[is_shared].mean() == pytest.approx(is_right[is_shared].mean(), abs=0.1)
     assert rows.rejected[is_shared].mean() > 0.9 and rows.rejected[~is_shared].mean() < 0.01

@@ -3,6 +3,7 @@
 Either may be null, and ids may repeat. Rows that agree in both are the same document.
 """
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from pulseframe.operators.reshape import small_table, top_k
 
 LAST_ID = 2**63 - 1
 
+# Spark applies a limit per group before the shuffle only up to this size, so larger ones are split into lanes.
+_MAX_LIMIT_IN_TASKS = 1000
+
 
 def whole_text(column: str = "text") -> Column:
     """A text that Python can decode: null is empty, and invalid UTF-8 becomes replacement characters."""
@@ -42,8 +46,11 @@ def training_sample(
         .groupBy("key", "size")
         .agg(F.min("label").alias("label"))
     )
-    turns = top_k(candidates, max_rows, ["key"], ["label"]) if balanced else candidates.withColumn("place", F.lit(1))
-    drawn = turns.orderBy("place", "key").take(max_rows)
+    if balanced:
+        lanes = math.ceil(max_rows / _MAX_LIMIT_IN_TASKS)
+        dealt = candidates.withColumn("lane", F.pmod("key", F.lit(lanes)))
+        candidates = top_k(dealt, math.ceil(max_rows / lanes), ["key"], ["label", "lane"])
+    drawn = candidates.orderBy(["place", "key"] if balanced else "key").take(max_rows)
     totals = accumulate(row.size for row in drawn)
     chosen = small_table(
         docs.sparkSession,

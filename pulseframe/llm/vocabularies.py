@@ -2,7 +2,7 @@
 
 import os
 import unicodedata
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 << 20
 MEMO_ENTRIES = 340_000
+MEMO_KEY_LENGTH = 64
 
 # How byte-level tokenizers split a text before they merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,14 +52,16 @@ def _is_settled(character: str) -> bool:
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, so its memory is bounded."""
+    """The results of a function for short arguments. It starts afresh when full, so its memory is bounded."""
 
     def __init__(self, compute: Callable[[Any], Any], max_entries: int = MEMO_ENTRIES) -> None:
         super().__init__()
         self._compute, self._max_entries = compute, max_entries
 
-    def __missing__(self, key: Hashable) -> Any:
+    def __missing__(self, key: str | tuple) -> Any:
         if len(self) >= self._max_entries:
             self.clear()
-        result = self[key] = self._compute(key)
+        result = self._compute(key)
+        if len(key) <= MEMO_KEY_LENGTH:
+            self[key] = result
         return result

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import compress
 
 # Elements by how HTML treats them.
 BOXES = frozenset(
@@ -140,8 +141,8 @@ class Outline:
     def roles(self) -> list[Role]:
         """Each box's part in the page as far as markup tells: ``FURNITURE``, ``ARTICLE`` itself, or ``PLAIN``.
 
-        Where markup names an article with text, all boxes outside it are furniture. A header belongs to the article
-        that it lies in.
+        Where markup names an article with text, all boxes outside it are furniture, unless they hold both the title and
+        most of the text. A header belongs to the article that it lies in.
         """
         sizes = [box.characters for box in self.boxes]
         titled = [box.has_title or box.label.startswith("main") for box in self.boxes]
@@ -156,7 +157,9 @@ class Outline:
             is_furniture.append(is_furniture[box.parent] or box.role == Role.FURNITURE or suspect and not is_wrapper)
             is_article = box.role == Role.ARTICLE and size > 0
             in_article.append(not is_furniture[-1] and (in_article[box.parent] or is_article))
-        if any(in_article):
+        inner = list(compress(self.boxes, in_article))
+        outer = [box for box, *excluded in zip(self.boxes, in_article, is_furniture) if not any(excluded)]
+        if inner and not (_size(outer) > _size(inner) and _has_title(outer) and not _has_title(inner)):
             is_furniture = [not inside for inside in in_article]
         return [
             Role.FURNITURE if furniture else Role.ARTICLE if box.role == Role.ARTICLE else Role.PLAIN
@@ -164,6 +167,14 @@ class Outline:
         ]
 
 
+def _size(boxes: list[Box]) -> int:
+    return sum(box.characters for box in boxes)
+
+
+def _has_title(boxes: list[Box]) -> bool:
+    return any(box.has_title for box in boxes)
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     """An element's label, which is its tag with the words of its id and classes, and its role."""

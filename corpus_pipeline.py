@@ -17,7 +17,8 @@ from pulseframe.llm.queries import pack_for_training
 from pulseframe.llm.simhash import drop_near_duplicates
 from pulseframe.llm.suffix_dedup import drop_repeated_passages
 from pulseframe.llm.tables import CLEAN_GRADE, read_corpus_table, read_ratings
-from pulseframe.session import build_session, scratch_table
+from pulseframe.session import build_session, scratch_folder, scratch_scope
+from pulseframe.sources.tables import write_table
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return docs
 
 

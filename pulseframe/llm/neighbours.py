@@ -59,6 +59,13 @@ def nearest_neighbours(
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def measure_recall(embeddings: DataFrame, queries: DataFrame, k: int, relaxation: float = RELAXATION) -> float | None:
+    """The share of the exact answers that a search with ``relaxation`` finds; null if there are none."""
+    exact = nearest_neighbours(embeddings, queries, k, 1).select("query_id", "vec_id")
+    found = exact.join(nearest_neighbours(embeddings, queries, k, relaxation), exact.columns, "left")
+    return found.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
+
 def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
     usable = vectors.where(F.col("vec_id").isNotNull() & is_usable())
     return usable.select(F.col("vec_id").cast("bigint"), "embedding", F.lit(is_query).alias("is_query"))

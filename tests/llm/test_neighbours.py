@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pulseframe.llm import vantage_tree
-from pulseframe.llm.neighbours import RELAXATION, nearest_neighbours
+from pulseframe.llm.neighbours import RELAXATION, measure_recall, nearest_neighbours
 from pulseframe.llm.vantage_tree import VantageTree
 from tests.llm.brute_force import largest_products
 from tests.llm.made_up import embeddings, with_clashing_columns
@@ -52,6 +52,12 @@ def test_ties_go_to_the_smaller_id_across_shards_and_blocks(spark, shard_values)
     assert sorted(rows) == [(query, rank, *found) for query, best in nearest for rank, found in enumerate(best, 1)]
 
 
+def test_measured_recall_falls_only_when_pruning_is_far_too_eager(spark):
+    table = embeddings(spark, scattered(3000, 16, 0).tolist())
+    default, eager = (measure_recall(table, table.where("vec_id % 50 = 0"), 10, factor) for factor in (RELAXATION, 100))
+    assert eager < 0.9 <= default
+
+
 def test_unusable_vectors_and_odd_ids_take_no_part(spark):
     vectors = [[1, 2], [1, 2], [-3], [9, 9], None, [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [2, 0], [5, 5]]
     table = embeddings(spark, vectors, [0, 0, 1, None, 2, 3, 4, 5, 6, 7, 7])

@@ -205,6 +205,7 @@ def _tally_links(min_cosine: float, left: _Block, right: _Block) -> Iterator[Col
 def _list_links(min_cosine: float, left: _Block, right: _Block) -> Iterator[Columns]:
     for one, other in linked_nodes(left.tree, right.tree, min_cosine):
         lefts, other = ranges(left.tree.first[one], left.tree.size[one]), np.repeat(other, left.tree.size[one])
-        lefts, rights = np.repeat(lefts, right.tree.size[other]), ranges(right.tree.first[other], right.tree.size[other])
+        partners = right.tree.size[other]
+        lefts, rights = np.repeat(lefts, partners), ranges(right.tree.first[other], partners)
         once = lefts < rights if left is right else ...
         yield left.rows["label"].take(lefts[once]), right.rows["label"].take(rights[once])

@@ -64,7 +64,8 @@ def test_pairs_name_each_distinct_vector_by_its_smallest_id(spark):
     vectors = clusters(200, 8)
     firsts = np.sort(np.unique(vectors, axis=0, return_index=True)[1])
     expected = firsts[np.argwhere(np.triu(cosine_links(vectors[firsts], 0.9), 1))].tolist()
-    assert sorted(map(sorted, threshold_pairs(embeddings(spark, vectors.tolist()), shard_rows=40).collect())) == expected
+    pairs = threshold_pairs(embeddings(spark, vectors.tolist()), shard_rows=40).collect()
+    assert sorted(map(sorted, pairs)) == expected
 
 
 def test_unusable_vectors_ties_short_vectors_and_odd_ids(spark):

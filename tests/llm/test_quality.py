@@ -80,7 +80,9 @@ def test_odd_and_repeated_rows(spark, model):
     assert kept[0][2:] == ("extra",) * len(CLASHING)
 
 
-@pytest.mark.parametrize(("rated", "result"), [([], (None, 1, True)), ([(0, 2)], (2, 1, True)), ([(0, 1)], (1, 0, False))])
+@pytest.mark.parametrize(
+    ("rated", "result"), [([], (None, 1, True)), ([(0, 2)], (2, 1, True)), ([(0, 1)], (1, 0, False))]
+)
 def test_ratings_of_fewer_than_two_grades(spark, rated, result):
     docs = documents(spark, ["Some text."])
     assert grade_documents(docs, fit_quality_model(docs, ratings(spark, rated)), 2).first()[-3:] == result

@@ -11,7 +11,7 @@ from tokenizers.models import Unigram
 
 from pulseframe.llm import queries
 from pulseframe.llm.token_counts import UnigramCounter, count_tokens
-from tests.llm.made_up import ODD_TEXTS, documents, long_text, prose, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, long_text, with_clashing_columns
 
 
 def sentencepiece_model(scores):
@@ -61,7 +61,8 @@ def test_odd_long_and_repeated_rows(spark, piece_model, library_count):
 
 def test_counts_with_ties_are_those_of_sentencepiece_itself(spark, tmp_path):
     rng, model = random.Random(0), tmp_path / "made_up.model"
-    pieces = ["▁", *"abc", *(rng.choice(["", "▁"]) + "".join(rng.choices("abcé", k=rng.randint(1, 3))) for _ in range(50))]
+    stems = ["".join(rng.choices("abcé", k=rng.randint(1, 3))) for _ in range(50)]
+    pieces = [*"▁abc", *(rng.choice(["", "▁"]) + stem for stem in stems)]
     model.write_bytes(sentencepiece_model({piece: -rng.choice([len(piece), len(piece), 2.5]) for piece in pieces}))
     texts = ["".join(rng.choices("aabbccéx  ", k=60)) for _ in range(300)]
     rows = count_tokens(documents(spark, texts), str(model)).collect()

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseframe.functions.numeric import double_array
 from pulseframe.jobs.ingest import read_csv_records
 from pulseframe.operators.scaling import fit_scaling
-from pulseframe.schema import ALL_FEATURES, BASIC_FEATURES, PROCESSED_COLUMNS
+from pulseframe.schema import PROCESSED_COLUMNS
 from pulseframe.screening.features import Encoding, FeatureTable
 from pulseframe.screening.records import clean, plausible
+from pulseframe.session import releases_scratch
 from pulseframe.sources import files
 from pulseframe.sources.tables import write_table
 
@@ -16,6 +17,7 @@ FEATURE_LIST_FILE = "feature_columns.txt"
 ENCODING_FILE = "encoding.json"
 
 
+@releases_scratch
 def prepare(spark: SparkSession, source: str, processed: str) -> DataFrame:
     """Validate, deduplicate, clip, encode and standardize CSV records into the 25-column training table.
 
@@ -32,16 +34,20 @@ def prepare(spark: SparkSession, source: str, processed: str) -> DataFrame:
 
 
 def load_processed(spark: SparkSession, processed: str) -> FeatureTable:
-    """The output of :func:`prepare` without its stored vectors: 17 features if it has them all, else the basic 13."""
-    rows = spark.read.parquet(f"{processed}/{TABLE_FOLDER}").drop("features", "scaled_features")
-    features = ALL_FEATURES if set(ALL_FEATURES) <= set(rows.columns) else BASIC_FEATURES
-    return FeatureTable(rows, features, Encoding.from_document(files.read_json(spark, f"{processed}/{ENCODING_FILE}")))
+    """The output of :func:`prepare`, with the encoding that it learned."""
+    encoding = Encoding.from_document(files.read_json(spark, f"{processed}/{ENCODING_FILE}"))
+    return FeatureTable.stored(spark.read.parquet(f"{processed}/{TABLE_FOLDER}"), encoding)
 
 
 def load_training_input(spark: SparkSession, processed: str, source: str | None = None) -> FeatureTable:
-    """The processed table if it is finished. Otherwise the plausible CSV records, with repeats and unclipped."""
+    """The finished output of :func:`prepare`, or a Parquet table that was processed elsewhere.
+
+    While there is neither, the plausible CSV records, with repeats and unclipped.
+    """
     if files.is_published(spark, processed):
         return load_processed(spark, processed)
+    if files.first_data_files(spark, processed, 1) and not files.exists(spark, f"{processed}/{files.STATUS_FILE}"):
+        return FeatureTable.stored(spark.read.parquet(processed))
     if source is None:
         raise FileNotFoundError(f"{processed} holds no finished training table, and there is no CSV to fall back on")
     return FeatureTable.basic(plausible(read_csv_records(spark, source)))

@@ -1,6 +1,7 @@
-"""A standardized, penalized logistic regression: its parameters, its scores, and a single fit."""
+"""A standardized, penalized logistic regression: its parameters, its scores, and its fits by MLlib."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,9 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.scaling import Scaling, fit_scaling
+from pulseframe.session import cached, map_concurrently
 
 MAX_ITERATIONS = 100
 
+# Every iteration is a Spark job, and a task with fewer rows than this costs more to start than to run.
+MIN_ROWS_PER_TASK = 50_000
+
+# With one class only, the best intercept is infinite. This one is as good to the last digit of a probability.
+CERTAIN_LOG_ODDS = 40.0
+
 
 class Penalty(NamedTuple):
     """The term ``reg_param * (elastic_net * sum(|w|) + (1 - elastic_net) * sum(w²) / 2)`` on scaled weights."""
@@ -45,8 +53,13 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The probability of label 1."""
-        terms = " + ".join(f"({name} - ({mean!r}D)) * {weight!r}D" for name, mean, weight in self.terms())
-        return logistic(F.expr(terms or "0D") + self.intercept)
+        terms = ((name, f"{mean!r}D", f"{weight!r}D") for name, mean, weight in self.terms())
+        return logistic(_log_odds(terms, f"{self.intercept!r}D"))
+
+
+def _log_odds(terms: Iterable[tuple[str, str, str]], intercept: str) -> Column:
+    """The one formula of all scorers, so that they round alike. A term is a feature, its mean and its weight in SQL."""
+    return F.expr(" + ".join([*(f"({name} - ({mean})) * {weight}" for name, mean, weight in terms), intercept]))
 
 
 def logistic(log_odds: Column) -> Column:
@@ -55,32 +68,68 @@ def logistic(log_odds: Column) -> Column:
 
 
 class WeightTable(NamedTuple):
-    """Many models as rows of raw weights over the same ``features``, so that one expression can score with any."""
+    """Many models as rows of means and weights over the same ``features``, so that one expression scores with any."""
 
     features: Sequence[str]
 
     @property
     def schema(self) -> str:
         """The columns of a :meth:`row`."""
-        return ", ".join([*(f"weight_of_{name} double" for name in self.features), "constant_term double"])
+        terms = (f"mean_of_{name} double, weight_of_{name} double" for name in self.features)
+        return ", ".join([*terms, "intercept double"])
 
     def row(self, model: LogisticModel) -> list[float]:
-        """A model's weights, 0 for the features that it lacks."""
-        weights = {name: weight for name, _, weight in model.terms()}
-        constant = model.intercept - sum(mean * weight for _, mean, weight in model.terms())
-        return [*(weights.get(name, 0.0) for name in self.features), constant]
+        """A model's means and weights, 0 for the features that it lacks."""
+        terms = {name: (mean, weight) for name, mean, weight in model.terms()}
+        return [*(value for name in self.features for value in terms.get(name, (0.0, 0.0))), model.intercept]
 
     def log_odds(self) -> Column:
         """The log-odds, where the features stand beside a model's row."""
-        return F.expr(" + ".join([*(f"{name} * weight_of_{name}" for name in self.features), "constant_term"]))
+        return _log_odds(((name, f"mean_of_{name}", f"weight_of_{name}") for name in self.features), "intercept")
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: Penalty) -> LogisticModel:
-    """Fit one model with MLlib. ``examples`` has complete features and both labels, and is read several times."""
+class Fit(NamedTuple):
+    """A fitted model, with the number of its training rows per class and its mean log loss plus penalty on them."""
+
+    model: LogisticModel
+    class_sizes: tuple[int, int]
+    objective: float
+
+
+def fit_penalties(
+    examples: DataFrame, features: Sequence[str], label: str, penalties: Sequence[Penalty]
+) -> dict[Penalty, Fit]:
+    """Fit a model per penalty, side by side on the same cached vectors. Without examples there are no fits.
+
+    ``examples`` is materialized, has complete features and labels 0 and 1, and is standardized by its own rows.
+    """
+    class_sizes = tuple(examples.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
+    if not any(class_sizes):
+        return {}
     scaling = fit_scaling(examples, features)
+    if not all(map(math.isfinite, scaling.means + scaling.stds)):
+        raise ValueError("The examples have features that aren't finite")
+    if not all(class_sizes):
+        constant = (0.0,) * len(features), CERTAIN_LOG_ODDS if class_sizes[1] else -CERTAIN_LOG_ODDS
+        return {penalty: Fit(LogisticModel(scaling, *constant, penalty), class_sizes, 0.0) for penalty in penalties}
+
     vector = array_to_vector(scaling.as_array()).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})
-    estimator = LogisticRegression(
-        labelCol=label, maxIter=MAX_ITERATIONS, regParam=penalty.reg_param, elasticNetParam=penalty.elastic_net
-    )
-    fitted = estimator.fit(examples.select(label, vector))
-    return LogisticModel(scaling, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, penalty)
+    vectors = examples.select(label, vector).coalesce(math.ceil(sum(class_sizes) / MIN_ROWS_PER_TASK))
+
+    def fit(penalty: Penalty) -> Fit:
+        fitted = LogisticRegression(
+            labelCol=label, maxIter=MAX_ITERATIONS, regParam=penalty.reg_param, elasticNetParam=penalty.elastic_net
+        ).fit(vectors)
+        model = LogisticModel(scaling, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, penalty)
+        return Fit(model, class_sizes, fitted.summary.objectiveHistory[-1])
+
+    with cached(vectors):
+        return dict(zip(penalties, map_concurrently(examples.sparkSession, fit, penalties)))
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: Penalty) -> LogisticModel:
+    """One model of :func:`fit_penalties`."""
+    fits = fit_penalties(examples, features, label, [penalty])
+    if not fits:
+        raise ValueError("There are no examples to fit a model on")
+    return fits[penalty].model

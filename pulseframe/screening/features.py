@@ -7,6 +7,7 @@ features mean different things in the two, so a model must be served in the way
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,12 +21,18 @@ from pulseframe.operators.indexing import fit_labels, label_index
 from pulseframe.operators.outliers import UNFENCED, Fence, clip, fit_fences, fit_group_fences
 from pulseframe.operators.reshape import constant_rows, with_all_names, with_computed
 from pulseframe.operators.validation import passes, present
-from pulseframe.schema import ALL_FEATURES, BASIC_FEATURES, CATEGORIES, CATEGORY_INDEXES, CODES, INPUTS, MEASURES
+from pulseframe.schema import ALL_FEATURES, BASIC_FEATURES, CATEGORIES, CATEGORY_INDEXES, CODES, INPUTS, LABEL, MEASURES
 from pulseframe.session import scratch_table
 
+logger = logging.getLogger(__name__)
+
 # Two feature values closer than this count as the same.
 SAME_VALUE_TOLERANCE = 1e-9
 
+# Lots for splits and folds are drawn on columns that clipping leaves alone, and never on the label. The age spreads
+# out records whose id is missing or reused.
+LOT_KEY = ("id", "age")
+
 
 def with_derived_measures(inputs: DataFrame) -> DataFrame:
     """Add ``bmi`` and ``pulse_pressure``, which complete the 13 basic features."""
@@ -125,7 +132,10 @@ def fit_fold_encodings(clean: DataFrame, folds: int) -> list[Encoding]:
 
 
 def apply_each(inputs: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
-    """Every row once per encoding, from one scan. ``version`` is the encoding's place in the list."""
+    """Every row once per encoding, from one scan. ``version`` is the encoding's place in the list.
+
+    A label that an encoding never saw gets its next free index, so every complete row has all features.
+    """
     fence_fields = ", ".join(f"{name}: struct<lower: double, upper: double>" for name in MEASURES)
     label_fields = ", ".join(f"{name}: array<string>" for name in CATEGORIES)
     versions = constant_rows(
@@ -134,16 +144,18 @@ def apply_each(inputs: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     )
     fences = {name: Fence(F.col(f"fences.{name}.lower"), F.col(f"fences.{name}.upper")) for name in MEASURES}
     labels = {name: F.col(f"labels.{name}") for name in CATEGORIES}
-    return _encode(inputs.select("*", versions), fences, labels).drop("fences", "labels")
+    indexes = {index: F.coalesce(index, F.size(labels[name])) for name, index in zip(CATEGORIES, CATEGORY_INDEXES)}
+    return _encode(inputs.select("*", versions), fences, labels).withColumns(indexes).drop("fences", "labels")
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Rows whose ``features`` columns are complete, and the encoding that made them, if one was learned."""
+    """Rows with complete ``features``, the encoding that made them if one was learned, and the ``key`` for lots."""
 
     rows: DataFrame
     features: tuple[str, ...]
     encoding: Encoding | None = None
+    key: tuple[str, ...] = LOT_KEY
 
     @classmethod
     def encoded(cls, clean: DataFrame) -> FeatureTable:
@@ -157,6 +169,23 @@ class FeatureTable:
         """Give plausible records the 13 features that need nothing learned."""
         return cls(with_derived_measures(complete(records)), BASIC_FEATURES)
 
+    @classmethod
+    def stored(cls, table: DataFrame, encoding: Encoding | None = None) -> FeatureTable:
+        """Take features by name as a table has them: 17 if it has them all, else the basic 13.
+
+        Stored vectors are discarded, and so are rows with a feature that isn't a finite number.
+        """
+        absent = [name for name in (*ALL_FEATURES, LABEL) if name not in table.columns]
+        if set(absent) & {*BASIC_FEATURES, LABEL}:
+            raise ValueError(f"The processed table lacks {', '.join(absent)}")
+        if absent:
+            logger.warning("The processed table lacks %s, so only the basic features are used", ", ".join(absent))
+        features = BASIC_FEATURES if absent else ALL_FEATURES
+        numbers = table.drop("features", "scaled_features").withColumns({n: F.col(n).cast("double") for n in features})
+        rows = numbers.where(" AND ".join(f"abs({name}) < double('inf')" for name in features))
+        key = tuple(name for name in LOT_KEY if name in table.columns)
+        return cls(rows, features, encoding, key if key == LOT_KEY else (*key, *INPUTS))
+
 
 def compare_encodings(inputs: DataFrame, encoding: Encoding) -> DataFrame:
     """Per feature, how far the learned encoding and the fixed serving bands disagree on complete inputs."""

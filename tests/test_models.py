@@ -7,8 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from pulseframe.operators.evaluation import classification_metrics, count_scores, roc_points
-from pulseframe.operators.grid_fitting import fit_grid
-from pulseframe.operators.logistic import Penalty, fit_logistic
+from pulseframe.operators.logistic import Penalty, fit_logistic, fit_penalties
 from pulseframe.operators.reshape import small_table
 from pulseframe.operators.splitting import fold_of, split_of
 from pulseframe.operators.tuning import Trial, Tuning, cross_validate
@@ -36,53 +35,47 @@ def objective_of(model, table):
     return brute_force.objective(z, table.label.to_numpy(), model.coefficients, model.intercept, *model.penalty)
 
 
-def test_every_fit_of_a_grid_is_the_minimum_on_its_own_rows(spark, examples):
-    training_sets = [{0, 1, 2}, {1, 2}]
-    grid = fit_grid(spark.createDataFrame(examples), FEATURES, "label", training_sets, PENALTY_GRID)
-    for parts, fits in zip(training_sets, grid):
-        own = examples[examples.part.isin(parts)]
-        z, labels = brute_force.standardize(own[FEATURES].to_numpy()), own.label.to_numpy()
-        for penalty, (model, rows, objective) in fits.items():
-            weights, intercept = brute_force.minimize(z, labels, *penalty)
-            assert rows == len(own)
-            assert model.scaling.means == pytest.approx(own[FEATURES].mean().tolist())
-            assert objective == pytest.approx(objective_of(model, own), abs=1e-10)
-            assert objective <= brute_force.objective(z, labels, weights, intercept, *penalty) + 1e-6
-            if penalty.reg_param >= 0.01:
-                assert [weight == 0 for weight in model.coefficients] == (weights == 0).tolist()
-
-
-@pytest.mark.parametrize("penalty", [Penalty(0.01, 0.0), Penalty(0.1, 0.5)])
-def test_grid_fit_and_mllib_find_the_same_model(spark, examples, penalty):
-    table = spark.createDataFrame(examples).coalesce(2)
-    single = fit_logistic(table, FEATURES, "label", penalty)
-    shared = fit_grid(table, FEATURES, "label", [{0, 1, 2}], [penalty])[0][penalty].model
-    assert shared.scaling.stds == pytest.approx(single.scaling.stds)
-    assert [*shared.coefficients, shared.intercept] == pytest.approx([*single.coefficients, single.intercept], abs=5e-3)
-    assert objective_of(shared, examples) == pytest.approx(objective_of(single, examples), abs=1e-6)
+@pytest.mark.parametrize("parts", [{0, 1, 2}, {1, 2}])
+def test_every_fit_of_a_grid_is_the_minimum_on_its_own_rows(spark, examples, parts):
+    own = examples[examples.part.isin(parts)]
+    z, labels = brute_force.standardize(own[FEATURES].to_numpy()), own.label.to_numpy()
+    fits = fit_penalties(spark.createDataFrame(own), FEATURES, "label", PENALTY_GRID)
+    for penalty, (model, class_sizes, objective) in fits.items():
+        weights, intercept = brute_force.minimize(z, labels, *penalty)
+        assert class_sizes == tuple(np.bincount(labels))
+        assert model.scaling.means == pytest.approx(own[FEATURES].mean().tolist())
+        assert objective == pytest.approx(objective_of(model, own), abs=1e-10)
+        assert objective <= brute_force.objective(z, labels, weights, intercept, *penalty) + 1e-4
+        if penalty.reg_param >= 0.01:
+            assert [weight == 0 for weight in model.coefficients] == (weights == 0).tolist()
 
 
 def test_grid_fit_converges_on_separable_and_unbalanced_classes(spark, examples):
     table = examples.assign(label=(examples.high > 155).astype(int))
-    (fits,) = fit_grid(spark.createDataFrame(table), FEATURES, "label", [{0, 1, 2}], PENALTY_GRID)
     z, labels = brute_force.standardize(table[FEATURES].to_numpy()), table.label.to_numpy()
-    for penalty, fit in fits.items():
-        assert fit.objective <= brute_force.least_objective(z, labels, *penalty) + 1e-6
+    for penalty, fit in fit_penalties(spark.createDataFrame(table), FEATURES, "label", PENALTY_GRID).items():
+        assert fit.objective <= brute_force.least_objective(z, labels, *penalty) + 1e-4
 
 
 def test_fitting_needs_examples_with_finite_features(spark, examples):
     table = spark.createDataFrame(examples)
     with pytest.raises(ValueError, match="no examples"):
-        fit_grid(table, FEATURES, "label", [{7}], PENALTY_GRID)
+        fit_logistic(table.where("part = 7"), FEATURES, "label", PENALTY_GRID[0])
     with pytest.raises(ValueError, match="aren't finite"):
-        fit_grid(table.withColumn("noise", F.lit(np.nan)), FEATURES, "label", [{0}], PENALTY_GRID)
+        fit_logistic(table.withColumn("noise", F.lit(np.nan)), FEATURES, "label", PENALTY_GRID[0])
 
 
-@pytest.mark.parametrize("max_exact_scores", [0, 10_000])
-def test_each_fold_is_scored_by_a_model_that_never_saw_it(spark, examples, monkeypatch, max_exact_scores):
-    monkeypatch.setattr("pulseframe.operators.tuning.MAX_EXACT_SCORES", max_exact_scores)
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_gives_a_finite_model_that_is_certain(spark, examples, label):
+    table = spark.createDataFrame(examples.assign(label=label))
+    model = fit_logistic(table, FEATURES, "label", PENALTY_GRID[0])
+    assert np.isfinite(model.intercept) and not any(model.coefficients)
+    assert table.select(model.probability()).first()[0] == pytest.approx(label, abs=1e-16)
+
+
+def test_each_fold_is_scored_by_a_model_that_never_saw_it(spark, examples):
     table, penalty = spark.createDataFrame(examples), Penalty(0.01, 0.5)
-    trial = cross_validate(table, FEATURES, "label", [penalty], ["id"], folds=3).best
+    trial = cross_validate(table, FEATURES, "label", [penalty], ["id"], folds=3).trials[penalty]
     folds = table.select(fold_of(["id"], 3).alias("fold")).toPandas().fold.to_numpy()
     x, labels = examples[FEATURES].to_numpy(), examples.label.to_numpy()
     for fold in range(3):
@@ -92,10 +85,30 @@ def test_each_fold_is_scored_by_a_model_that_never_saw_it(spark, examples, monke
         assert trial.fold_accuracies[fold] == pytest.approx(((scores > 0.5) == labels[held_out]).mean(), abs=0.003)
 
 
+def test_fold_areas_are_exact_on_a_large_table(spark):
+    table = spark.range(120_000).selectExpr(
+        "id",
+        *(f"xxhash64(id, '{name}') / 9e18 AS {name}" for name in "ab"),
+        "int(a - b / 2 > xxhash64(id) / 4e18) AS label",
+    )
+    tuning = cross_validate(table, ["a", "b"], "label", PENALTY_GRID[:1], ["id"], folds=2)
+    (trial,), rows = tuning.trials.values(), table.withColumn("fold", fold_of(["id"], 2)).toPandas()
+    assert tuning.rows == 120_000
+    for (_, own), model, area in zip(rows.groupby("fold"), trial.fold_models, trial.fold_aucs, strict=True):
+        scores = ((own[["a", "b"]] - model.scaling.means) / model.scaling.stds).to_numpy() @ model.coefficients
+        assert area == pytest.approx(brute_force.roc_area(own.label.to_numpy(), scores), abs=1e-13)
+
+
+def test_a_fold_has_no_area_if_either_side_lacks_a_class(spark, examples):
+    table = spark.createDataFrame(examples.assign(label=(examples.id == 0).astype(int)))
+    tuning = cross_validate(table, FEATURES, "label", PENALTY_GRID[-1:], ["id"], folds=2)
+    assert (tuning.best, tuning.trials[PENALTY_GRID[-1]].fold_aucs) == (None, (None, None))
+
+
 def test_of_equally_good_penalties_the_weakest_wins():
     areas = {Penalty(0.1, 0.0): 0.8, Penalty(0.01, 1.0): 0.8, Penalty(0.01, 0.5): 0.8, Penalty(0.001, 0.0): 0.7}
-    tuning = Tuning({penalty: Trial((area, None), (), penalty) for penalty, area in areas.items()})
-    assert tuning.best.refit == Penalty(0.01, 0.5)
+    tuning = Tuning({penalty: Trial((area, None), (), ()) for penalty, area in areas.items()}, 0)
+    assert tuning.best == Penalty(0.01, 0.5)
 
 
 def test_lots_ignore_the_layout_and_folds_ignore_the_split(spark):

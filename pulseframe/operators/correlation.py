@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.reshape import union_all
+from pulseframe.session import materialize
 
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -16,54 +17,48 @@ def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], coded: Collection[str] = ()) -> DataFrame:
     """One row per pair: ``column_a``, ``column_b``, the ``n`` rows that have both, and their ``correlation``.
 
-    The correlation is null where either column is constant. NaN counts as missing. The sums are of raw values,
-    so centre a column first if its spread is tiny beside its mean, as with timestamps.
+    The correlation is null where either column is constant. NaN counts as missing.
 
-    Rows are summed by their pattern of missing values, and each pair then adds up the patterns that have both
-    of its columns. That costs one product per pair and row, where ``corr`` would update six running moments
-    and fail on a constant column. Naming columns of few values as ``coded`` saves their products too, by making
-    their values part of the pattern.
+    Rows are grouped by their pattern of missing values, and each pair then pools the patterns that have both of its
+    columns. All moments are central, within and between patterns, so a tiny spread beside a large mean loses no
+    digits. Naming columns of few values as ``coded`` saves their moments, by making their values part of the pattern.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
 
-    def summed(*factors: str) -> str:
-        varying = " * ".join(name for name in factors if name not in coded)
-        return " * ".join([f"sum({varying})" if varying else "count(*)", *(name for name in factors if name in coded)])
+    def covariance(a: str, b: str) -> str:
+        return "0D" if a in coded or b in coded else f"var_pop({a})" if a == b else f"covar_pop({a}, {b})"
 
     moments = {
-        "sum": [summed(name) for name in columns],
-        "squares": [summed(name, name) for name in columns],
-        **{end: [name if name in coded else f"{end}({name})" for name in columns] for end in ("min", "max")},
+        "variance": [covariance(name, name) for name in columns],
+        **{kind: [name if name in coded else f"{kind}({name})" for name in columns] for kind in ("avg", "min", "max")},
     }
     numbers = df.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in columns))
     patterns = numbers.groupBy(*(name if name in coded else F.isnull(name) for name in columns)).agg(
         F.count("*").alias("n"),
-        _array([summed(*pair) for pair in pairs]).alias("products"),
+        _array([covariance(*pair) for pair in pairs]).alias("covariances"),
         *(_array(per_column).alias(moment) for moment, per_column in moments.items()),
     )
 
     pair = F.col("pair")
     places = {side: _array([columns.index(names[end]) for names in pairs])[pair] for end, side in enumerate("ab")}
+    sides = (F.col(moment)[places[side]].alias(f"{moment}_{side}") for moment in moments for side in "ab")
     shares = (
-        patterns.select("n", *moments, F.posexplode("products").alias("pair", "product"))
-        .where("product IS NOT NULL")
-        .select(
-            "pair",
-            "n",
-            "product",
-            *(F.col(moment)[places[side]].alias(f"{moment}_{side}") for moment in moments for side in "ab"),
-        )
+        materialize(patterns.select("n", "covariances", *moments))
+        .select("*", F.posexplode("covariances").alias("pair", "covariance"))
+        .select("pair", "n", "covariance", *sides)
+        .dropna(subset=["avg_a", "avg_b"])
     )
+    centres = shares.groupBy("pair").agg(*(F.expr(f"sum(n * avg_{side}) / sum(n) AS centre_{side}") for side in "ab"))
     every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair", "0L AS n")
 
-    def centred(products: str, a: str, b: str) -> str:
-        return f"(sum({products}) - sum(sum_{a}) * sum(sum_{b}) / sum(n))"
+    def pooled(within: str, a: str, b: str) -> str:
+        return f"sum(n * ({within} + (avg_{a} - centre_{a}) * (avg_{b} - centre_{b})))"
 
-    spread = f"sqrt({centred('squares_a', 'a', 'a')} * {centred('squares_b', 'b', 'b')})"
-    pearson = F.expr(f"try_divide({centred('product', 'a', 'b')}, {spread})")
+    spread = f"sqrt({pooled('variance_a', 'a', 'a')} * {pooled('variance_b', 'b', 'b')})"
+    pearson = F.expr(f"try_divide({pooled('covariance', 'a', 'b')}, {spread})")
     both_vary = F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)")
     per_pair = (
-        union_all([shares, every_pair])
+        union_all([shares.join(F.broadcast(centres), "pair"), every_pair])
         .groupBy("pair")
         .agg(F.sum("n").alias("n"), F.when(both_vary, pearson).alias("correlation"))
     )

@@ -136,6 +136,16 @@ def test_correlations_use_the_rows_that_each_pair_has(spark, coded):
         assert correlation == (None if {a, b} & {"flat", "void"} else pytest.approx(expected[a][b]))
 
 
+@pytest.mark.parametrize("coded", [(), ("label",)])
+def test_correlations_of_columns_that_barely_vary(spark, coded):
+    table = spark.range(100_000).selectExpr(
+        "id % 2 AS label", "IF(id = 1, 18252, 18251) / 365 AS age", "70.1D + label * 1e-6 AS weight"
+    )
+    values = table.toPandas()
+    for a, b, _, correlation in correlations(table, lower_triangle(table.columns), coded).collect():
+        assert correlation == pytest.approx(np.corrcoef(values[a], values[b])[0, 1], rel=1e-5)
+
+
 @pytest.mark.parametrize(("ones", "verdict"), [(14, "balanced"), (15, "mild"), (30, "severe"), (0, "severe")])
 def test_imbalance_verdicts(spark, ones, verdict):
     labels = small_table(spark, zip([0] * 10 + [1] * ones + [None, 9]), "label int")

@@ -15,15 +15,33 @@ from pulseframe.functions.numeric import parse_decimal
 from pulseframe.operators.reshape import spread, with_computed
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+NO_PARSER_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # How ``from_json`` spells a JSON number that is too large for a double, quotes included.
 OVERFLOWED_NUMBERS = {'"Infinity"': math.inf, '"-Infinity"': -math.inf}
 
+# The parser refuses longer keys, and no option changes that.
+MAX_KEY_LENGTH = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_KEY_OR_STRING = rf'("{_CHARACTER}{{200}}+){_CHARACTER}*+("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'
+_ESCAPED_BACKSLASH_OR_QUOTE = r'(\\\\)|(\\)(?:"|u0022)'
+
 # Parsing a field takes about 600 bytes of generated code, so this many fit in a method that the JVM compiles.
 FIELDS_PER_STEP = 6
 
 
+def _simplified(body: Column) -> Column:
+    """A body that is valid exactly if this one is, and has the same numbers, but nothing that misleads the parser.
+
+    Very long keys are cut short. Quotes inside strings become backslashes, so that no string can pass for one of the
+    ``OVERFLOWED_NUMBERS``.
+    """
+    shortened = F.regexp_replace(body, _LONG_KEY_OR_STRING, "$1$2$3")
+    is_plain = (F.octet_length(body) <= MAX_KEY_LENGTH) & ~body.contains('"\\')
+    return F.when(is_plain, body).otherwise(F.regexp_replace(shortened, _ESCAPED_BACKSLASH_OR_QUOTE, "$1$2$2"))
+
+
 def _with_object(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``content``: the texts under ``fields`` if ``body`` is exactly one valid JSON object, and else null.
 
@@ -31,12 +49,10 @@ def _with_object(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     in a list between two seals made from its own hash, which it can't imitate: only a single value lets the
     parser find them first and third. The parser also recovers from some errors, and then reports ``broken``.
     """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(
-        F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), F.col("body"), F.lit(',{"seal":"'), seal, F.lit('"}]}')
-    )
+    seal, body = F.xxhash64("body").cast("string"), _simplified(F.col("body"))
+    sealed = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     item = ", ".join(f"{name}: string" for name in (*fields, "seal"))
-    document = F.from_json(sealed, f"items array<struct<{item}>>, broken string", STRICT_JSON)
+    document = F.from_json(sealed, f"items array<struct<{item}>>, broken string", STRICT_JSON | NO_PARSER_LIMITS)
     intact = F.expr(
         "document.broken IS NULL AND size(document.items) = 3 "
         "AND get(document.items, 0).seal = seal AND get(document.items, 2).seal = seal"

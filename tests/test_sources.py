@@ -94,6 +94,25 @@ def test_the_last_top_level_key_of_the_exact_name_counts(spark):
     assert [row.weight for row in parsed.orderBy("request_id").collect()] == list(weights.values())
 
 
+def test_size_is_no_reason_to_refuse_a_body_and_no_string_passes_for_infinity(spark):
+    def with_member(text):
+        return body()[:-1] + f", {text}}}"
+
+    verdicts = {
+        with_member('"deep": ' + "[" * 1100 + "]" * 1100): (None, None),
+        with_member('"long": ' + "7" * 1200): (None, None),
+        with_member(f'"a": "\\\\", "{"k" * 60_000}\\"\\u00e9" : "{"v" * 300}"'): (None, None),
+        with_member('"weight": 70.' + "0" * 1200): (None, None),
+        with_member(f'"{"k" * 60_000}\\x": 1'): ("body", None),
+        with_member('"weight": ' + "7" * 1200): ("range", "weight"),
+        with_member('"weight": -1e999'): ("range", "weight"),
+        body(weight='"Infinity"'): ("format", "weight"),
+        with_member('"weight": "\\u0022-Infinity\\u0022"'): ("format", "weight"),
+    }
+    requests = frame(spark, "api_requests", request_rows(verdicts))
+    assert errors(submissions.check_requests(requests)) == list(verdicts.values())
+
+
 def test_each_rule_set_reports_its_own_first_failure(spark):
     passed = (None, None)
     cases = [
@@ -122,6 +141,8 @@ def test_json_documents_keep_doubles_and_text_exactly(spark, tmp_path):
     document = {"numbers": [0.1 + 0.2, 5e-324, -1e300], "text": "huyết áp"}
     files.write_json(spark, f"{tmp_path}/new/document.json", document)
     assert files.read_json(spark, f"{tmp_path}/new/document.json") == document
+    with pytest.raises(ValueError, match="not JSON compliant"):
+        files.write_json(spark, f"{tmp_path}/new/document.json", [float("inf")])
 
 
 def test_a_folder_is_unpublished_after_a_failed_rewrite(spark, tmp_path):

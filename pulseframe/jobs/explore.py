@@ -9,25 +9,27 @@ from pulseframe.operators.profiling import class_balance, profile, shapes
 from pulseframe.schema import LABEL, MEASURES, RECORD_COLUMNS, RECORDED_VALUES
 from pulseframe.screening import exploration, quality
 from pulseframe.screening.records import clean, plausible, with_age_years
-from pulseframe.session import materialize, scratch_table
+from pulseframe.session import materialize, releases_scratch, scratch_table
 from pulseframe.sources.tables import read_as, write_reports
 
 
+@releases_scratch
 def explore(spark: SparkSession, patients: str, results: str) -> DataFrame:
     """Write twelve reports on the raw and the clean records, each as a table, and return a digest per measure."""
     records = read_as(spark, patients, "patients").select(*RECORD_COLUMNS)
     kept = with_age_years(scratch_table(count_copies(plausible(records), RECORD_COLUMNS)))
+    faults = materialize(quality.fault_totals(records))
     by_label = exploration.measures_by_label(kept)
     measures = by_label.regroup("measure")
     reports = {
         "column_profile": lambda: profile(records, RECORDED_VALUES),
-        "duplicate_report": lambda: quality.duplicates(records, kept),
+        "duplicate_report": lambda: quality.duplicates(kept),
         "measure_histograms": lambda: exploration.histograms(measures),
         "box_stats": lambda: exploration.cohort_boxes(by_label),
         "correlation_matrix": lambda: exploration.input_correlations(kept),
         "class_means_medians": lambda: exploration.class_centres(by_label),
-        "rule_violation_counts": lambda: quality.violation_counts(records),
-        "missing_value_counts": lambda: quality.missing_values(records),
+        "rule_violation_counts": lambda: quality.violation_counts(faults),
+        "missing_value_counts": lambda: quality.missing_values(faults),
         "class_balance": lambda: class_balance(kept, LABEL),
         "code_counts_by_class": lambda: exploration.code_counts(kept),
         "distribution_shape": lambda: shapes(kept, MEASURES),
@@ -62,6 +64,7 @@ def _digest(reports: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+@releases_scratch
 def report_quality(spark: SparkSession, patients: str, results: str) -> DataFrame:
     """Write the quality ``scorecard``, the ``stage_funnel`` and the ``class_balance``, and return the scorecard."""
     records = read_as(spark, patients, "patients").select(*RECORD_COLUMNS)

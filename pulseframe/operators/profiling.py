@@ -1,6 +1,6 @@
 """Descriptions of a table: its columns, gaps, repeats, shapes and classes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,17 +64,21 @@ def frequent_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     )
 
 
-def missing_counts(df: DataFrame, columns: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:
-    """Nulls and NaN per column among the rows of each ``stage``, a named condition. It takes one scan."""
+def gap_totals(df: DataFrame, columns: Sequence[str], stages: Mapping[str, Column], *others: Column) -> DataFrame:
+    """The one scan behind :func:`missing_counts`: a few rows that add up, with any ``others`` aggregates beside."""
     types = dict(df.dtypes)
 
     def gaps(name: str) -> str:
         nans = f"count_if(isnan({name}))" if types[name] in ("float", "double") else "0L"
         return f"struct('{name}' AS column_name, count(*) - count({name}) AS null_count, {nans} AS nan_count)"
 
-    by_membership = df.groupBy(*(condition.alias(f"in_{stage}") for stage, condition in stages.items())).agg(
-        F.count("*").alias("row_count"), F.expr(f"array({', '.join(map(gaps, columns))}) AS gaps")
+    return df.groupBy(*(condition.alias(f"in_{stage}") for stage, condition in stages.items())).agg(
+        F.count("*").alias("row_count"), F.expr(f"array({', '.join(map(gaps, columns))}) AS gaps"), *others
     )
+
+
+def missing_counts(by_membership: DataFrame, columns: Sequence[str], stages: Iterable[str]) -> DataFrame:
+    """From :func:`gap_totals`, the nulls and NaN per column among the rows of each ``stage``, a named condition."""
     cells = by_membership.select("*", F.inline("gaps")).drop("gaps")
     every_column = with_all_names(cells, "column_name", columns, zeros=[])
 

@@ -73,10 +73,14 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     return df.withColumns({name: F.coalesce(given[name], F.lit(float(value))) for name, value in defaults.items()})
 
 
+def count_violations(violations: Mapping[str, str]) -> list[Column]:
+    """For each named SQL predicate, an aggregate that counts the rows it holds for."""
+    return [F.expr(f"count_if({predicate}) AS {name}") for name, predicate in violations.items()]
+
+
 def violation_totals(df: DataFrame, violations: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``row_count`` and one column per named SQL predicate with the rows it holds for."""
-    counts = (F.expr(f"count_if({predicate}) AS {name}") for name, predicate in violations.items())
-    return df.groupBy(*by).agg(F.count("*").alias("row_count"), *counts)
+    """Per group, ``row_count`` and the counts of :func:`count_violations`."""
+    return df.groupBy(*by).agg(F.count("*").alias("row_count"), *count_violations(violations))
 
 
 def violation_rows(totals: DataFrame, names: Iterable[str], by: Sequence[str] = ()) -> DataFrame:

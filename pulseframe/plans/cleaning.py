@@ -47,12 +47,12 @@ def most_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column, before and after the plausibility filter."""
-    return quality.missing_values(raw_rows(spark, data_dir))
+    return quality.missing_values(quality.fault_totals(raw_rows(spark, data_dir)))
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records break each plausibility rule."""
-    return quality.violation_counts(raw_rows(spark, data_dir))
+    return quality.violation_counts(quality.fault_totals(raw_rows(spark, data_dir)))
 
 
 def implausible_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,7 @@ def preview_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats among the plausible records, compared with and without their id."""
-    records = raw_rows(spark, data_dir)
-    return quality.duplicates(records, count_copies(plausible(records), PATIENT_KEY))
+    return quality.duplicates(count_copies(plausible(raw_rows(spark, data_dir)), RECORD_COLUMNS))
 
 
 def distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

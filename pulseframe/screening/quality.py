@@ -11,9 +11,9 @@ from pulseframe.functions.numeric import percent
 from pulseframe.operators.duplicates import count_copies, summarize_copies
 from pulseframe.operators.frequencies import Frequencies
 from pulseframe.operators.outliers import box_statistics
-from pulseframe.operators.profiling import missing_counts
+from pulseframe.operators.profiling import gap_totals, missing_counts
 from pulseframe.operators.reshape import as_rows, side_by_side
-from pulseframe.operators.validation import passes, present, violation_rows, violation_totals
+from pulseframe.operators.validation import count_violations, passes, present, violation_rows
 from pulseframe.schema import (
     CLEAN_COLUMNS,
     CODES,
@@ -24,7 +24,7 @@ from pulseframe.schema import (
     RECORDED_VALUES,
 )
 from pulseframe.screening import rules
-from pulseframe.screening.records import is_plausible, plausible, with_age_years
+from pulseframe.screening.records import is_plausible, with_age_years
 
 # Scores in percent from which the data is good, and excellent.
 GRADE_CUTS = (80, 95)
@@ -35,9 +35,15 @@ def _is_missing(name: str) -> str:
     return f"({name} IS NULL OR isnan({name}))"
 
 
-def violation_counts(records: DataFrame) -> DataFrame:
-    """How many records break each training rule. The row ``total`` counts violations, not records."""
-    totals = violation_totals(with_age_years(records), rules.VIOLATIONS)
+def fault_totals(records: DataFrame) -> DataFrame:
+    """At most two rows that count missing values and broken rules, so that one scan serves the reports on both."""
+    stages = {"raw": F.lit(True), "plausible": is_plausible()}
+    return gap_totals(with_age_years(records), RECORD_COLUMNS, stages, *count_violations(rules.VIOLATIONS))
+
+
+def violation_counts(counted: DataFrame) -> DataFrame:
+    """From :func:`fault_totals`, how many records break each training rule. ``total`` counts violations instead."""
+    totals = counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", *rules.VIOLATIONS)))
     summed = totals.withColumn("total", F.expr(" + ".join(rules.VIOLATIONS)))
     return violation_rows(summed, [*rules.VIOLATIONS, "total"]).drop("row_count")
 
@@ -57,14 +63,15 @@ def implausible_records(records: DataFrame, shown: Sequence[str]) -> DataFrame:
     return with_age_years(distinct).select(*shown, *(why.alias(name) for name, why in faults().items()), "copies")
 
 
-def missing_values(records: DataFrame) -> DataFrame:
-    """Missing values per column, among the ``raw`` records and among the ``plausible`` ones."""
-    return missing_counts(with_age_years(records), RECORD_COLUMNS, {"raw": F.lit(True), "plausible": is_plausible()})
+def missing_values(counted: DataFrame) -> DataFrame:
+    """From :func:`fault_totals`, the missing values per column among the ``raw`` and the ``plausible`` records."""
+    return missing_counts(counted, RECORD_COLUMNS, ["raw", "plausible"])
 
 
-def duplicates(records: DataFrame, whole_records: DataFrame) -> DataFrame:
-    """Repeats among the plausible records: of ``whole_records``, whose ``copies`` are given, and of their values."""
-    return summarize_copies({"with_id": whole_records, "without_id": count_copies(plausible(records), RECORDED_VALUES)})
+def duplicates(whole_records: DataFrame) -> DataFrame:
+    """Repeats of distinct ``whole_records``, whose ``copies`` are given, and of their values without the id."""
+    values = whole_records.groupBy(*RECORDED_VALUES).agg(F.sum("copies").alias("copies"))
+    return summarize_copies({"with_id": whole_records, "without_id": values})
 
 
 def rule_agreement(records: DataFrame) -> DataFrame:

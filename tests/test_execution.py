@@ -2,11 +2,15 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulseframe.jobs import evaluate, explore
 from pulseframe.jobs.ingest import read_csv_records
+from pulseframe.operators.joins import look_up
 from pulseframe.operators.reshape import broadcast_if_small, spread
 from pulseframe.plans.catalog import QUERIES
 from pulseframe.plans.inputs import clean_rows
@@ -15,8 +19,9 @@ from pulseframe.screening.models import load_model
 from pulseframe.screening.records import clean
 from pulseframe.screening.scoring import respond, score
 from pulseframe.screening.submissions import check_forms_for_scoring, check_requests
-from pulseframe.session import scratch_table, shared_folder
+from pulseframe.session import map_concurrently, scratch_scope, scratch_table, shared_folder
 from pulseframe.sources.tables import read_table, table_path
+from tests.support import assert_same_table
 
 
 @pytest.fixture
@@ -82,6 +87,56 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_finished_job_leaves_no_scratch_table_and_keeps_those_of_others(spark, odd_dir, tmp_path):
+    def scratch_tables():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("table-*"))
+
+    mine, patients = scratch_table(spark.range(3)), table_path(odd_dir, "patients")
+    before = scratch_tables()
+    results = [
+        explore.report_quality(spark, patients, f"{tmp_path}/quality"),
+        evaluate.assess(spark, patients, table_path(odd_dir, "saved_models"), f"{tmp_path}/assessment"),
+    ]
+    with scratch_scope(spark):
+        map_concurrently(spark, scratch_table, [mine, mine])
+    assert scratch_tables() == before
+    assert all(result.count() for result in [mine, *results])
+
+
+def test_exploration_scans_the_raw_records_three_times(spark, odd_dir, tmp_path, monkeypatch):
+    records, rows_read = read_table(spark, odd_dir, "patients"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(explore, "read_as", lambda *_: records.mapInArrow(counted, records.schema))
+    explore.explore(spark, "", str(tmp_path)).collect()
+    assert rows_read.value == 3 * records.count()
+
+
+def test_scoring_writes_its_results_without_a_checkpoint(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    assert QUERIES["score_api_requests"](spark, odd_dir).count()
+
+
+def test_a_hot_key_is_spread_over_tasks_and_every_row_is_looked_up(scattered):
+    rows = scattered.range(3000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS k")
+    table = scattered.range(2000).selectExpr("nullif(id, 0) AS k", "-id AS value")
+    joined = look_up(rows, table, ["k"], max_broadcast=10, rows_per_salt=100)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, 0 if n % 2 == 0 else -n if n < 2000 else None) for n in range(3000)]
+    assert sorted((row.id, row.value) for row in found) == expected
+    assert len({row.task for row in found if row.k is None}) > 2
+
+
+def test_score_ranges_are_the_same_when_the_cuts_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    broadcast = QUERIES["approx_curve_areas"](spark, odd_dir).toArrow()
+    monkeypatch.setattr("pulseframe.operators.evaluation.MAX_BROADCAST_CUTS", 0)
+    assert_same_table(QUERIES["approx_curve_areas"](spark, odd_dir).toArrow(), broadcast)
+
+
 def test_a_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,30 +5,44 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseframe.operators.reshape import small_table
 from pulseframe.schema import RECORD_COLUMNS, RECORD_TYPES
 from pulseframe.session import cached
+from pulseframe.sources.csv_files import REFUSAL_SCHEMA, CsvFiles, read_csv_files
 from pulseframe.sources.csv_lines import parse_lines
-from pulseframe.sources.tables import read_lines, write_table
+from pulseframe.sources.tables import is_table, read_as, write_table
 
 logger = logging.getLogger(__name__)
 
 
+def _read(spark: SparkSession, source: str, separator: str = ",") -> CsvFiles:
+    """CSV files by their headers, or a ``patient_lines`` table, whose fields are in a fixed order."""
+    if not is_table(source):
+        return read_csv_files(spark, source, RECORD_TYPES, separator)
+    parsed = parse_lines(read_as(spark, source, "patient_lines"), RECORD_TYPES, separator)
+    return CsvFiles(parsed, small_table(spark, [], REFUSAL_SCHEMA))
+
+
 def read_csv_records(spark: SparkSession, source: str) -> DataFrame:
-    """The records on the well-formed lines of delivered CSV text."""
-    return parse_lines(read_lines(spark, source), RECORD_TYPES).where("NOT malformed").select(*RECORD_COLUMNS)
+    """The records on the well-formed lines of delivered CSV text. A file with an unusable header is an error."""
+    parsed, refused = _read(spark, source)
+    if unusable := refused.first():
+        raise ValueError(f"A file in {source} has an unusable header: {unusable.asDict()}")
+    return parsed.where("NOT malformed").select(*RECORD_COLUMNS)
 
 
 def ingest(spark: SparkSession, source: str, output: str, separator: str = ",") -> DataFrame:
     """Turn CSV text into the table ``records``, and set malformed lines aside in ``quarantine``.
 
-    Nothing is cleaned: repeats and implausible values stay. Returns the written records.
+    Files whose header lacks or repeats a column are listed in ``refused_files``. Nothing is cleaned: repeats and
+    implausible values stay. Returns the written records.
     """
-    lines = read_lines(spark, source)
+    parsed, refused = _read(spark, source, separator)
     malformed = F.col("malformed")
     # Only malformed lines need their text again, so the others don't carry it into the cache.
-    text = F.when(malformed, F.col("line_text"))
-    with cached(parse_lines(lines, RECORD_TYPES, separator).withColumn("line_text", text)) as parsed:
-        set_aside = write_table(parsed.where(malformed).select(*lines.columns), f"{output}/quarantine").count()
-        if set_aside:
-            logger.warning("%d malformed lines went to %s/quarantine", set_aside, output)
-        return write_table(parsed.where(~malformed).select(*RECORD_COLUMNS), f"{output}/records")
+    with cached(parsed.withColumn("line_text", F.when(malformed, F.col("line_text")))) as lines:
+        set_aside = {"quarantine": lines.where(malformed).drop(*RECORD_COLUMNS, "malformed"), "refused_files": refused}
+        for name, rows in set_aside.items():
+            if count := write_table(rows, f"{output}/{name}").count():
+                logger.warning("%d rows went to %s/%s", count, output, name)
+        return write_table(lines.where(~malformed).select(*RECORD_COLUMNS), f"{output}/records")

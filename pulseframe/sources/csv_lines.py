@@ -21,15 +21,37 @@ def _is_header_or_blank(line: Column, first_column: str, separator: str = ",") -
     return line.rlike(rf'\A(?: *+\z|(?: *+{name} *+|"{name}")(?:{re.escape(separator)}|\z))')
 
 
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of a line as they are spelled. A quoted field may hold the separator."""
+    mark = re.escape(separator)
+    quoted_or_bare = F.lit(rf'{mark}("(?:[^"]++|"")*+"(?={mark}|\z)|[^{mark}]*+)')
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), quoted_or_bare)
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, mark))
+
+
+def unquote(field: Column) -> Column:
+    """A field without its quotes or, if it has none, without the spaces around it."""
+    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    return F.when(is_quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(F.trim(field))
+
+
 def parse_lines(lines: DataFrame, types: Mapping[str, str], separator: str = ",") -> DataFrame:
-    """Add the numeric columns that ``types`` declares, and a ``malformed`` flag. Headers and blank lines go.
+    """:func:`parse_fields` for the lines that are neither a header nor blank."""
+    data_lines = spread(lines).where(~_is_header_or_blank(F.col("line_text"), next(iter(types)), separator))
+    return parse_fields(data_lines, "line_text", types, separator)
+
+
+def parse_fields(
+    lines: DataFrame, text: str, types: Mapping[str, str], separator: str, formats: Mapping[str, str] = NUMBER_FORMATS
+) -> DataFrame:
+    """Add the numeric columns that ``types`` declares, by their position in ``text``, and a ``malformed`` flag.
 
     A well-formed line has one field per column, each of them empty or a plain number that fits its type,
     either quoted or padded with spaces. Spark's CSV reader alone would let ``NaN``, ``1e2`` and ``68d`` pass,
     so a pattern vets the line first. The columns of a malformed line are null.
     """
-    line = F.col("line_text")
-    numbers = (NUMBER_FORMATS[kind] for kind in types.values())
+    line = F.col(text)
+    numbers = (formats[kind] for kind in types.values())
     fields = (rf'(?>"(?:{number})?"| *+(?:{number})? *+)' for number in numbers)
     well_spelled = matches_whole(line, re.escape(separator).join(fields))
     schema = ", ".join(f"{name} {kind}" for name, kind in {**types, "unparsed": "string"}.items())
@@ -39,8 +61,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], separator: str = ","
         "ignoreLeadingWhiteSpace": "true",
         "ignoreTrailingWhiteSpace": "true",
     }
-    data_lines = spread(lines).where(~_is_header_or_blank(line, next(iter(types)), separator))
-    parsed = with_computed(data_lines, record=F.when(well_spelled, F.from_csv(line, schema, options)))
+    parsed = with_computed(lines, record=F.when(well_spelled, F.from_csv(line, schema, options)))
 
     fits = [f"abs(record.{name}) <=> double('inf') IS FALSE" for name, kind in types.items() if kind == "double"]
     well_formed = F.expr(" AND ".join(["record IS NOT NULL", "record.unparsed IS NULL", *fits]))
@@ -54,16 +75,11 @@ def infer_types(lines: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     Only lines with exactly one field per column count. A column without any value is a ``string``.
     """
     line = F.col("line_text")
-    quoted_or_bare = F.lit(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)')
-    fields = F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), quoted_or_bare))
     data_lines = spread(lines).where(~_is_header_or_blank(line, columns[0]))
-    split = with_computed(data_lines, fields=fields.otherwise(F.split(line, ",")))
+    split = with_computed(data_lines, fields=split_fields(line))
     cells = split.where(F.size("fields") == len(columns)).select(*by, F.posexplode("fields").alias("place", "field"))
 
-    field = F.col("field")
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    text = F.when(is_quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(F.trim(field))
-    typed = cells.withColumn("text", text).withColumn("width", _type_width(F.col("text")))
+    typed = cells.withColumn("text", unquote(F.col("field"))).withColumn("width", _type_width(F.col("text")))
     widest = typed.groupBy(*by, "place").agg(
         F.max("width").alias("width"), F.count("width").alias("filled_count"), F.count("*").alias("field_count")
     )

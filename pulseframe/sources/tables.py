@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseframe.schema import OPTIONAL_COLUMNS, TABLE_SCHEMAS
 from pulseframe.session import map_concurrently
@@ -36,14 +35,6 @@ def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of CSV files or of a ``patient_lines`` table, with at least ``file_name`` and ``line_text``."""
-    if is_table(location):
-        return read_as(spark, location, "patient_lines")
-    text = spark.read.text(location)
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
-
-
 def write_table(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as Parquet in place of an earlier version, and return the written table."""
     df.write.mode("overwrite").parquet(location)

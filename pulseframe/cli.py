@@ -24,6 +24,7 @@ JOBS = {
     "prepare": prepare.prepare,
     "train": train.train,
     "train-prepared": train.train_prepared,
+    "train-on-table": train.train_on_table,
     "train-without-leakage": train.train_without_leakage,
     "evaluate": evaluate.evaluate,
     "assess": evaluate.assess,
@@ -31,6 +32,7 @@ JOBS = {
     "score-incomplete-requests": score.score_incomplete_requests,
     "score-forms": score.score_forms,
     "score-records": score.score_records,
+    "score-with-pipeline": score.score_with_pipeline,
     "train-and-score": end_to_end.train_and_score,
 }
 
@@ -52,6 +54,9 @@ OPTION_HELP = {
     "forms": "Parquet table of entry forms",
     "scores": "Parquet table of held-out scores",
     "model": "model folder, or a saved_models table whose name ends in .parquet",
+    "pipeline": "folder of a saved Spark ML pipeline: a scaler and a logistic classifier",
+    "manifest": "JSON file that lists the pipeline's features in order",
+    "table": "Parquet table with the feature columns and the label",
     "processed": "folder of the training table",
     "model_folder": "folder for the model and its reports",
     "results": "folder for the reports",

@@ -6,12 +6,13 @@ lacks the other's columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseframe.operators.reshape import union_all
 from pulseframe.screening import scoring, submissions
-from pulseframe.screening.models import load_model
+from pulseframe.screening.models import import_model, load_model
 from pulseframe.screening.scoring import PREDICTION_COLUMNS, RESPONSE_COLUMNS, Layout
-from pulseframe.session import materialize
+from pulseframe.session import cached
 from pulseframe.sources.tables import read_as, write_table
 
 
@@ -43,6 +44,15 @@ def score_records(spark: SparkSession, patients: str, model: str, output: str) -
     return _write(scoring.score(checked, load_model(spark, model)), Layout(["id"], PREDICTION_COLUMNS), output)
 
 
+def score_with_pipeline(spark: SparkSession, requests: str, pipeline: str, manifest: str, output: str) -> DataFrame:
+    """Score each distinct request with a scaler and logistic classifier that were saved as a Spark ML pipeline."""
+    model = import_model(spark, pipeline, manifest)
+    scored = scoring.score(submissions.check_requests(read_as(spark, requests, "api_requests")), model)
+    described = scored.withColumn("feature_count", F.lit(len(model.classifier.features)))
+    return _write(described, Layout(["request_id"], ["feature_count", *PREDICTION_COLUMNS]), output)
+
+
 def _write(scored: DataFrame, layout: Layout, output: str) -> DataFrame:
-    tables = layout.divide(materialize(layout.select(scored)))
-    return layout.select(union_all(write_table(rows, f"{output}/{name}") for name, rows in tables.items()))
+    with cached(layout.select(scored)) as answers:
+        written = [write_table(rows, f"{output}/{name}") for name, rows in layout.divide(answers).items()]
+    return layout.select(union_all(written))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 
@@ -14,6 +15,7 @@ from pulseframe.operators.scaling import Scaling
 from pulseframe.schema import ALL_FEATURES, INPUTS
 from pulseframe.screening.features import Encoding, has_indexes, with_serving_features
 from pulseframe.sources import files
+from pulseframe.sources.ml_pipelines import read_pipeline
 from pulseframe.sources.tables import is_table, read_as
 
 MODEL_FILE = "model.json"
@@ -27,6 +29,10 @@ class RiskModel:
     classifier: LogisticModel
     encoding: Encoding | None = None
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.classifier.features) - set(ALL_FEATURES):
+            raise ValueError(f"The model asks for unknown features: {sorted(unknown)}")
+
     def with_probability(self, inputs: DataFrame, name: str = "has_disease") -> DataFrame:
         """Add the disease probability and change nothing else. It is null for a category that training never saw."""
         encode = self.encoding.apply if self.encoding else with_serving_features
@@ -49,9 +55,6 @@ class RiskModel:
     @classmethod
     def from_document(cls, document: Mapping) -> RiskModel:
         """The model in a result of :meth:`to_document` or in a row of ``saved_models``."""
-        unknown = set(document["features"]) - set(ALL_FEATURES)
-        if unknown:
-            raise ValueError(f"The model asks for unknown features: {sorted(unknown)}")
         classifier = LogisticModel(
             Scaling(tuple(document["features"]), tuple(document["means"]), tuple(document["stds"])),
             tuple(document["coefficients"]),
@@ -68,8 +71,20 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     files.write_json(spark, f"{folder}/{MANIFEST_FILE}", {"features": model.classifier.features})
 
 
+def import_model(spark: SparkSession, pipeline: str, manifest: str) -> RiskModel:
+    """A saved Spark ML pipeline, whose features the JSON ``manifest`` lists in order. It is served with fixed bands."""
+    if not files.exists(spark, manifest):
+        raise FileNotFoundError(f"The model in {pipeline} needs a manifest of its features at {manifest}")
+    return RiskModel(read_pipeline(pipeline, files.read_json(spark, manifest)["features"]))
+
+
 def load_model(spark: SparkSession, location: str) -> RiskModel:
-    """The model in a folder written by :func:`save_model`, or the one in use in a ``saved_models`` table."""
+    """The model in a folder written by :func:`save_model`, or the one in use in a ``saved_models`` table.
+
+    The folder may also be a Spark ML pipeline with ``feature_names.json`` beside it.
+    """
+    if files.exists(spark, f"{location}/stages"):
+        return import_model(spark, location, posixpath.join(posixpath.dirname(location.rstrip("/")), MANIFEST_FILE))
     if not is_table(location):
         return RiskModel.from_document(files.read_json(spark, f"{location}/{MODEL_FILE}"))
     newest = newest_models(read_as(spark, location, "saved_models"), 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions.clinical import bp_code, risk_score
 from pulseframe.functions.numeric import double_array
 from pulseframe.jobs import prepare
+from pulseframe.operators.drift import drift
 from pulseframe.operators.evaluation import classification_metrics, count_scores, roc_points
 from pulseframe.operators.frequencies import Frequencies
 from pulseframe.operators.histograms import histogram
@@ -116,6 +117,13 @@ def encoding_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.compare_encodings(features.complete(inputs), Encoding.fit(inputs))
 
 
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the accepted requests differ from the records trained on, and how many lie beyond their range."""
+    examples = features.complete(labelled(clean_rows(spark, data_dir)))
+    report = drift(examples, accepted_requests(spark, data_dir), INPUTS)
+    return report.toDF(*(name.replace("baseline", "training").replace("current", "request") for name in report.columns))
+
+
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on the delivered CSV files, and return the 25-column table that it wrote."""
     return prepare.prepare(spark, table_path(data_dir, "patient_lines"), scratch_folder(spark, "processed"))

@@ -26,8 +26,11 @@ def sql_statements() -> dict[str, str]:
     return {name: _read_sql(name) for name in QUERIES if (_SQL_FOLDER / f"{name}.sql").is_file()}
 
 
+def expand_sql(statement: str) -> str:
+    """Replace each ``{name}`` by the statement in the SQL file of that name, as a subquery."""
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"({_read_sql(match[1])})", statement)
+
+
 def _read_sql(name: str) -> str:
-    """The text of an SQL file, in which ``{other}`` stands for another file's statement as a subquery."""
     own = _SQL_FOLDER / f"{name}.sql"
-    statement = (own if own.is_file() else _SQL_FOLDER / "shared" / own.name).read_text()
-    return re.sub(r"\{([a-z_]+)\}", lambda match: f"({_read_sql(match[1])})", statement)
+    return expand_sql((own if own.is_file() else _SQL_FOLDER / "shared" / own.name).read_text())

@@ -4,7 +4,6 @@ Either may be null, and ids may repeat. Rows that agree in both are the same doc
 """
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +37,8 @@ def training_sample(
     """The ``key``, whole ``text`` and ``label`` of at most ``max_rows`` documents with ``max_bytes`` in all.
 
     ``labelled`` lists the candidates by their :func:`document_key` as ``key``, with ``size`` and ``label``. They are
-    taken in the order of their keys, so the sample is the same in any layout. If ``balanced``, the labels take
-    turns. A document with several labels has the lowest.
+    taken in the order of their keys as far as they fit, so the sample is the same in any layout. If ``balanced``, the
+    labels take turns. A document with several labels has the lowest.
     """
     candidates = (
         labelled.where(F.col("label").isNotNull() & F.col("size").between(1, max_bytes))
@@ -50,12 +49,11 @@ def training_sample(
         lanes = math.ceil(max_rows / _MAX_LIMIT_IN_TASKS)
         dealt = candidates.withColumn("lane", F.pmod("key", F.lit(lanes)))
         candidates = top_k(dealt, math.ceil(max_rows / lanes), ["key"], ["label", "lane"])
-    drawn = candidates.orderBy(["place", "key"] if balanced else "key").take(max_rows)
-    totals = accumulate(row.size for row in drawn)
-    chosen = small_table(
-        docs.sparkSession,
-        ((row.key, row.label) for row, total in zip(drawn, totals) if total <= max_bytes),
-        f"key bigint, label {labelled.schema['label'].dataType.simpleString()}",
-    )
+    drawn, room = [], max_bytes
+    for row in candidates.orderBy(["place", "key"] if balanced else "key").take(max_rows):
+        if row.size <= room:
+            drawn.append((row.key, row.label))
+            room -= row.size
+    chosen = small_table(docs.sparkSession, drawn, candidates.select("key", "label").schema.toDDL())
     texts = docs.select(document_key().alias("key"), "text").join(F.broadcast(chosen), "key")
     return texts.select("key", whole_text().alias("text"), "label").distinct()

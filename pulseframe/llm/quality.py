@@ -110,7 +110,8 @@ def fit_quality_model(
         text, bucket = hashed_features(texts)
         return [list_array(bucket.astype(np.int32), np.bincount(text, minlength=len(texts)))]
 
-    examples = with_derived(sample, F.col("text"), bucket_lists, "buckets array<int>").drop("text").toArrow()
+    hashed = with_derived(sample, F.col("text"), bucket_lists, "buckets array<int>")
+    examples = hashed.drop("text").toArrow().sort_by("key")
     grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))

@@ -71,6 +71,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_table_folder(spark: SparkSession) -> str:
+    """A new location for an intermediate table, which the enclosing :func:`scratch_scope` removes, if there is one."""
+    location = scratch_folder(spark, "table")
+    _tables_of_scope.get([]).append(location)
+    return location
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a checkpoint in the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)
@@ -82,15 +89,14 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for a result as large as the data: Parquet is smaller and is read by column."""
     spark = df.sparkSession
-    location = scratch_folder(spark, "table")
+    location = scratch_table_folder(spark)
     df.write.parquet(location, compression=compression)
-    _tables_of_scope.get([]).append(location)
     return spark.read.schema(df.schema).parquet(location)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`scratch_table` makes inside a ``with`` block when the block ends."""
+    """Remove the scratch tables that are made inside a ``with`` block when the block ends."""
     made: list[str] = []
     outer = _tables_of_scope.set(made)
     try:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseframe.session import scratch_folder
+from pulseframe.session import releases_scratch, scratch_table_folder
 from pulseframe.sources.files import first_data_files
 from pulseframe.sources.tables import read_table, table_path
 from pulseframe.streaming.runtime import FILES_PER_BATCH, read_inbox
@@ -15,6 +15,7 @@ from pulseframe.streaming.runtime import FILES_PER_BATCH, read_inbox
 MIN_BATCHES = 3
 
 
+@releases_scratch
 def replay(spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Stream a table's own files where they lie: one as a trial run, and after a restart the rest in batches.
 
@@ -23,7 +24,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, start: Callable[[Data
     location, most_files = table_path(data_dir, table), MIN_BATCHES * FILES_PER_BATCH
     names = first_data_files(spark, location, most_files)
     if len(names) < MIN_BATCHES:
-        rows, location = read_table(spark, data_dir, table), scratch_folder(spark, table)
+        rows, location = read_table(spark, data_dir, table), scratch_table_folder(spark)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(location)
         names = first_data_files(spark, location, most_files)
 

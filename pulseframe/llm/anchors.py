@@ -4,6 +4,7 @@ A *window* is a string of a fixed length, and its *anchor* is the smallest hash
 windows have equal anchors wherever they stand. A *piece* is a run of consecutive windows with one anchor.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +29,13 @@ class Pieces(NamedTuple):
     holds_anchor_twice: np.ndarray
 
 
-def find_pieces(texts: TextBytes, length: int) -> Pieces:
-    """Cut ``texts`` into pieces of windows of ``length`` bytes. ``start`` counts from the start of a piece's text."""
-    moves, anchors = _anchor_moves(texts.data, length)
+def find_pieces(texts: TextBytes, length: int, level: int = 0) -> Pieces:
+    """Cut ``texts`` into pieces of windows of ``length`` bytes. ``start`` counts from the start of a piece's text.
+
+    At level 0 an anchor hashes a third of a window: enough to be rare, and little enough to serve many windows. Each
+    further level halves what it leaves out, which makes pieces shorter and anchors rarer.
+    """
+    moves, anchors = _anchor_moves(texts.data, length, length - (2 * length // 3 >> level))
     window_counts = np.maximum(texts.sizes - length + 1, 0)
     cut_counts = -(-window_counts // MAX_PIECE_WINDOWS)
     cuts = np.repeat(texts.offsets[:-1], cut_counts) + MAX_PIECE_WINDOWS * ranges(0, cut_counts)
@@ -48,22 +53,18 @@ def find_pieces(texts: TextBytes, length: int) -> Pieces:
     return Pieces(text, start, np.where(following > 0, following, window_counts[text]) - start, anchor, holds_twice)
 
 
-def _anchor_moves(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_moves(data: np.ndarray, length: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor lies elsewhere than that of the window before, and their anchors."""
-    # Anchors of about a third of a window are long enough to be rare, and short enough to serve many windows.
-    doublings = max(length // 3, 1).bit_length() - 1
-    choices = length - 2**doublings + 1
     positions = np.arange(_BLOCK_WINDOWS + length, dtype=np.uint64)
     moves, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.int64)], -1
     for first in range(0, len(data) - length + 1, _BLOCK_WINDOWS):
         hashes = data[first : first + _BLOCK_WINDOWS + length - 1] * SCATTER
-        for step in (2**doubling for doubling in range(doublings)):
+        for step in _doubling_steps(anchor_bytes):
             hashes = hashes[:-step] * np.uint64(pow(int(SCATTER), step, 2**64)) + hashes[step:]
 
-        lowest, reach = hashes & ~_POSITION_BITS | positions[: len(hashes)], 1
-        while reach < choices:
-            step = min(reach, choices - reach)
-            lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+        lowest = hashes & ~_POSITION_BITS | positions[: len(hashes)]
+        for step in _doubling_steps(length - anchor_bytes + 1):
+            lowest = np.minimum(lowest[:-step], lowest[step:])
 
         moved = np.flatnonzero(changes(lowest))
         places = (lowest[moved] & _POSITION_BITS).astype(np.int64)
@@ -72,3 +73,11 @@ def _anchor_moves(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         anchors.append(hashes[places[new]].view(np.int64))
         previous = first + places[-1]
     return np.concatenate(moves), np.concatenate(anchors)
+
+
+def _doubling_steps(width: int) -> Iterator[int]:
+    """The shifts by which to combine an array with itself, until each entry covers ``width`` neighbours."""
+    reach = 1
+    while reach < width:
+        yield (step := min(reach, width - reach))
+        reach += step

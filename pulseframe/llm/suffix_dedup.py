@@ -6,12 +6,15 @@ Suffixes are dealt to shards by the anchor of their first bytes, so all that beg
 2. The other pieces are cut out and suffix-sorted where their documents lie. That settles repeats within a task, so a
    passage in a third of all documents travels on once per block.
 3. The pieces that still hold a first occurrence are shuffled by anchor and suffix-sorted again.
+4. An anchor with too many pieces for one task is salted in step 3. Its pieces that remain, such as a licence line in
+   ever new surroundings, are cut again with longer anchors and go through step 3 once more.
 
 Hashes only decide where a suffix is sorted. What is removed is decided by comparing bytes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseframe.llm.anchors import MAX_WINDOW_BYTES, find_pieces
+from pulseframe.llm.anchors import MAX_WINDOW_BYTES, Pieces, find_pieces
 from pulseframe.llm.arrays import TextBytes, changes, true_runs
 from pulseframe.llm.batches import Columns, map_batches, replacing, slices, unused_name
 from pulseframe.llm.documents import document_key, document_order
 from pulseframe.llm.suffix_sorting import common_prefixes, sort_suffixes
 from pulseframe.operators.joins import look_up
-from pulseframe.operators.reshape import spread
-from pulseframe.session import materialize
+from pulseframe.operators.reshape import spread, union_all
+from pulseframe.session import materialize, scratch_table
 
 REPEAT_BYTES = 100
 BLOCK_BYTES = 2 << 20
 
-# An anchor with more pieces, such as a licence line in ever new surroundings, has its windows dealt out singly.
+# The most pieces of one anchor that a task sorts together, and how many of them a sample is meant to show.
 CROWDED_PIECES = 100_000
 _SAMPLED_WHEN_CROWDED = 100
 
@@ -67,18 +70,16 @@ def drop_repeated_passages(docs: DataFrame, length: int = REPEAT_BYTES) -> DataF
 
 def _with_removed_runs(docs: DataFrame, length: int, crowded_pieces: int) -> tuple[DataFrame, str]:
     """``docs`` with a column of the maximal runs to remove, and its name."""
-    if not 2 <= length <= MAX_WINDOW_BYTES:
-        raise ValueError(f"length must be from 2 to {MAX_WINDOW_BYTES}")
+    if not 2 <= length <= MAX_WINDOW_BYTES or crowded_pieces < 2:
+        raise ValueError(f"length must be from 2 to {MAX_WINDOW_BYTES}, and crowded_pieces at least 2")
     key, spans = unused_name("key"), unused_name("spans")
-    # Both joins read this one shuffle of the texts, as long as they need the same columns.
+    # Both joins read this one shuffle of the texts, if they need the same columns and no anchor is crowded.
     keyed = docs.withColumn(key, document_key()).hint("merge")
 
     shared = _shared_pieces(docs, length).withColumnsRenamed({"key": key, "starts": spans})
     marked = keyed.join(shared, key).select(document_order().alias("rank"), key, _content().alias("text"), spans)
     pieces = map_batches(marked.toDF("rank", "key", "text", "starts"), partial(_sort_at_home, length), _PIECE_SCHEMA)
-    dealt = _deal_windows(pieces, _crowded_anchors(docs, length, crowded_pieces), length)
-    shards = dealt.repartition("anchor").sortWithinPartitions("anchor")
-    found = map_batches(shards, partial(_sort_shard, length), _PIECE_SCHEMA)
+    found = _sort_by_anchor(pieces, _estimate_crowding(docs, length, crowded_pieces), length, crowded_pieces)
 
     per_document = found.repartition("key").groupBy("key").agg(F.collect_set(F.struct("rank", "start", "end")))
     judged = keyed.join(per_document.toDF(key, spans), key, "left").drop(key)
@@ -110,71 +111,91 @@ def _shared_pieces(docs: DataFrame, length: int) -> DataFrame:
     return shared.repartition("key").groupBy("key").agg(F.collect_set("start").alias("starts"))
 
 
-def _crowded_anchors(docs: DataFrame, length: int, crowded_pieces: int) -> DataFrame:
-    """The anchors with very many pieces, as a sample shows them. They affect the balance, and never the result."""
+def _estimate_crowding(docs: DataFrame, length: int, crowded_pieces: int) -> DataFrame:
+    """:func:`_crowding` as a sample shows it. It affects the balance of the tasks, and never the result."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ([find_pieces(TextBytes.of(block["text"]), length).anchor] for block in _blocks(batches))
 
     share = min(1.0, _SAMPLED_WHEN_CROWDED / crowded_pieces)
     sample = map_batches(docs.select(_content().alias("text")).sample(share, seed=0), list_anchors, "anchor bigint")
-    counts = sample.groupBy("anchor").agg((F.count("*") >= share * crowded_pieces).alias("is_crowded"))
-    return materialize(counts.where("is_crowded"))
-
-
-def _deal_windows(pieces: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    """Replace each piece with a crowded anchor by its single windows, anchored by the hash of all their bytes."""
-    marked = look_up(pieces, crowded, ["anchor"]).withColumn(
-        "shift", F.expr(f"explode_outer(IF(is_crowded, sequence(0, length(text) - {length}), NULL))")
-    )
-    window = f"substring(text, shift + 1, {length})"
-    return marked.selectExpr(
-        f"IF(shift IS NULL, anchor, xxhash64({window})) AS anchor",
-        "rank",
-        "key",
-        "start + coalesce(shift, 0) AS start",
-        f"coalesce(start + shift + {length}, `end`) AS `end`",
-        f"coalesce({window}, text) AS text",
-    )
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _crowding(sample, share * crowded_pieces)
+
+
+def _crowding(pieces: DataFrame, limit: float) -> DataFrame:
+    """The anchors with more than ``limit`` pieces, and the number of ``salts`` that splits each of them."""
+    return materialize(pieces.groupBy("anchor").agg(F.ceil(F.count("*") / limit).alias("salts")).where("salts > 1"))
+
+
+def _sort_by_anchor(pieces: DataFrame, crowding: DataFrame, length: int, crowded_pieces: int) -> DataFrame:
+    """All spans to remove, from suffix arrays of the pieces with equal anchors."""
+    spans = []
+    for level in count(1):
+        salted = F.expr("IF(salts IS NULL, anchor, xxhash64(anchor, pmod(xxhash64(key, start), salts)))")
+        shards = look_up(pieces, crowding, ["anchor"]).withColumn("anchor", salted).repartition("anchor")
+        found = map_batches(shards.sortWithinPartitions("anchor"), partial(_sort_shard, length), _PIECE_SCHEMA)
+        if crowding.isEmpty():
+            return union_all([*spans, found])
+        found = materialize(found)
+        spans.append(found.where("text IS NULL"))
+        pieces = scratch_table(map_batches(found.dropna(), partial(_cut_again, length, level), _PIECE_SCHEMA))
+        crowding = _crowding(pieces, crowded_pieces)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES))
 
 
+def _cut_out(block: pa.RecordBatch, pieces: Pieces, origins: np.ndarray, length: int) -> Iterator[pa.Table]:
+    """``pieces`` with their text, a block at a time. The texts of ``block`` start at ``origins`` in their documents."""
+    texts, sizes = TextBytes.of(block["text"]), pieces.windows + length - 1
+    for part in np.split(np.arange(len(sizes)), np.flatnonzero(changes(np.cumsum(sizes) // BLOCK_BYTES)))[1:]:
+        owners, size = pieces.text[part], sizes[part]
+        start, place = origins[owners] + pieces.start[part], texts.offsets[owners] + pieces.start[part]
+        document = block.select(["rank", "key"]).take(owners).columns
+        columns = [pieces.anchor[part], *document, start, start + size, texts.cut(place, place + size)]
+        yield pa.table(columns, _PIECE_NAMES)
+
+
+def _cut_again(length: int, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in _blocks(batches):
+        shorter = find_pieces(TextBytes.of(block["text"]), length, level)
+        yield from (pieces.columns for pieces in _cut_out(block, shorter, block["start"].to_numpy(), length))
+
+
 def _sort_at_home(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Cut the marked pieces out of their documents, and settle the repeats among them."""
     for block in _blocks(batches):
         texts = TextBytes.of(block["text"])
         found = find_pieces(texts, length)
-        places = texts.offsets[found.text] + found.start
         marks = np.repeat(texts.offsets[:-1], block["starts"].value_lengths()) + block["starts"].flatten().to_numpy()
-        chosen = np.flatnonzero(np.isin(places, marks))
-        sizes = found.windows + length - 1
-        for part in np.split(chosen, np.flatnonzero(changes(np.cumsum(sizes[chosen]) // BLOCK_BYTES)))[1:]:
-            owners = block.select(["rank", "key"]).take(found.text[part])
-            start, size, place = found.start[part], sizes[part], places[part]
-            columns = [found.anchor[part], *owners.columns, start, start + size, texts.cut(place, place + size)]
-            for result in _settle(pa.table(columns, _PIECE_NAMES), length):
-                yield result.columns
+        is_marked = np.isin(texts.offsets[found.text] + found.start, marks)
+        marked = Pieces(*(column[is_marked] for column in found))
+        for pieces in _cut_out(block, marked, np.zeros(len(block), int), length):
+            yield from (result.columns for result in _settle(pieces, length))
 
 
 def _sort_shard(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Settle pieces that are sorted by anchor, a block at a time, and pass on the spans that are settled already."""
+    """Settle pieces that are sorted by anchor, a block at a time. Yields spans, and the salted pieces that remain."""
+
+    def results(removed: pa.Table, originals: pa.Table) -> list[Columns]:
+        return [removed.columns, originals.filter(originals["salts"].is_valid()).select(_PIECE_NAMES).columns]
+
     waiting, room = [], BLOCK_BYTES
     for batch in batches:
-        yield batch.filter(batch["text"].is_null()).columns
-        for block in _blocks([batch.drop_null()]):
+        yield batch.filter(batch["text"].is_null()).select(_PIECE_NAMES).columns
+        for block in _blocks([batch.filter(batch["text"].is_valid())]):
             waiting.append(pa.table(block))
             room -= block["text"].nbytes
             if room <= 0:
                 removed, originals = _settle(pa.concat_tables(waiting), length)
-                yield removed.columns
                 # The last anchor may go on in the next block, which must then meet its first occurrences.
-                waiting = [originals.filter(pc.equal(originals["anchor"], block["anchor"][-1]))]
+                goes_on = pc.equal(originals["anchor"], block["anchor"][-1])
+                yield from results(removed, originals.filter(pc.invert(goes_on)))
+                waiting = [originals.filter(goes_on)]
                 room = max(BLOCK_BYTES, waiting[0]["text"].nbytes // 2)
     if waiting:
-        yield _settle(pa.concat_tables(waiting), length)[0].columns
+        yield from results(*_settle(pa.concat_tables(waiting), length))
 
 
 def _settle(pieces: pa.Table, length: int) -> tuple[pa.Table, pa.Table]:

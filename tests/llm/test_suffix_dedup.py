@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,12 @@ def test_chosen_suffixes_are_sorted_and_their_common_prefixes_measured(cells, de
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
+@pytest.mark.parametrize("level", [0, 1, 9])
 @pytest.mark.parametrize("length", [2, 7, 100])
-def test_pieces_hold_every_window_once_and_equal_windows_share_an_anchor(length):
+def test_pieces_hold_every_window_once_and_equal_windows_share_an_anchor(length, level):
     passage = prose(random.Random(0), 4000).encode()
     texts = [b"", passage, b"x", b"ab" * 9000, passage[5:] + passage, b"a" * length]
-    pieces, anchors, starts = find_pieces(TextBytes.of(pa.array(texts)), length), {}, defaultdict(list)
+    pieces, anchors, starts = find_pieces(TextBytes.of(pa.array(texts)), length, level), {}, defaultdict(list)
     for text, first, windows, anchor, holds_twice in zip(*pieces):
         own = [texts[text][start : start + length] for start in range(first, first + windows)]
         assert all(anchors.setdefault(window, anchor) == anchor for window in own)
@@ -83,10 +85,10 @@ def test_very_long_texts_that_span_many_blocks(spark):
 def test_an_anchor_that_goes_on_over_several_blocks_meets_its_first_occurrences(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 10)
     ranks = [5, 3, 8, 1, 9, 2, 7]
-    piece = {"anchor": 0, "key": 0, "start": 0, "end": 6, "text": b"abcdef"}
+    piece = {"anchor": 0, "key": 0, "start": 0, "end": 6, "text": b"abcdef", "salts": 2}
     batches = (pa.RecordBatch.from_pylist([{**piece, "rank": rank}]) for rank in ranks)
-    removed = [rank.as_py() for _, ranks, *_ in suffix_dedup._sort_shard(5, batches) for rank in ranks]
-    assert sorted(removed) == [2, 3, 5, 7, 8, 9]
+    results = (zip(rank.to_pylist(), text.to_pylist()) for _, rank, *_, text in suffix_dedup._sort_shard(5, batches))
+    assert sorted(chain(*results)) == [(1, b"abcdef"), *((rank, None) for rank in (2, 3, 5, 7, 8, 9))]
 
 
 def test_null_and_repeated_ids(spark):

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from pulseframe.operators.logistic import Penalty
 from pulseframe.session import build_session
 from tests import made_up_tables
 
@@ -36,6 +37,12 @@ def scattered(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def short_grid(monkeypatch):
+    """Two penalties in place of nine, for tests of what the training jobs do around tuning."""
+    monkeypatch.setattr("pulseframe.jobs.train.PENALTY_GRID", (Penalty(0.01, 0.5), Penalty(0.1, 0.0)))
+
+
 def _sample_tables(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}.", pytrace=False)

@@ -50,14 +50,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     system, path = locate(spark, location)
     if not system.exists(path):
         raise FileNotFoundError(location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -69,7 +69,7 @@ def write_json(spark: SparkSession, location: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """The JSON document in a small file."""
-    return json.loads(read_text(spark, location))
+    return json.loads(read_bytes(spark, location))
 
 
 @contextmanager
@@ -83,4 +83,4 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
 def is_published(spark: SparkSession, folder: str) -> bool:
     """Whether the latest :func:`publishing` of ``folder`` ran to its end."""
     status = f"{folder}/{STATUS_FILE}"
-    return exists(spark, status) and read_text(spark, status) == "finished"
+    return exists(spark, status) and read_bytes(spark, status) == b"finished"

@@ -45,6 +45,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to convert thousands of digits, and eight are already beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-social" describe an element, and don't name it.
@@ -83,9 +85,9 @@ class Outline:
         self._open: list[tuple[str, int]] = [("", 0)]
         self._open_counts: Counter[str] = Counter()
         self._pending: dict[int, list[str]] = {}
-        for _, closes, tag, attributes, text in _TOKEN.findall(html.removeprefix("﻿")):
+        for _, closes, tag, attributes, text in _TOKEN.findall(html.removeprefix("\ufeff")):
             if text:
-                self._add_text(unescape(text))
+                self._add_text(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             elif closes:
                 self._close(tag.lower())
             elif tag:

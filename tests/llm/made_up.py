@@ -19,10 +19,10 @@ ODD_TEXTS = [
     "a",
     "Two words",
     "It's 12,345.6 O'CLOCK; they'll WIN!!!  \n\n  Won't   they?  ",
-    "ΟΔΟΣ İstanbul ǅ ß ẞ é ạ̇ Å 가",
-    "no break em line\x85next\x1cfile​zero᠎vowel\x00nul",
-    "日本語のテキスト 한국어 🙂👩‍👩‍👧 ½ ² ٣",
-    "new letters: Ɪ \U0001e900 Ᲊ \U00010d50 x̣᷸",
+    "ΟΔΟΣ İstanbul ǅ ß ẞ e\u0301 a\u0323\u0307 \u212b \u1100\u1161",
+    "no\u00a0break\u2003em\u2028line\x85next\x1cfile\u200bzero\u180evowel\x00nul",
+    "日本語のテキスト 한국어 🙂👩\u200d👩\u200d👧 ½ ² ٣",
+    "new letters: \ua7ae \U0001e900 \u1c89 \U00010d50 x\u1df8\u0323",
     "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|> </w> ▁x <s> <unk> <0x41>",
     "a" * 301 + " " * 70 + "ab" * 150 + "-" * 99,
 ]

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulseframe.llm import queries
-from pulseframe.llm.language import drop_unidentified, fit_language_model, identify_languages
+from pulseframe.llm.language import LanguageModel, drop_unidentified, fit_language_model, identify_languages
+from pulseframe.llm.model_files import load_model, save_model
 from tests.llm.made_up import CLASHING, ODD_TEXTS, SYLLABLES, documents, long_text, prose, with_clashing_columns
 
 
@@ -30,6 +31,12 @@ def test_short_held_out_texts_are_identified(spark, model):
     assert (rows.lang_pred == rows.lang).mean() > 0.99 and rows.rejected.mean() < 0.01
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    save_model(spark, model, f"{tmp_path}/language.npz")
+    reloaded, docs = load_model(spark, LanguageModel, f"{tmp_path}/language.npz"), corpus(spark, 20, 2, seed=2)
+    assert identify_languages(docs, reloaded).collect() == identify_languages(docs, model).collect()
+
+
 def test_scores_are_calibrated_where_two_languages_overlap(spark):
     rng = random.Random(0)
 

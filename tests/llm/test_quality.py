@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pulseframe.llm.model_files import load_model, save_model
 from pulseframe.llm.quality import (
     Features,
+    QualityModel,
     drop_low_quality,
     fit_cumulative_logit,
     fit_quality_model,
@@ -70,6 +72,12 @@ def test_held_out_documents_get_their_grades(corpus, model):
     assert grade_documents(corpus, model, min_grade=3).where("selected").count() == 600
 
 
+def test_a_saved_model_gives_the_same_probabilities(spark, model, tmp_path):
+    save_model(spark, model, f"{tmp_path}/quality.npz")
+    reloaded, texts = load_model(spark, QualityModel, f"{tmp_path}/quality.npz"), pa.array(ODD_TEXTS[1:])
+    assert np.array_equal(reloaded.reaching(texts), model.reaching(texts))
+
+
 def test_odd_and_repeated_rows(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *[long_text()] * 2], [None] * (len(ODD_TEXTS) + 2)))
     rows = grade_documents(docs, model, 4).collect()

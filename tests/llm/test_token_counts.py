@@ -24,7 +24,7 @@ def sentencepiece_model(scores):
 def library_model(scores, byte_fallback):
     lowest = min(scores.values())
     fallback = [(f"<0x{byte:02X}>", lowest) for byte in range(256)] if byte_fallback else []
-    return Unigram([("", lowest), *scores.items(), *fallback], 0, byte_fallback)
+    return Unigram([("\ue000", lowest), *scores.items(), *fallback], 0, byte_fallback)
 
 
 @pytest.fixture(scope="module")

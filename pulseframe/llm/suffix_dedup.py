@@ -108,7 +108,16 @@ def _shared_pieces(docs: DataFrame, length: int) -> DataFrame:
     anchors = map_batches(texts, list_anchors, "anchor bigint, key bigint, start int, is_shared boolean")
     counted = anchors.withColumn("blocks", F.count("*").over(Window.partitionBy("anchor")))
     shared = counted.where("is_shared OR blocks > 1").select("key", "start")
-    return shared.repartition("key").groupBy("key").agg(F.collect_set("start").alias("starts"))
+    return _store_and_free(shared.repartition("key").groupBy("key").agg(F.collect_set("start").alias("starts")))
+
+
+def _store_and_free(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and free the shuffle files behind it now, and not at some later garbage collection."""
+    stored = materialize(df)
+    # Spark only follows the dependencies that it has resolved, and describing the lineage resolves them.
+    df.rdd.toDebugString()
+    df.rdd.cleanShuffleDependencies()
+    return stored
 
 
 def _estimate_crowding(docs: DataFrame, length: int, crowded_pieces: int) -> DataFrame:
@@ -136,7 +145,7 @@ def _sort_by_anchor(pieces: DataFrame, crowding: DataFrame, length: int, crowded
         found = map_batches(shards.sortWithinPartitions("anchor"), partial(_sort_shard, length), _PIECE_SCHEMA)
         if crowding.isEmpty():
             return union_all([*spans, found])
-        found = materialize(found)
+        found = _store_and_free(found)
         spans.append(found.where("text IS NULL"))
         pieces = scratch_table(map_batches(found.dropna(), partial(_cut_again, length, level), _PIECE_SCHEMA))
         crowding = _crowding(pieces, crowded_pieces)

@@ -101,35 +101,34 @@ def where_text(df: DataFrame, texts: Column, passes: Callable[[pa.Array], np.nda
 
 def map_groups(
     df: DataFrame,
-    keys: Sequence[str],
+    key: str,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """:func:`map_batches` for each group of the non-null ``keys``, whose rows stream by in ``order``.
+    """:func:`map_batches` for each group, whose rows stream by in ``order``. ``key`` numbers the groups from 0.
 
-    Groups are costly for their size, so they keep all shuffle partitions where Spark would merge small ones.
+    Groups are few and costly for their size, so they are dealt to all shuffle partitions in turn and not by a hash.
     """
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (columns for _, parts in sorted_groups(batches, keys) for columns in compute(parts))
+        return (columns for _, parts in sorted_groups(batches, key) for columns in compute(parts))
 
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order), by_group, schema)
+    dealt = df.repartitionById(partitions, (F.col(key) % partitions).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(key, *order), by_group, schema)
 
 
-def sorted_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
-    """Each value of the numeric ``keys`` that ``batches`` are sorted by, with a stream of its rows."""
-    return ((key, map(itemgetter(1), runs)) for key, runs in groupby(_key_runs(batches, keys), itemgetter(0)))
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the integer ``key`` that ``batches`` are sorted by, with a stream of its rows."""
+    return ((value, map(itemgetter(1), runs)) for value, runs in groupby(_key_runs(batches, key), itemgetter(0)))
 
 
-def _key_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        starts = np.flatnonzero(changes(*(batch[key].to_numpy() for key in keys)))
+        starts = np.flatnonzero(changes(batch[key].to_numpy()))
         for start, end in pairwise([*starts.tolist(), len(batch)]):
-            yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]
+            yield batch[key][start].as_py(), batch[start:end]
 
 
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:

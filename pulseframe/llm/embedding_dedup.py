@@ -116,14 +116,14 @@ class _Index(NamedTuple):
         routed = map_batches(self.nodes, route, f"{self.nodes.schema.toDDL()}, home int, shards array<int>")
         placed = routed.withColumn("shard", F.explode("shards")).withColumn("visits", F.expr("int(shard != home)"))
         meet = partial(_meet, partial(report, min_cosine), self.width)
-        return map_groups(placed.drop("home", "shards"), ["shard"], meet, schema, order=["visits"])
+        return map_groups(placed.drop("home", "shards"), "shard", meet, schema, order=["visits"])
 
 
 def _meet(
     report: Callable[[_Block, _Block], Iterator[Columns]], width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     host = None
-    for (visits,), parts in sorted_groups(batches, ["visits"]):
+    for visits, parts in sorted_groups(batches, "visits"):
         if not visits:
             host = _Block.of(pa.Table.from_batches(parts), width)
             yield from report(host, host)

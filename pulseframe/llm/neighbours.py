@@ -37,10 +37,10 @@ def nearest_neighbours(
     candidate_count, query_count, width = both.agg(
         F.count_if(~F.col("is_query")), F.count_if("is_query"), F.coalesce(F.max(F.size("embedding")), F.lit(1))
     ).first()
+    shards, blocks = (max(math.ceil(rows * width / shard_values), 1) for rows in (candidate_count, query_count))
 
-    def parts(is_dealt: Column, rows: int) -> Column:
+    def parts(is_dealt: Column, count: int) -> Column:
         """One part for a row of the side that is dealt out, and all parts for a row of the other."""
-        count = max(math.ceil(rows * width / shard_values), 1)
         own = F.array(F.pmod(F.xxhash64("vec_id"), count).cast("int"))
         return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.lit(count - 1))))
 
@@ -52,9 +52,10 @@ def nearest_neighbours(
             yield tree.search(block["vec_id"].to_numpy(), as_matrix(block["embedding"], width), k, relaxation)
 
     distinct = both.groupBy("vec_id", "is_query").agg(F.min("embedding").alias("embedding"))
-    sharded = distinct.withColumn("shard", parts(~F.col("is_query"), candidate_count))
-    tiled = sharded.withColumn("block", parts(F.col("is_query"), query_count))
-    found = map_groups(tiled, ["shard", "block"], search, "query_id bigint, vec_id bigint, score double")
+    sharded = distinct.withColumn("shard", parts(~F.col("is_query"), shards))
+    blocked = sharded.withColumn("block", parts(F.col("is_query"), blocks))
+    tiled = blocked.selectExpr(*distinct.columns, f"shard * {blocks}L + block AS tile")
+    found = map_groups(tiled, "tile", search, "query_id bigint, vec_id bigint, score double")
     ranked = top_k(found, k, [F.desc("score"), "vec_id"], ["query_id"])
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

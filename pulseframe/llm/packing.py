@@ -80,7 +80,7 @@ def pack_documents(
     parts = map_batches(spread(texts), tokenize, _PART_SCHEMA)
     pool = F.pmod(F.xxhash64("doc_id", "lot", "start"), math.ceil((total_bytes or 1) / pool_bytes))
     pack = partial(_pack_pool, sorted(tiers), devices)
-    return map_groups(parts.withColumn("pool", pool), ["pool"], pack, _PIECE_SCHEMA)
+    return map_groups(parts.withColumn("pool", pool), "pool", pack, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

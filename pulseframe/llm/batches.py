@@ -99,6 +99,11 @@ def where_text(df: DataFrame, texts: Column, passes: Callable[[pa.Array], np.nda
     return with_derived(df, texts, lambda batch: [passes(batch)], f"{verdict} boolean").where(verdict).drop(verdict)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session asks for after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_groups(
     df: DataFrame,
     key: str,
@@ -114,7 +119,7 @@ def map_groups(
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (columns for _, parts in sorted_groups(batches, key) for columns in compute(parts))
 
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     dealt = df.repartitionById(partitions, (F.col(key) % partitions).cast("int"))
     return map_batches(dealt.sortWithinPartitions(key, *order), by_group, schema)
 

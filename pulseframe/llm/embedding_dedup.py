@@ -2,14 +2,16 @@
 
 Spark holds the top of the tree. Each distinct vector belongs to the cell of its nearest pivot, and a cell is split
 into shards of bounded size. A vector visits another shard only if neither the cell's covering radius nor the plane
-between the two pivots rules out a link. In a task, the shard's tree is traversed against itself and against the
+between the two pivots rules out a link. In a task, the shard's trees are traversed against each other and against the
 tree of each block of visitors. Links are counted and connected node by node, so a tight cluster costs no pairs.
 
 Bounds prune as far as the data cluster. On vectors spread evenly over many dimensions, the work is quadratic.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.llm.arrays import covered, list_array, ranges
-from pulseframe.llm.batches import Columns, map_batches, map_groups, sorted_groups
+from pulseframe.llm.batches import Columns, map_batches, map_groups, shuffle_partitions, sorted_groups
 from pulseframe.llm.components import smallest_in_component, stars
 from pulseframe.llm.cover_tree import CoverTree, linked_nodes
 from pulseframe.llm.vectors import ROUNDING, as_matrix, chord, directions, is_usable
@@ -27,10 +29,13 @@ from pulseframe.operators.joins import look_up
 from pulseframe.session import scratch_table
 
 MIN_COSINE = 0.9
-SHARD_ROWS = 4096
 MAX_PIVOTS = 2048
+TREE_ROWS = 4096
+# Fewer shards mean fewer visits, so shards grow with the table until their vectors have this many components.
+MAX_SHARD_VALUES = 1 << 22
 
 _BLOCK_ROWS = 1024
+_TALLIES_IN_MEMORY = 1 << 19
 # A broadcast row is taken to hold up to this many values.
 _VALUES_PER_ROW = 16
 
@@ -39,14 +44,17 @@ class _Block(NamedTuple):
     """A cover tree, with the ``rows`` of its distinct vectors in the tree's order."""
 
     tree: CoverTree
-    rows: pa.Table
+    rows: pa.RecordBatch
 
     @classmethod
-    def of(cls, rows: pa.Table, width: int) -> "_Block":
+    def of(cls, rows: pa.RecordBatch, width: int) -> "_Block":
         tree = CoverTree(as_matrix(rows["embedding"], width))
         return cls(tree, rows.drop_columns("embedding").take(tree.order))
 
 
+_Meetings = Iterator[tuple[_Block, _Block]]
+
+
 class _Cells(NamedTuple):
     """Each cell's pivot, covering radius and number of shards."""
 
@@ -56,7 +64,7 @@ class _Cells(NamedTuple):
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, shard_rows: int = SHARD_ROWS
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, tree_rows: int = TREE_ROWS
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links`` to other rows, ``component_id`` and ``kept``.
 
@@ -66,10 +74,10 @@ def near_duplicate_vectors(
     unless the component has no other. Other columns are ignored.
     """
     rows = _rows(embeddings)
-    index = _Index.of(rows, shard_rows)
+    index = _Index.of(rows, tree_rows)
     found = scratch_table(index.traverse(min_cosine, _tally_links, "node bigint, parent bigint, n bigint"))
 
-    smallest = smallest_in_component(index.nodes, found.where("parent IS NOT NULL").select("node", "parent"))
+    smallest = smallest_in_component(index.nodes, found.where("node != parent").select("node", "parent"))
     results = (
         index.nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
         .join(smallest, "node", "left")
@@ -83,9 +91,9 @@ def near_duplicate_vectors(
     )
 
 
-def threshold_pairs(embeddings: DataFrame, min_cosine: float = MIN_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def threshold_pairs(embeddings: DataFrame, min_cosine: float = MIN_COSINE, tree_rows: int = TREE_ROWS) -> DataFrame:
     """Every link between two different vectors once, as ``left_id`` and ``right_id``: the smallest id of each."""
-    return _Index.of(_rows(embeddings), shard_rows).traverse(min_cosine, _list_links, "left_id bigint, right_id bigint")
+    return _Index.of(_rows(embeddings), tree_rows).traverse(min_cosine, _list_links, "left_id bigint, right_id bigint")
 
 
 def _rows(embeddings: DataFrame) -> DataFrame:
@@ -98,38 +106,45 @@ class _Index(NamedTuple):
     nodes: DataFrame
     count: int
     width: int
+    tree_rows: int
     cells: _Cells
 
     @classmethod
-    def of(cls, rows: DataFrame, shard_rows: int) -> "_Index":
+    def of(cls, rows: DataFrame, tree_rows: int) -> "_Index":
         vectors = rows.dropna(subset="embedding").groupBy("embedding")
         counted = vectors.agg(F.count("*").alias("copies"), F.min("vec_id").alias("label"))
         nodes = scratch_table(counted.withColumn("node", F.monotonically_increasing_id()))
         count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-        return cls(nodes, count, width, _fit_cells(nodes, count, width, shard_rows))
+        tasks = shuffle_partitions(rows.sparkSession)
+        shard_rows = min(max(count // tasks, tree_rows), math.ceil(MAX_SHARD_VALUES / width))
+        return cls(nodes, count, width, tree_rows, _fit_cells(nodes, count, width, shard_rows))
 
     def traverse(self, min_cosine: float, report: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
-        """``report`` on each shard with itself, and with each block of its visitors."""
+        """``report`` on the pairs of trees that meet in each shard."""
         if not -1 <= min_cosine <= 1:
             raise ValueError("min_cosine must be from -1 to 1")
         route = partial(_route, self.nodes.sparkSession.sparkContext.broadcast(self.cells), min_cosine)
         routed = map_batches(self.nodes, route, f"{self.nodes.schema.toDDL()}, home int, shards array<int>")
         placed = routed.withColumn("shard", F.explode("shards")).withColumn("visits", F.expr("int(shard != home)"))
-        meet = partial(_meet, partial(report, min_cosine), self.width)
+        meet = partial(_meet, partial(report, min_cosine), self.width, self.tree_rows)
         return map_groups(placed.drop("home", "shards"), "shard", meet, schema, order=["visits"])
 
 
 def _meet(
-    report: Callable[[_Block, _Block], Iterator[Columns]], width: int, batches: Iterator[pa.RecordBatch]
+    report: Callable[[_Meetings], Iterator[Columns]], width: int, tree_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    host = None
-    for visits, parts in sorted_groups(batches, "visits"):
-        if not visits:
-            host = _Block.of(pa.Table.from_batches(parts), width)
-            yield from report(host, host)
-        elif host:
-            for visitors in _in_blocks(parts):
-                yield from report(_Block.of(pa.table(visitors), width), host)
+    def meetings() -> _Meetings:
+        hosts = []
+        for visits, parts in sorted_groups(batches, "visits"):
+            if not visits:
+                for residents in pa.Table.from_batches(parts).combine_chunks().to_batches(tree_rows):
+                    hosts.append(_Block.of(residents, width))
+                    yield from product(hosts[-1:], hosts)
+            elif hosts:
+                for visitors in _in_blocks(parts):
+                    yield from product([_Block.of(visitors, width)], hosts)
+
+    return report(meetings())
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +193,32 @@ def _route(cells: Broadcast, min_cosine: float, batches: Iterator[pa.RecordBatch
         yield *rows.columns, home, list_array(shard[goes], np.bincount(row[goes], minlength=len(rows)))
 
 
-def _tally_links(min_cosine: float, left: _Block, right: _Block) -> Iterator[Columns]:
-    """Rows with the number ``n`` of a node's links to rows of the other block, and rows that connect two nodes."""
+def _tally_links(min_cosine: float, meetings: _Meetings) -> Iterator[Columns]:
+    """Linked nodes, each with the smallest ``parent`` that it reaches here and the number ``n`` of its links."""
+    tallies, room = [np.empty((3, 0), np.int64)], _TALLIES_IN_MEMORY
+    for left, right in meetings:
+        if (tally := _tally(min_cosine, left, right)).size:
+            tallies.append(tally)
+            room -= tally.shape[1]
+        if room <= 0:
+            tallies, room = [_summed(np.hstack(tallies))], _TALLIES_IN_MEMORY
+            if tallies[0].shape[1] >= _TALLIES_IN_MEMORY // 2:
+                yield tallies[0]
+                tallies[0] = tallies[0][:, :0]
+    yield _summed(np.hstack(tallies))
+
+
+def _summed(tallies: np.ndarray) -> np.ndarray:
+    nodes = np.unique(tallies[:2])
+    summed = np.stack([nodes, nodes, np.zeros_like(nodes)])
+    children, roots = stars(*tallies[:2])
+    summed[1, np.searchsorted(nodes, children)] = roots
+    np.add.at(summed[2], np.searchsorted(nodes, tallies[0]), tallies[2])
+    return summed
+
+
+def _tally(min_cosine: float, left: _Block, right: _Block) -> np.ndarray:
+    """Columns of a node, a node that it is connected with, and a number of its links to rows of the other block."""
     left_size, size = len(left.rows), len(left.rows) + len(right.rows)
     nodes, copies = (np.concatenate([left.rows[name], right.rows[name]]) for name in ("node", "copies"))
     copies_before, steps, links = np.append(0, np.cumsum(copies)), np.zeros(size + 1, np.int64), np.empty((2, 0), int)
@@ -197,15 +236,14 @@ def _tally_links(min_cosine: float, left: _Block, right: _Block) -> Iterator[Col
         # A tree that meets itself finds each link from both ends, and links each vector with its own copies.
         counts = counts[:left_size] - copies[:left_size]
     linked = np.flatnonzero(counts)
-    yield nodes[linked], pa.nulls(len(linked)), counts[linked]
-    children, parents = stars(*nodes[links])
-    yield children, parents, np.zeros_like(children)
+    return np.hstack([[nodes[linked], nodes[linked], counts[linked]], [*nodes[links], np.zeros_like(links[0])]])
 
 
-def _list_links(min_cosine: float, left: _Block, right: _Block) -> Iterator[Columns]:
-    for one, other in linked_nodes(left.tree, right.tree, min_cosine):
-        lefts, other = ranges(left.tree.first[one], left.tree.size[one]), np.repeat(other, left.tree.size[one])
-        partners = right.tree.size[other]
-        lefts, rights = np.repeat(lefts, partners), ranges(right.tree.first[other], partners)
-        once = lefts < rights if left is right else ...
-        yield left.rows["label"].take(lefts[once]), right.rows["label"].take(rights[once])
+def _list_links(min_cosine: float, meetings: _Meetings) -> Iterator[Columns]:
+    for left, right in meetings:
+        for one, other in linked_nodes(left.tree, right.tree, min_cosine):
+            lefts, other = ranges(left.tree.first[one], left.tree.size[one]), np.repeat(other, left.tree.size[one])
+            partners = right.tree.size[other]
+            lefts, rights = np.repeat(lefts, partners), ranges(right.tree.first[other], partners)
+            once = lefts < rights if left is right else ...
+            yield left.rows["label"].take(lefts[once]), right.rows["label"].take(rights[once])

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pulseframe.llm import embedding_dedup
 from pulseframe.llm.cover_tree import CoverTree, linked_nodes
 from pulseframe.llm.embedding_dedup import near_duplicate_vectors, threshold_pairs
 from tests.llm.brute_force import cosine_links, smallest_reachable
@@ -51,20 +53,31 @@ def test_a_tight_cluster_is_one_pair_of_nodes():
     assert [len(one) for one, _ in linked_nodes(tree, tree, 0.9)] == [1]
 
 
-@pytest.mark.parametrize(("width", "shard_rows"), [(3, 25), (24, 60), (24, 4096)])
-def test_links_and_components_are_exact_however_the_vectors_are_sharded(spark, width, shard_rows):
+@pytest.mark.parametrize(("width", "shard_rows", "tree_rows"), [(3, 25, 25), (24, 60, 16), (24, 4096, 4096)])
+def test_links_and_components_are_exact_in_any_shards(spark, monkeypatch, width, shard_rows, tree_rows):
+    monkeypatch.setattr(embedding_dedup, "MAX_SHARD_VALUES", shard_rows * width)
     vectors = clusters(500, width, seed=width)
     links = cosine_links(vectors, 0.9)
     groups = smallest_reachable(range(500), np.argwhere(links).tolist())
-    rows = near_duplicate_vectors(embeddings(spark, vectors.tolist()), shard_rows=shard_rows).collect()
+    rows = near_duplicate_vectors(embeddings(spark, vectors.tolist()), tree_rows=tree_rows).collect()
     assert sorted(rows) == [(row, links[row].sum() - 1, groups[row], groups[row] == row) for row in range(500)]
 
 
+def test_a_task_hands_on_its_tallies_when_they_fill_its_memory(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TALLIES_IN_MEMORY", 12)
+    rows = pa.record_batch({"node": range(20), "copies": [2] * 20, "embedding": [[99.0, n] for n in range(20)]})
+    host, *visitors = (embedding_dedup._Block.of(rows.slice(first, 2), 2) for first in range(0, 20, 2))
+    parts = list(embedding_dedup._tally_links(0.9, ((block, host) for block in visitors)))
+    nodes, parents, counts = np.hstack(parts)
+    assert len(parts) > 2 and set(parents) == {0}
+    assert np.bincount(nodes, counts).tolist() == [36] * 2 + [4] * 18
+
+
 def test_pairs_name_each_distinct_vector_by_its_smallest_id(spark):
     vectors = clusters(200, 8)
     firsts = np.sort(np.unique(vectors, axis=0, return_index=True)[1])
     expected = firsts[np.argwhere(np.triu(cosine_links(vectors[firsts], 0.9), 1))].tolist()
-    pairs = threshold_pairs(embeddings(spark, vectors.tolist()), shard_rows=40).collect()
+    pairs = threshold_pairs(embeddings(spark, vectors.tolist()), tree_rows=20).collect()
     assert sorted(map(sorted, pairs)) == expected
 
 

@@ -22,8 +22,9 @@ from pulseframe.sources.tables import write_table
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likelier clean than junk or toxic, as the labelled ones teach. Empty ones go."""
-    return drop_low_quality(docs, fit_quality_model(docs, read_ratings(spark, sf_dir)), CLEAN_GRADE)
+    """Keep the documents that are likelier clean than junk or toxic, as the corpus's labels teach. Empty ones go."""
+    model = fit_quality_model(read_corpus_table(spark, sf_dir, "documents"), read_ratings(spark, sf_dir))
+    return drop_low_quality(docs, model, CLEAN_GRADE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

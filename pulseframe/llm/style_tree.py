@@ -31,6 +31,9 @@ MIN_IMPORTANCE = 0.25
 # With more styles, a node's importance rests more on its presentation and less on what lies below it.
 ATTENUATION = 0.9
 
+# Short blocks of words that differ only in their numbers, such as dates and counters, are the same feature.
+_MAX_CAPTION_CHARACTERS = 200
+
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _RATINGS = ("parent", "role", "styles", "presentation", "content", "characters", "link_share")
 _OUTLINE_SCHEMA = (
@@ -67,15 +70,20 @@ def style_nodes(outlines: DataFrame) -> DataFrame:
     is spread over the pages, averaged by length. Both are relative to one page more than were seen, so that two
     pages that agree are weak evidence of a template.
     """
+
+    def feature(node: Column, value: Column, characters: Column | int, links: Column | int) -> Column:
+        fields = {"node": node, "feature": value, "characters": characters, "links": links}
+        return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+
+    def block(owner: Column, text: Column) -> Column:
+        is_caption = (F.length(text) <= _MAX_CAPTION_CHARACTERS) & text.rlike(r"\p{L}{4}")
+        pattern = F.when(is_caption, F.regexp_replace(text, r"\b[0-9]+\b", "0")).otherwise(text)
+        return feature(F.col("boxes")[owner].node, F.xxhash64(pattern), F.length(text), 0)
+
     # A feature is a node's style, which has no characters, or one of its blocks.
-    features = outlines.selectExpr(
-        "xxhash64(layout, texts) AS page",
-        """inline(concat(
-            zip_with(boxes, looks, (box, look) -> struct(
-                box.node AS node, look.style AS feature, 0 AS characters, look.link_characters AS links)),
-            zip_with(owners, texts, (owner, text) -> struct(
-                boxes[owner].node AS node, xxhash64(text) AS feature, length(text) AS characters, 0 AS links))))""",
-    )
+    styles = F.zip_with("boxes", "looks", lambda box, look: feature(box.node, look.style, 0, look.link_characters))
+    page = F.xxhash64("layout", "texts")
+    features = outlines.select(page, F.inline(F.concat(styles, F.zip_with("owners", "texts", block))))
     spreads = features.distinct().groupBy("node", "feature", "characters")
     nodes = spreads.agg(F.count("*").alias("pages"), F.sum("links").alias("links")).groupBy("node")
     sums = nodes.agg(

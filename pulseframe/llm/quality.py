@@ -4,6 +4,7 @@ One weight per hashed text feature gives a document a score. All grades share it
 the logistic function of the score minus that grade's threshold, and the thresholds ascend.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.llm.arrays import SCATTER, TextBytes, changes, list_array, overlapping, true_runs
-from pulseframe.llm.batches import Columns, where_text, with_derived
+from pulseframe.llm.batches import Columns, map_batches, where_text, with_derived
 from pulseframe.llm.documents import document_key, training_sample, whole_text
 from pulseframe.operators.reshape import spread
+from pulseframe.session import materialize
 
 # The bounds of the training sample.
 MAX_EXAMPLES = 12_000
@@ -110,32 +112,43 @@ def fit_quality_model(
         text, bucket = hashed_features(texts)
         return [list_array(bucket.astype(np.int32), np.bincount(text, minlength=len(texts)))]
 
-    hashed = with_derived(sample, F.col("text"), bucket_lists, "buckets array<int>")
-    examples = hashed.drop("text").toArrow().sort_by("key")
-    grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
+    examples = materialize(with_derived(sample, F.col("text"), bucket_lists, "buckets array<int>").drop("text"))
+    grade_sizes = dict(sorted(examples.groupBy("label").count().collect()))
+    grades = np.array(list(grade_sizes))
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-
-    buckets = _telling_buckets([examples["buckets"].filter(levels == level) for level in range(len(grades))])
-    columns = pc.index_in(pc.list_flatten(examples["buckets"]), pa.array(buckets, pa.int32()))
-    texts = np.repeat(np.arange(len(levels), dtype=np.int32), pc.list_value_length(examples["buckets"]))
-    features = Features(texts[columns.is_valid().to_numpy()], columns.drop_null().to_numpy())
-    thresholds, weights = fit_cumulative_logit(features, levels, len(buckets))
+    buckets = _telling_buckets(examples, grade_sizes)
+
+    def column_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        column_of = np.full(2**HASH_BITS, -1, np.int32)
+        column_of[buckets] = np.arange(len(buckets))
+        for batch in batches:
+            found = (column_of[listed.values] for listed in batch["buckets"])
+            yield batch["key"], batch["label"], [columns[columns >= 0] for columns in found]
+
+    matrix = map_batches(examples, column_lists, "key bigint, label int, columns array<int>").toArrow().sort_by("key")
+    texts = np.repeat(np.arange(len(matrix)), pc.list_value_length(matrix["columns"]))
+    features = Features(texts, pc.list_flatten(matrix["columns"]).to_numpy().astype(np.intp))
+    thresholds, weights = fit_cumulative_logit(features, np.searchsorted(grades, matrix["label"]), len(buckets))
     return QualityModel(grades, thresholds, buckets, weights)
 
 
-def _telling_buckets(lists_by_grade: list[pa.ChunkedArray]) -> np.ndarray:
+def _telling_buckets(examples: DataFrame, grade_sizes: dict[int, int]) -> np.ndarray:
     """The buckets whose presence depends on the grade. Leaving out the rest keeps long texts from gathering noise."""
-    counts = [np.bincount(pc.list_flatten(lists), minlength=2**HASH_BITS).astype(np.int32) for lists in lists_by_grade]
-    seen = np.flatnonzero(sum(counts) > 1)
-    present = np.array([count[seen] for count in counts])
-    sizes = np.array([[len(lists)] for lists in lists_by_grade])
-    evidence = np.zeros(len(seen))
-    for observed in (present, sizes - present):
-        expected = observed.sum(axis=0) * sizes / sizes.sum()
-        ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-        evidence += 2 * (observed * np.log(ratio)).sum(axis=0)
-    return seen[evidence >= MIN_EVIDENCE]
+    total = sum(grade_sizes.values())
+
+    def departure(observed: str, expected: str) -> str:
+        return f"zeroifnull(({observed}) * ln(try_divide({observed}, {expected})))"
+
+    cells = (
+        departure(f"count_if(label = {grade})", f"count(*) * {size} / {total}")
+        + " + "
+        + departure(f"{size} - count_if(label = {grade})", f"({total} - count(*)) * {size} / {total}")
+        for grade, size in grade_sizes.items()
+    )
+    occurrences = examples.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    telling = occurrences.agg(F.expr(f"2 * ({' + '.join(cells)}) AS evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
+    return np.sort(telling.toArrow()["bucket"])
 
 
 def fit_cumulative_logit(features: Features, levels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +156,7 @@ def fit_cumulative_logit(features: Features, levels: np.ndarray, width: int) ->
 
     Every level from 0 to the highest occurs. The thresholds stay in order because their gaps are learned as logarithms.
     """
-    text, column = (indexes.astype(np.int64) for indexes in features)
+    text, column = features
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     start, cuts = np.log(below / (1 - below)), len(below)
     # Scores are measured from that of the average text, which uncouples the weights from the thresholds.

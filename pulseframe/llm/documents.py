@@ -3,18 +3,15 @@
 Either may be null, and ids may repeat. Rows that agree in both are the same document.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.operators.reshape import small_table, top_k
+from pulseframe.operators.joins import look_up
+from pulseframe.operators.reshape import small_table
+from pulseframe.session import materialize
 
 LAST_ID = 2**63 - 1
 
-# Spark applies a limit per group before the shuffle only up to this size, so larger ones are split into lanes.
-_MAX_LIMIT_IN_TASKS = 1000
-
 
 def whole_text(column: str = "text") -> Column:
     """A text that Python can decode: null is empty, and invalid UTF-8 becomes replacement characters."""
@@ -45,12 +42,13 @@ def training_sample(
         .groupBy("key", "size")
         .agg(F.min("label").alias("label"))
     )
+    turn = F.col("key")
     if balanced:
-        lanes = math.ceil(max_rows / _MAX_LIMIT_IN_TASKS)
-        dealt = candidates.withColumn("lane", F.pmod("key", F.lit(lanes)))
-        candidates = top_k(dealt, math.ceil(max_rows / lanes), ["key"], ["label", "lane"])
+        # Keys are spread evenly, so this is about a document's rank among those of its label.
+        candidates = look_up(candidates, materialize(labelled.groupBy("label").count()), ["label"])
+        turn = (turn / 2.0**64 + 0.5) * F.col("count")
     drawn, room = [], max_bytes
-    for row in candidates.orderBy(["place", "key"] if balanced else "key").take(max_rows):
+    for row in candidates.orderBy(turn, "key").take(max_rows):
         if row.size <= room:
             drawn.append((row.key, row.label))
             room -= row.size

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pulseframe.operators.scaling import Scaling, fit_scaling
 from pulseframe.session import cached, map_concurrently
 
-MAX_ITERATIONS = 100
-# A third fewer scans than MLlib's default takes, for an objective within about 1e-5 of its minimum.
+# Most fits reach the tolerance in 10 to 100 iterations. A weak L1 penalty on overlapping features and few rows needs
+# more to bring the objective within 1e-4 of its minimum.
+MAX_ITERATIONS = 400
 TOLERANCE = 1e-5
 
 # Every iteration is a Spark job, and a task with fewer rows than this costs more to start than to run.

@@ -12,10 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.llm.arrays import SCATTER, TextBytes, changes, list_array, overlapping, true_runs
+from pulseframe.llm.arrays import SCATTER, TextBytes, changes, list_array, overlapping, ranges, true_runs
 from pulseframe.llm.batches import Columns, map_batches, where_text, with_derived
 from pulseframe.llm.documents import document_key, training_sample, whole_text
 from pulseframe.operators.reshape import spread
@@ -29,13 +29,17 @@ HASH_BITS = 22
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 # A share, such as that of capitals in a text, is one feature for each of these levels that it reaches.
 SHARE_LEVELS = np.array([0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
+# A bucket is one feature for each of these numbers of hits per word that it reaches. That tells a text which is full
+# of insults from a long one in which a word happens to begin like one.
+DENSITY_LEVELS = np.array([0, 0.001, 0.003, 0.01])
 
-# A feature gets a weight if its G statistic against the grades reaches this; chance does so once in some 20,000.
-MIN_EVIDENCE = 20.0
+# A feature gets a weight if its G statistic against the grades reaches this; chance does so once in some 5,000.
+MIN_EVIDENCE = 17.0
 RIDGE = 0.3
 STEPS = 300
 LEARNING_RATE = 0.1
 
+_DENSITIES = len(DENSITY_LEVELS)
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 # Capitals, digits and other letters are one kind of byte each. Every other byte is a kind of its own.
 _KINDS = [ord("A" if c.isupper() else "0" if c.isdigit() else "a" if c.isalpha() else c) for c in map(chr, range(128))]
@@ -51,7 +55,20 @@ class Features(NamedTuple):
 
 
 def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
-    """The hash buckets, if ``wanted``, of each text's words, word beginnings, and shares of byte kinds and repeats."""
+    """Each text's words, word beginnings, and shares of byte kinds and repeats, if their hash bucket is ``wanted``.
+
+    A bucket has consecutive columns, one for each of the ``DENSITY_LEVELS``.
+    """
+    return _with_lower_densities(*_peak_features(texts, wanted))
+
+
+def _with_lower_densities(text: np.ndarray, peak: np.ndarray) -> Features:
+    level = peak % _DENSITIES
+    return Features(np.repeat(text, level + 1), ranges(peak - level, level + 1))
+
+
+def _peak_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
+    """Of each bucket's :func:`hashed_features` only the one of the highest density, which implies the others."""
     lowered = TextBytes.of(pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " "))
     starts, ends = true_runs(_IS_LETTER[lowered.data])
     word_counts, sizes = np.diff(np.searchsorted(starts, lowered.offsets)), ends - starts
@@ -73,26 +90,35 @@ def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Featur
         bucket = ((mixed ^ mixed >> np.uint64(32)) * SCATTER >> np.uint64(64 - HASH_BITS)).view(np.int64)
         entries.append((text << HASH_BITS | bucket)[... if wanted is None else wanted[bucket]])
     entries = np.sort(np.concatenate(entries))
-    return Features(*np.divmod(entries[changes(entries)], 2**HASH_BITS))
+    firsts = np.flatnonzero(changes(entries))
+    text, bucket = np.divmod(entries[firsts], 2**HASH_BITS)
+    density = np.diff(firsts, append=len(entries)) / np.maximum(word_counts, 1)[text]
+    return Features(text, bucket * _DENSITIES + np.searchsorted(DENSITY_LEVELS, density, "right") - 1)
+
+
+def _restricted(features: Features, columns: np.ndarray) -> Features:
+    """The entries in the ascending ``columns``, which are numbered anew from 0."""
+    known = np.isin(features.column, columns, kind="table")
+    return Features(features.text[known], np.searchsorted(columns, features.column[known]))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of the ascending ``buckets``."""
+    """The ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of the ascending ``columns``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    buckets: np.ndarray
+    columns: np.ndarray
     weights: np.ndarray
 
     @cached_property
     def _is_weighted(self) -> np.ndarray:
-        return np.bincount(self.buckets, minlength=2**HASH_BITS) > 0
+        return np.bincount(self.columns // _DENSITIES, minlength=2**HASH_BITS) > 0
 
     def reaching(self, texts: pa.Array) -> np.ndarray:
         """For each text and grade, the probability of that grade or a higher one."""
-        text, bucket = hashed_features(texts, self._is_weighted)
-        scores = np.bincount(text, self.weights[np.searchsorted(self.buckets, bucket)], len(texts))
+        text, column = _restricted(hashed_features(texts, self._is_weighted), self.columns)
+        scores = np.bincount(text, self.weights[column], len(texts))
         return _logistic(scores[:, None] - np.append(-np.inf, self.thresholds))
 
 
@@ -108,47 +134,55 @@ def fit_quality_model(
     sizes = docs.select("doc_id", document_key().alias("key"), F.octet_length("text").alias("size"))
     sample = training_sample(docs, sizes.join(lowest, "doc_id"), max_examples, max_bytes)
 
-    def bucket_lists(texts: pa.Array) -> Columns:
-        text, bucket = hashed_features(texts)
-        return [list_array(bucket.astype(np.int32), np.bincount(text, minlength=len(texts)))]
+    def peak_lists(texts: pa.Array) -> Columns:
+        return [_as_lists(_peak_features(texts), len(texts))]
 
-    examples = materialize(with_derived(sample, F.col("text"), bucket_lists, "buckets array<int>").drop("text"))
+    examples = materialize(with_derived(sample, F.col("text"), peak_lists, "peaks array<int>").drop("text"))
     grade_sizes = dict(sorted(examples.groupBy("label").count().collect()))
     grades = np.array(list(grade_sizes))
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-    buckets = _telling_buckets(examples, grade_sizes)
+    columns = _telling_columns(examples, grade_sizes)
 
     def column_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        column_of = np.full(2**HASH_BITS, -1, np.int32)
-        column_of[buckets] = np.arange(len(buckets))
         for batch in batches:
-            found = (column_of[listed.values] for listed in batch["buckets"])
-            yield batch["key"], batch["label"], [columns[columns >= 0] for columns in found]
+            peaks, ends = batch["peaks"].flatten().to_numpy(), np.cumsum(batch["peaks"].value_lengths())
+            hits = np.flatnonzero(np.isin(peaks // _DENSITIES, columns // _DENSITIES, kind="table"))
+            features = _with_lower_densities(np.searchsorted(ends, hits, "right"), peaks[hits])
+            yield batch["key"], batch["label"], _as_lists(_restricted(features, columns), len(batch))
 
     matrix = map_batches(examples, column_lists, "key bigint, label int, columns array<int>").toArrow().sort_by("key")
     texts = np.repeat(np.arange(len(matrix)), pc.list_value_length(matrix["columns"]))
     features = Features(texts, pc.list_flatten(matrix["columns"]).to_numpy().astype(np.intp))
-    thresholds, weights = fit_cumulative_logit(features, np.searchsorted(grades, matrix["label"]), len(buckets))
-    return QualityModel(grades, thresholds, buckets, weights)
+    thresholds, weights = fit_cumulative_logit(features, np.searchsorted(grades, matrix["label"]), len(columns))
+    return QualityModel(grades, thresholds, columns, weights)
+
+
+def _as_lists(features: Features, texts: int) -> pa.ListArray:
+    return list_array(features.column.astype(np.int32), np.bincount(features.text, minlength=texts))
 
 
-def _telling_buckets(examples: DataFrame, grade_sizes: dict[int, int]) -> np.ndarray:
-    """The buckets whose presence depends on the grade. Leaving out the rest keeps long texts from gathering noise."""
+def _telling_columns(examples: DataFrame, grade_sizes: dict[int, int]) -> np.ndarray:
+    """The columns whose presence depends on the grade. Leaving out the rest keeps long texts from gathering noise."""
     total = sum(grade_sizes.values())
 
     def departure(observed: str, expected: str) -> str:
         return f"zeroifnull(({observed}) * ln(try_divide({observed}, {expected})))"
 
-    cells = (
-        departure(f"count_if(label = {grade})", f"count(*) * {size} / {total}")
-        + " + "
-        + departure(f"{size} - count_if(label = {grade})", f"({total} - count(*)) * {size} / {total}")
-        for grade, size in grade_sizes.items()
-    )
-    occurrences = examples.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket")
-    telling = occurrences.agg(F.expr(f"2 * ({' + '.join(cells)}) AS evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return np.sort(telling.toArrow()["bucket"])
+    def evidence(level: int) -> Column:
+        has = f"peak % {_DENSITIES} >= {level}"
+        cells = []
+        for grade, size in grade_sizes.items():
+            observed, expected = f"count_if({has} AND label = {grade})", f"count_if({has}) * {size} / {total}"
+            cells += [departure(observed, expected), departure(f"{size} - {observed}", f"{size} - {expected}")]
+        return 2 * F.expr(" + ".join(cells))
+
+    peaks = examples.select("label", F.explode("peaks").alias("peak"))
+    buckets = peaks.groupBy(F.expr(f"peak DIV {_DENSITIES}").alias("bucket"))
+    tested = buckets.agg(F.array(*map(evidence, range(_DENSITIES))).alias("levels"))
+    levels = tested.select("bucket", F.posexplode("levels").alias("level", "evidence"))
+    telling = levels.where(F.col("evidence") >= MIN_EVIDENCE).select(F.col("bucket") * _DENSITIES + F.col("level"))
+    return np.sort(telling.toArrow()[0])
 
 
 def fit_cumulative_logit(features: Features, levels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,19 @@ def test_held_out_documents_get_their_grades(corpus, model):
     assert grade_documents(corpus, model, min_grade=3).where("selected").count() == 600
 
 
+def test_a_word_that_all_texts_hold_counts_by_its_density(spark):
+    rng = random.Random(1)
+    texts = [prose(rng, 600) + " numbskull" * (1 if number % 2 else 12) for number in range(200)]
+    docs, rated = documents(spark, texts), ratings(spark, [(number, number % 2) for number in range(120)])
+    kept = drop_low_quality(docs.where("doc_id >= 120"), fit_quality_model(docs, rated), min_grade=1)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(121, 200, 2))
+
+
+def test_grades_that_no_feature_tells_apart_give_their_shares(spark):
+    docs, rated = documents(spark, ["The same text."] * 4), ratings(spark, enumerate([0, 1, 1, 1]))
+    assert grade_documents(docs, fit_quality_model(docs, rated), 1).first()[-2] == pytest.approx(0.75, abs=0.01)
+
+
 def test_a_saved_model_gives_the_same_probabilities(spark, model, tmp_path):
     save_model(spark, model, f"{tmp_path}/quality.npz")
     reloaded, texts = load_model(spark, QualityModel, f"{tmp_path}/quality.npz"), pa.array(ODD_TEXTS[1:])

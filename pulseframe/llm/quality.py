@@ -135,7 +135,8 @@ def fit_quality_model(
     sample = training_sample(docs, sizes.join(lowest, "doc_id"), max_examples, max_bytes)
 
     def peak_lists(texts: pa.Array) -> Columns:
-        return [_as_lists(_peak_features(texts), len(texts))]
+        text, peak = _peak_features(texts)
+        return [list_array(peak.astype(np.int32), np.bincount(text, minlength=len(texts)))]
 
     examples = materialize(with_derived(sample, F.col("text"), peak_lists, "peaks array<int>").drop("text"))
     grade_sizes = dict(sorted(examples.groupBy("label").count().collect()))
@@ -143,25 +144,25 @@ def fit_quality_model(
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
     columns = _telling_columns(examples, grade_sizes)
+    # The fit too reads one entry per text and bucket, which stands for the telling columns that it implies.
+    peaks = np.unique(ranges(columns, _DENSITIES - columns % _DENSITIES))
+    implied = _restricted(_with_lower_densities(np.arange(len(peaks)), peaks), columns)
 
     def column_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        number_of = np.full(_DENSITIES << HASH_BITS, -1, np.int32)
+        number_of[peaks] = np.arange(len(peaks))
         for batch in batches:
-            peaks, ends = batch["peaks"].flatten().to_numpy(), np.cumsum(batch["peaks"].value_lengths())
-            hits = np.flatnonzero(np.isin(peaks // _DENSITIES, columns // _DENSITIES, kind="table"))
-            features = _with_lower_densities(np.searchsorted(ends, hits, "right"), peaks[hits])
-            yield batch["key"], batch["label"], _as_lists(_restricted(features, columns), len(batch))
+            found = (number_of[listed.values] for listed in batch["peaks"])
+            yield batch["key"], batch["label"], [numbers[numbers >= 0] for numbers in found]
 
     matrix = map_batches(examples, column_lists, "key bigint, label int, columns array<int>").toArrow().sort_by("key")
     texts = np.repeat(np.arange(len(matrix)), pc.list_value_length(matrix["columns"]))
     features = Features(texts, pc.list_flatten(matrix["columns"]).to_numpy().astype(np.intp))
-    thresholds, weights = fit_cumulative_logit(features, np.searchsorted(grades, matrix["label"]), len(columns))
+    levels = np.searchsorted(grades, matrix["label"])
+    thresholds, weights = fit_cumulative_logit(features, levels, len(columns), implied)
     return QualityModel(grades, thresholds, columns, weights)
 
 
-def _as_lists(features: Features, texts: int) -> pa.ListArray:
-    return list_array(features.column.astype(np.int32), np.bincount(features.text, minlength=texts))
-
-
 def _telling_columns(examples: DataFrame, grade_sizes: dict[int, int]) -> np.ndarray:
     """The columns whose presence depends on the grade. Leaving out the rest keeps long texts from gathering noise."""
     total = sum(grade_sizes.values())
@@ -185,29 +186,42 @@ def _telling_columns(examples: DataFrame, grade_sizes: dict[int, int]) -> np.nda
     return np.sort(telling.toArrow()[0])
 
 
-def fit_cumulative_logit(features: Features, levels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_logit(
+    features: Features, levels: np.ndarray, width: int, implied: Features | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and ``width`` weights that maximize the penalized likelihood of ``levels``, found by Adam.
 
     Every level from 0 to the highest occurs. The thresholds stay in order because their gaps are learned as logarithms.
+    ``implied`` pairs each column of ``features`` with the weights that it adds up; by default, just its own.
     """
     text, column = features
+    source, target = implied or (np.arange(width),) * 2
+    firsts, sizes = np.flatnonzero(changes(text)), np.bincount(text, minlength=len(levels))
+
+    def per_text(weights: np.ndarray) -> np.ndarray:
+        sums = np.add.reduceat(np.bincount(source, weights[target]).take(column), firsts)
+        return np.bincount(text[firsts], sums, len(levels))
+
+    def per_weight(values: np.ndarray) -> np.ndarray:
+        return np.bincount(target, np.bincount(column, np.repeat(values, sizes), len(source))[source], width)
+
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     start, cuts = np.log(below / (1 - below)), len(below)
     # Scores are measured from that of the average text, which uncouples the weights from the thresholds.
-    frequency = np.bincount(column, minlength=width) / len(levels)
+    frequency = per_weight(np.ones(len(levels))) / len(levels)
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.cumsum(np.append(parameters[0], np.exp(parameters[1:cuts]))), parameters[cuts:]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         thresholds, weights = unpack(parameters)
-        scores = np.bincount(text, weights[column], len(levels)) - frequency @ weights
+        scores = per_text(weights) - frequency @ weights
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         reaches, exceeds = _logistic(scores - bounds[levels]), _logistic(scores - bounds[levels + 1])
         squeeze = 1 / np.expm1(np.diff(bounds))[levels]
         by_threshold = np.bincount(levels, 1 - reaches + squeeze)[1:] - np.bincount(levels, exceeds + squeeze)[:-1]
         by_score = reaches + exceeds - 1
-        by_weight = np.bincount(column, by_score[text], width) - frequency * by_score.sum() + RIDGE * weights
+        by_weight = per_weight(by_score) - frequency * by_score.sum() + RIDGE * weights
         return np.append(np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds)), by_weight)
 
     parameters = np.concatenate([start[:1], np.log(np.diff(start)), np.zeros(width)])

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +23,9 @@ TOLERANCE = 1e-5
 # Every iteration is a Spark job, and a task with fewer rows than this costs more to start than to run.
 MIN_ROWS_PER_TASK = 50_000
 
+# MLlib caches its own copy of the rows for each fit that is running.
+CONCURRENT_FITS = 16
+
 # With one class only, the best intercept is infinite. This one is as good to the last digit of a probability.
 CERTAIN_LOG_ODDS = 40.0
 
@@ -99,34 +104,59 @@ class Fit(NamedTuple):
     objective: float
 
 
+class _TrainingSet(NamedTuple):
+    """Examples with their own scaling, and as standardized ``vectors`` beside a ``label``."""
+
+    class_sizes: tuple[int, int]
+    scaling: Scaling
+    vectors: DataFrame
+
+    @classmethod
+    def of(cls, examples: DataFrame, features: Sequence[str], label: str) -> "_TrainingSet":
+        class_sizes = tuple(examples.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
+        scaling = fit_scaling(examples, features)
+        if not all(map(math.isfinite, scaling.means + scaling.stds)):
+            raise ValueError("The examples have features that aren't finite")
+        width = {"ml_attr": {"num_attrs": len(features)}}
+        vector = array_to_vector(scaling.as_array()).alias("features", metadata=width)
+        tasks = max(math.ceil(sum(class_sizes) / MIN_ROWS_PER_TASK), 1)
+        return cls(class_sizes, scaling, examples.select(F.col(label).alias("label"), vector).coalesce(tasks))
+
+    def fit(self, penalty: Penalty) -> Fit:
+        if not all(self.class_sizes):
+            zeros = (0.0,) * len(self.scaling.features)
+            intercept = CERTAIN_LOG_ODDS if self.class_sizes[1] else -CERTAIN_LOG_ODDS
+            return Fit(LogisticModel(self.scaling, zeros, intercept, penalty), self.class_sizes, 0.0)
+        estimator = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        fitted = estimator.setRegParam(penalty.reg_param).setElasticNetParam(penalty.elastic_net).fit(self.vectors)
+        model = LogisticModel(self.scaling, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, penalty)
+        return Fit(model, self.class_sizes, fitted.summary.objectiveHistory[-1])
+
+
+def fit_penalties_on_each(
+    tables: Sequence[DataFrame], features: Sequence[str], label: str, penalties: Sequence[Penalty]
+) -> list[dict[Penalty, Fit]]:
+    """For each table of examples, a model per penalty, all from one cache of its vectors. An empty table has no fits.
+
+    A table is materialized, has complete features and labels 0 and 1, and is standardized by its own rows. The fits of
+    all tables share one queue. Weak penalties need the most iterations, so they start first and the rest run beside.
+    """
+    spark = tables[0].sparkSession
+    sets = map_concurrently(spark, lambda examples: _TrainingSet.of(examples, features, label), tables)
+    filled = [number for number, examples in enumerate(sets) if any(examples.class_sizes)]
+    queue = list(product(sorted(penalties, key=lambda penalty: (penalty.reg_param, -penalty.elastic_net)), filled))
+    with ExitStack() as caches:
+        for number in filled:
+            caches.enter_context(cached(sets[number].vectors))
+        fits = dict(zip(queue, map_concurrently(spark, lambda job: sets[job[1]].fit(job[0]), queue, CONCURRENT_FITS)))
+    return [{each: fits[each, number] for each in penalties if number in filled} for number in range(len(sets))]
+
+
 def fit_penalties(
     examples: DataFrame, features: Sequence[str], label: str, penalties: Sequence[Penalty]
 ) -> dict[Penalty, Fit]:
-    """Fit a model per penalty, side by side on the same cached vectors. Without examples there are no fits.
-
-    ``examples`` is materialized, has complete features and labels 0 and 1, and is standardized by its own rows.
-    """
-    class_sizes = tuple(examples.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
-    if not any(class_sizes):
-        return {}
-    scaling = fit_scaling(examples, features)
-    if not all(map(math.isfinite, scaling.means + scaling.stds)):
-        raise ValueError("The examples have features that aren't finite")
-    if not all(class_sizes):
-        constant = (0.0,) * len(features), CERTAIN_LOG_ODDS if class_sizes[1] else -CERTAIN_LOG_ODDS
-        return {penalty: Fit(LogisticModel(scaling, *constant, penalty), class_sizes, 0.0) for penalty in penalties}
-
-    vector = array_to_vector(scaling.as_array()).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})
-    vectors = examples.select(label, vector).coalesce(math.ceil(sum(class_sizes) / MIN_ROWS_PER_TASK))
-
-    def fit(penalty: Penalty) -> Fit:
-        estimator = LogisticRegression(labelCol=label, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        fitted = estimator.setRegParam(penalty.reg_param).setElasticNetParam(penalty.elastic_net).fit(vectors)
-        model = LogisticModel(scaling, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, penalty)
-        return Fit(model, class_sizes, fitted.summary.objectiveHistory[-1])
-
-    with cached(vectors):
-        return dict(zip(penalties, map_concurrently(examples.sparkSession, fit, penalties)))
+    """:func:`fit_penalties_on_each` for one table."""
+    return fit_penalties_on_each([examples], features, label, penalties)[0]
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: Penalty) -> LogisticModel:

@@ -3,11 +3,14 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 STATUS_FILE = "_STATUS"
+# Like every name with a leading underscore, this one is hidden from Spark's readers.
+ARCHIVE_FOLDER = "_earlier"
 
 
 def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -35,6 +38,19 @@ def first_data_files(spark: SparkSession, location: str, limit: int) -> list[str
     return found
 
 
+def archive(spark: SparkSession, location: str) -> None:
+    """Keep whatever lies at ``location`` under ``_earlier/<UTC time>/`` beside it, so that a new version can go there.
+
+    Spark's overwrite mode would delete it, before the new version is even computed. Nothing deletes an archive.
+    """
+    system, path = locate(spark, location)
+    if system.exists(path):
+        shelf = f"{system.makeQualified(path).getParent().toString()}/{ARCHIVE_FOLDER}"
+        _, target = locate(spark, f"{shelf}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{path.getName()}")
+        if not (system.mkdirs(target.getParent()) and system.rename(path, target)):
+            raise OSError(f"{location} exists and can't be archived in {shelf}")
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file, replacing the content of an earlier one."""
     system, path = locate(spark, location)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseframe.schema import OPTIONAL_COLUMNS, TABLE_SCHEMAS
 from pulseframe.session import map_concurrently
+from pulseframe.sources.files import archive
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -36,8 +37,9 @@ def is_table(location: str) -> bool:
 
 
 def write_table(df: DataFrame, location: str) -> DataFrame:
-    """Write ``df`` as Parquet in place of an earlier version, and return the written table."""
-    df.write.mode("overwrite").parquet(location)
+    """Write ``df`` as Parquet, and return the written table. An earlier version is archived."""
+    archive(df.sparkSession, location)
+    df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

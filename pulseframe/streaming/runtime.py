@@ -62,8 +62,8 @@ def read_csv_inbox(spark: SparkSession, inbox: str, files_per_batch: int = FILES
 def start_appending(rows: DataFrame, output: str, divide: Divider, interval: str | None) -> StreamingQuery:
     """Add every batch of ``rows`` to the tables that ``divide`` makes of it, under ``output``.
 
-    Each batch has a partition of its own, which it replaces if it runs again after a failure, so no row is lost
-    or doubled. Progress and state lie in ``output`` too, and a new start goes on from them. The stream looks
+    Each batch has a partition of its own. If it runs again after a failure it archives the first attempt, so no row
+    is lost or doubled. Progress and state lie in ``output`` too, and a new start goes on from them. The stream looks
     for input every ``interval``; without one it works off what has arrived and stops.
     """
     for name, table in divide(rows).items():
@@ -72,7 +72,9 @@ def start_appending(rows: DataFrame, output: str, divide: Divider, interval: str
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             for name, table in divide(batch).items():
-                table.write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_no}")
+                part = f"{output}/{name}/batch={batch_no}"
+                files.archive(batch.sparkSession, part)
+                table.write.parquet(part)
 
     return _start(rows, output, write_batch, "append", interval)
 
@@ -82,8 +84,9 @@ def start_updating(rows: DataFrame, output: str, keys: Sequence[str], interval:
 
     Batches take turns in the slots of two generations. The first batch of a generation also takes in all of the
     other one, whose slots are then free again. So the table's size doesn't grow with the number of batches.
+    A run only writes over slots that it filled itself, and archives those of an earlier run.
     """
-    location = f"{output}/{UPDATED_TABLE}"
+    location, own_parts = f"{output}/{UPDATED_TABLE}", set()
     _write_schema(rows, location)
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
@@ -92,7 +95,11 @@ def start_updating(rows: DataFrame, output: str, keys: Sequence[str], interval:
         if batch_no and not slot:
             earlier = _read_batches(batch.sparkSession, location, f"/generation={1 - generation}")
             versions = _latest(versions.unionByName(earlier), keys)
-        versions.write.mode("overwrite").parquet(f"{location}/generation={generation}/slot={slot}")
+        part = f"{location}/generation={generation}/slot={slot}"
+        if part not in own_parts:
+            files.archive(batch.sparkSession, part)
+            own_parts.add(part)
+        versions.write.mode("overwrite").parquet(part)
 
     return _start(rows, output, write_batch, "update", interval)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.schema import RECORD_COLUMNS
 from pulseframe.screening.models import load_model
+from pulseframe.sources.files import ARCHIVE_FOLDER
 from pulseframe.sources.tables import table_path
 from pulseframe.streaming import ingest, monitors, runtime, serving
 from pulseframe.streaming.replay import replay
@@ -133,3 +134,5 @@ def test_a_monitors_table_stays_small_over_many_batches_and_restarts(spark, tmp_
     counts = monitors.read_violation_counts(spark, output).select("clinic_id", "violations").collect()
     assert dict(counts) == {1: 1, 2: 3, 3: 2, None: 1}
     assert len(list(Path(output, runtime.UPDATED_TABLE).glob("*/slot=*"))) == 4
+    of_first_run = Path(output, runtime.UPDATED_TABLE).glob(f"*/{ARCHIVE_FOLDER}/*/slot=*")
+    assert sorted(spark.read.parquet(*map(str, of_first_run)).select("batch").distinct().collect()) == [(0,), (1,)]

@@ -3,10 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before kept and ``sf_dir`` is the corpus
 folder. All but the last return the columns of ``docs``.
 
-    python corpus_pipeline.py CORPUS_FOLDER OUTPUT
+    python corpus_pipeline.py CORPUS_FOLDER WORKSPACE
 """
 
 import argparse
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,17 @@ from pulseframe.llm.queries import pack_for_training
 from pulseframe.llm.simhash import drop_near_duplicates
 from pulseframe.llm.suffix_dedup import drop_repeated_passages
 from pulseframe.llm.tables import CLEAN_GRADE, read_corpus_table, read_ratings
-from pulseframe.session import build_session, scratch_folder, scratch_scope
+from pulseframe.operators.reshape import small_table
+from pulseframe.session import build_session, scratch_folder, scratch_scope, scratch_table_folder
+from pulseframe.sources import files
 from pulseframe.sources.tables import write_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+TABLE_FOLDER = "table"
+REPORT_FILE = "report.json"
+REPORT_SCHEMA = "stage string, corpus string, rows_in bigint, rows_out bigint, seconds double"
+
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are likelier clean than junk or toxic, as the corpus's labels teach. Empty ones go."""
@@ -57,17 +67,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to a corpus folder's documents.
+
+    Each result is written to the shared folder and read again. Only the last one, which is returned, stays there.
+    """
+    docs, (*filters, (name, last)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    with scratch_scope(spark):
+        for _, stage in filters:
+            docs = _write_stage(stage, docs, sf_dir, scratch_table_folder(spark))
+        return _write_stage(last, docs, sf_dir, scratch_folder(spark, name))
+
+
+def run_in_workspace(spark: SparkSession, corpus: str, workspace: str) -> DataFrame:
+    """Like :func:`run`, but each stage keeps its ``table`` in a folder of its name. Returns a report row per stage.
+
+    A run in the same ``workspace`` goes on from the first unfinished stage, so a failure costs one stage at most.
+    The workspace of another corpus folder is refused, and changed documents need a new one too.
+    """
+    docs, reports, is_reusable = read_corpus_table(spark, corpus, "documents"), [], True
+    system, path = files.locate(spark, corpus)
+    source = system.makeQualified(path).toString()
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), scratch_folder(spark, name))
-    return docs
+        folder = f"{workspace}/{name}"
+        table, report_file = f"{folder}/{TABLE_FOLDER}", f"{folder}/{REPORT_FILE}"
+        is_reusable = is_reusable and files.is_published(spark, folder)
+        if not is_reusable:
+            with files.publishing(spark, folder):
+                started = time.monotonic()
+                rows = {"rows_in": docs.count(), "rows_out": _write_stage(stage, docs, corpus, table).count()}
+                report = {"stage": name, "corpus": source, **rows, "seconds": round(time.monotonic() - started, 1)}
+                files.write_json(spark, report_file, report)
+        report = files.read_json(spark, report_file)
+        if report["corpus"] != source:
+            raise ValueError(f"{workspace} holds the stages of another corpus: {report['corpus']}")
+        reports.append(list(report.values()))
+        docs = spark.read.parquet(table)
+    return small_table(spark, reports, REPORT_SCHEMA)
+
+
+def _write_stage(stage: Stage, docs: DataFrame, corpus: str, location: str) -> DataFrame:
+    with scratch_scope(docs.sparkSession):
+        return write_table(stage(docs.sparkSession, docs, corpus), location)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new location for the table of pieces")
+    parser.add_argument("workspace", help="a folder for the stages' results; the pieces end up in packing/table")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    run_in_workspace(build_session(), arguments.corpus, arguments.workspace).drop("corpus").show()

@@ -1,6 +1,7 @@
 """The five stages together, on planted cases. The prose, junk and insults are made up."""
 
 import random
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from pulseframe.llm.tables import read_corpus_table
 from pulseframe.operators.reshape import small_table
-from pulseframe.session import scratch_table
+from pulseframe.session import scratch_table, shared_folder
 from tests.llm.made_up import CLASHING, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -55,9 +56,36 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, planted):
     assert (cut[list(CLASHING)] == "extra").all(axis=None)
 
 
-def test_the_whole_run_packs_what_is_left(spark, planted):
+def test_the_whole_run_packs_what_is_left_and_keeps_no_other_table(spark, planted):
+    def tables():
+        return {part.parent.name for part in Path(shared_folder(spark).removeprefix("file:")).glob("*/*.parquet")}
+
+    before = tables()
     pieces = corpus_pipeline.run(spark, planted)
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == {None, *range(80), 302}
+    assert [name.split("-")[0] for name in tables() - before] == ["packing"]
+
+
+def test_a_run_in_a_workspace_goes_on_from_the_stage_that_failed(spark, planted, tmp_path, monkeypatch):
+    def outage(spark, docs, sf_dir):
+        raise OSError("made-up outage")
+
+    stages, workspace = corpus_pipeline.STAGES, f"{tmp_path}/work"
+    broken = [(name, outage) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(OSError, match="made-up outage"):
+        corpus_pipeline.run_in_workspace(spark, planted, workspace)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    report = corpus_pipeline.run_in_workspace(spark, f"{planted}/", workspace).toPandas()
+    pieces = pd.read_parquet(f"{workspace}/packing/table")
+    assert set(pieces.doc_id.fillna(-1)) == {-1, *range(80), 302}
+    assert report.stage.tolist() == [name for name, _ in stages]
+    assert report.rows_out.tolist()[1:] == [85, 82, 82, len(pieces)]
+    assert report.rows_in.tolist() == [147, *report.rows_out[:-1]]
+
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run_in_workspace(spark, store(spark, tmp_path, [], []), workspace)
 
 
 def test_empty_tables(spark, tmp_path):

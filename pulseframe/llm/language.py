@@ -2,16 +2,19 @@
 
 The model is trained by stochastic gradient descent on passages of many lengths. A held-back part of the sample then
 calibrates it: logits are scaled by how much text backs them, so that a score is the chance of being right. An answer
-is rejected if that chance is too low (Chow, 1970).
+is rejected if that chance is too low (Chow, 1970). A text that mixes known languages has a low score as well, and is
+told from an unreadable one by its passages.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,9 @@ HELD_BACK_EVERY = 5
 
 # By default, an answer is rejected if it is as likely wrong as right.
 MIN_SCORE = 0.5
+# A text mixes known languages if most of it lies in passages of about a sentence that each score higher than this.
+MIN_PASSAGE_SCORE = 0.9
+SENTENCE_BYTES = 96
 
 _POSITIONS_AT_A_TIME = 1 << 15
 _LETTER_OR_ZERO = np.array([byte * (byte > 127 or chr(byte).isalpha()) for byte in range(256)], np.uint8)
@@ -141,33 +147,52 @@ def _calibrate(model: LanguageModel, passages: _Passages) -> LanguageModel:
     return max((replace(model, sharpness=sharpness, half_evidence=half) for sharpness, half in grid), key=likelihood)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, keep_mixed: bool = True
+) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected`` unless that exceeds ``min_score``.
 
+    With ``keep_mixed``, a text whose score is low only because it mixes known languages isn't rejected.
+
     Only the whole ``text`` is read. One that is null or has no letter is ``und`` with score 0, and rejected. Of equally
     likely languages the first in the alphabet wins. A model that knows no language calls every text ``und`` and rejects
     only those without letters. Rows are judged one by one, without a shuffle, so repeated rows stay repeated. Other
     columns pass through, except those named like the three.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double, rejected boolean"
-    return with_derived(spread(docs), whole_text(), lambda texts: _identify(shared.value, min_score, texts), schema)
+    identify = partial(_identify, docs.sparkSession.sparkContext.broadcast(model), min_score, keep_mixed)
+    return with_derived(spread(docs), whole_text(), identify, "lang_pred string, score double, rejected boolean")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, keep_mixed: bool = True
+) -> DataFrame:
     """The rows that :func:`identify_languages` doesn't reject, with their columns as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return where_text(spread(docs), whole_text(), lambda texts: ~_identify(shared.value, min_score, texts)[-1])
+    identify = partial(_identify, docs.sparkSession.sparkContext.broadcast(model), min_score, keep_mixed)
+    return where_text(spread(docs), whole_text(), lambda texts: ~identify(texts)[-1])
 
 
-def _identify(model: LanguageModel, min_score: float, texts: pa.Array) -> Columns:
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+def _identify(shared: Broadcast, min_score: float, keep_mixed: bool, texts: pa.Array) -> Columns:
+    model, has_letter = shared.value, pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if not len(model.languages):
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), ~has_letter
     probabilities = model.probabilities(*_embed(model.embeddings, _letters(texts)))
     scores = probabilities.max(axis=1) * has_letter
     languages = np.where(has_letter, model.languages[probabilities.argmax(axis=1)], UNDETERMINED)
-    return languages, scores, scores <= min_score
+    rejected = scores <= min_score
+    if keep_mixed and (doubtful := rejected & has_letter).any():
+        rejected[doubtful] = ~_is_mixture(model, max(min_score, MIN_PASSAGE_SCORE), texts.filter(doubtful))
+    return languages, scores, rejected
+
+
+def _is_mixture(model: LanguageModel, min_score: float, texts: pa.Array) -> np.ndarray:
+    """Whether over half of each text's subwords lie in passages whose own score exceeds ``min_score``."""
+    whole = _letters(texts)
+    passage_counts = np.maximum(whole.sizes // SENTENCE_BYTES, 1)
+    owner = np.repeat(np.arange(len(texts)), passage_counts)
+    starts = whole.offsets[owner] + SENTENCE_BYTES * ranges(np.zeros_like(passage_counts), passage_counts)
+    sums, counts = _embed(model.embeddings, TextBytes(whole.data, np.append(starts, len(whole.data))))
+    is_clear = model.probabilities(sums, counts).max(axis=1) > min_score
+    return np.bincount(owner, np.where(is_clear, counts, -counts)) > 0
 
 
 def _letters(texts: pa.Array) -> TextBytes:

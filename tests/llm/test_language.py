@@ -58,6 +58,16 @@ def test_the_whole_text_counts_and_an_unknown_script_is_rejected(spark, model):
     assert (mostly_english.lang_pred, mostly_english.rejected, greek.rejected) == ("en", False, True)
 
 
+def test_a_mixture_of_known_languages_is_kept_and_one_with_mostly_unknown_text_is_not(spark, model):
+    rng, greek = random.Random(0), "Αυτό είναι ένα κείμενο σε άλλη γλώσσα. " * 90
+    mixture = " ".join(prose(rng, 200, lang).encode()[:600].decode(errors="ignore") for lang in SYLLABLES)
+    docs = documents(spark, [mixture, None, mixture + greek, mixture])
+    rows = identify_languages(docs, model, min_score=0.9).orderBy("doc_id").toPandas()
+    assert (rows.score < 0.9).all() and rows.rejected.tolist() == [False, True, True, False]
+    assert sorted(row.doc_id for row in drop_unidentified(docs, model, 0.9).collect()) == [0, 3]
+    assert drop_unidentified(docs, model, 0.9, keep_mixed=False).isEmpty()
+
+
 def test_odd_and_repeated_rows(spark, model):
     texts = [*ODD_TEXTS, "12 … ½ 🙂", "The thing.", "The thing."]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from pulseframe.operators import logistic
+from pulseframe.operators import logistic, tuning
 from pulseframe.operators.logistic import Penalty
 from pulseframe.operators.tuning import cross_validate
 
@@ -49,3 +49,21 @@ def test_only_as_many_fits_run_as_have_room_in_memory(examples, fits, monkeypatc
     monkeypatch.setattr(logistic, "cache_bytes", lambda spark: 60_000, raising=False)
     cross_validate(examples, FEATURES, "label", PENALTIES, ["id"], folds=2)
     assert [fit.running for fit in fits] == [1] * 4
+
+
+def test_large_folds_are_scored_in_turn_and_in_bounded_tasks(examples, monkeypatch):
+    together = cross_validate(examples, FEATURES, "label", PENALTIES, ["id"], folds=3)
+    task_scores, count_scores = [], tuning.count_scores
+
+    def watched(scored, *arguments):
+        task_scores.append(largest_task(scored))
+        return count_scores(scored, *arguments)
+
+    monkeypatch.setattr(tuning, "count_scores", watched)
+    monkeypatch.setattr(tuning, "SCORES_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(tuning, "SCORES_PER_SCAN", 3000, raising=False)
+    in_turn = cross_validate(examples, FEATURES, "label", PENALTIES, ["id"], folds=3)
+    assert task_scores == [200, 200]
+    for penalty, trial in together.trials.items():
+        assert in_turn.trials[penalty].fold_aucs == pytest.approx(trial.fold_aucs, abs=1e-12)
+        assert in_turn.trials[penalty].fold_accuracies == trial.fold_accuracies

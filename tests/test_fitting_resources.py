@@ -1,5 +1,6 @@
 """What fitting and cross-validation ask of memory, disk and single tasks."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from pulseframe.operators import logistic, tuning
-from pulseframe.operators.logistic import Penalty
+from pulseframe.operators.logistic import Penalty, fit_penalties
 from pulseframe.operators.tuning import cross_validate
+from pulseframe.session import shared_folder
 
 FEATURES = ["a", "b"]
 PENALTIES = [Penalty(0.1, 0.0), Penalty(0.01, 0.0)]
@@ -51,6 +53,14 @@ def test_only_as_many_fits_run_as_have_room_in_memory(examples, fits, monkeypatc
     assert [fit.running for fit in fits] == [1] * 4
 
 
+def test_fitting_keeps_no_second_cache_and_leaves_no_table(spark, examples, fits):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("table-*"))
+    fit_penalties(examples, FEATURES, "label", PENALTIES)
+    assert [fit.cached for fit in fits] == [False, False]
+    assert set(folder.glob("table-*")) == before
+
+
 def test_large_folds_are_scored_in_turn_and_in_bounded_tasks(examples, monkeypatch):
     together = cross_validate(examples, FEATURES, "label", PENALTIES, ["id"], folds=3)
     task_scores, count_scores = [], tuning.count_scores

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.scaling import Scaling, fit_scaling
-from pulseframe.session import cache_bytes, map_concurrently, scratch_scope, scratch_table
+from pulseframe.session import cache_bytes, map_concurrently, scratch_scope, scratch_table_in_tasks
 
 # Most fits reach the tolerance in 10 to 100 iterations. A weak L1 penalty on overlapping features and few rows needs
 # more to bring the objective within 1e-4 of its minimum.
@@ -21,6 +21,8 @@ TOLERANCE = 1e-5
 
 # Every iteration is a Spark job, and a task with fewer rows than this costs more to start than to run.
 MIN_ROWS_PER_TASK = 50_000
+# A task caches its rows as one block and reads all of it in every iteration.
+MAX_ROWS_PER_TASK = 1_000_000
 
 # MLlib caches its own copy of the rows for each fit that is running. Copies that outgrow the memory go to disk and
 # are read back in every iteration, so together they may take only this share of it.
@@ -114,7 +116,7 @@ class _TrainingSet(NamedTuple):
 
     @classmethod
     def of(cls, examples: DataFrame, features: Sequence[str], label: str) -> "_TrainingSet":
-        examples = scratch_table(examples.select(*dict.fromkeys([label, *features])))
+        examples = scratch_table_in_tasks(examples.select(*dict.fromkeys([label, *features])), MAX_ROWS_PER_TASK)
         class_sizes = tuple(examples.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
         scaling = fit_scaling(examples, features)
         if not all(map(math.isfinite, scaling.means + scaling.stds)):

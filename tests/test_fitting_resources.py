@@ -61,6 +61,16 @@ def test_fitting_keeps_no_second_cache_and_leaves_no_table(spark, examples, fits
     assert set(folder.glob("table-*")) == before
 
 
+def test_a_fit_reads_all_rows_in_bounded_tasks(examples, fits, monkeypatch):
+    (whole,) = fit_penalties(examples, FEATURES, "label", PENALTIES[:1]).values()
+    monkeypatch.setattr(logistic, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(logistic, "MAX_ROWS_PER_TASK", 100, raising=False)
+    (split,) = fit_penalties(examples, FEATURES, "label", PENALTIES[:1]).values()
+    assert [fit.task_rows for fit in fits] == [3000, 100]
+    assert split.class_sizes == whole.class_sizes
+    assert split.model.coefficients == pytest.approx(whole.model.coefficients, abs=1e-9)
+
+
 def test_large_folds_are_scored_in_turn_and_in_bounded_tasks(examples, monkeypatch):
     together = cross_validate(examples, FEATURES, "label", PENALTIES, ["id"], folds=3)
     task_scores, count_scores = [], tuning.count_scores

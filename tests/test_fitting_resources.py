@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulseframe.operators import logistic, tuning
 from pulseframe.operators.logistic import Penalty, fit_penalties
 from pulseframe.operators.tuning import cross_validate
+from pulseframe.plans.training import compare_feature_sets
 from pulseframe.session import shared_folder
 
 FEATURES = ["a", "b"]
@@ -87,3 +88,9 @@ def test_large_folds_are_scored_in_turn_and_in_bounded_tasks(examples, monkeypat
     for penalty, trial in together.trials.items():
         assert in_turn.trials[penalty].fold_aucs == pytest.approx(trial.fold_aucs, abs=1e-12)
         assert in_turn.trials[penalty].fold_accuracies == trial.fold_accuracies
+
+
+def test_feature_sets_do_not_compete_for_memory(spark, odd_dir, fits, monkeypatch):
+    monkeypatch.setattr(logistic, "cache_bytes", lambda spark: 0, raising=False)
+    assert compare_feature_sets(spark, odd_dir).count() == 2
+    assert [fit.running for fit in fits] == [1] * 10

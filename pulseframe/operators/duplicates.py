@@ -1,5 +1,6 @@
 """Counting and dropping copies of rows, when one row may be repeated without bound. Null equals null."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -7,21 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.reshape import union_all
+from pulseframe.session import estimated_bytes
 
+# A record takes about 10 bytes in Parquet, and about 250 while its copies are merged.
+SMALL_TABLE_BYTES = 8 * 2**20
+ROWS_PER_TASK = 500_000
+SAMPLE_ROWS_PER_TASK = 100
 
-def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def drop_copies(df: DataFrame, key: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """One row per ``key`` of a table or stream in which rows with the same key are identical.
 
-    On a table, Spark merges copies inside each task before it shuffles. On a stream it doesn't, and would send
-    all copies of a key to one task, so there each Arrow batch is made distinct first.
+    On a small table, Spark merges copies inside each task before it shuffles. That holds all the rows that a task
+    reads in memory, so a large table is dealt out in shares of a fixed size instead. They are planned by a scan of
+    the keys, which reads ``source`` if given: a cheaper table with the same keys, such as ``df`` before parsing.
+
+    On a stream Spark would send all copies of a key to one task, so there each Arrow batch is made distinct first.
     """
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = df.mapInArrow(distinct_per_batch, df.schema) if df.isStreaming else df
-    return thinned.dropDuplicates(list(key))
+    if df.isStreaming:
+        return df.mapInArrow(distinct_per_batch, df.schema).dropDuplicates(list(key))
+    source = df if source is None else source
+    if estimated_bytes(source) <= SMALL_TABLE_BYTES:
+        return df.dropDuplicates(list(key))
+    return _drop_in_shares(df, list(key), source)
+
+
+def _drop_in_shares(df: DataFrame, key: list[str], source: DataFrame) -> DataFrame:
+    """Shuffle about ``ROWS_PER_TASK`` rows to each task, and merge their copies there.
+
+    The few keys that would fill much of a task are merged before a shuffle of their own. A sample of the keys finds
+    them and sizes the shares. It affects the balance of the tasks and never the result.
+    """
+    # Spark normalizes floats before it groups by them, and would shuffle rows that were dealt by floats again.
+    dealt_by = [name for name, kind in df.select(*key).dtypes if kind not in ("float", "double")] or key
+    lot = F.xxhash64(*dealt_by)
+    drawn = source.select(lot.alias("lot")).sample(SAMPLE_ROWS_PER_TASK / ROWS_PER_TASK, seed=0)
+    frequent_lots = F.collect_list(F.when(F.col("copies") > SAMPLE_ROWS_PER_TASK / 2, F.col("lot")))
+    drawn_rows, frequent = count_copies(drawn, ["lot"]).agg(F.zeroifnull(F.sum("copies")), frequent_lots).first()
+    tasks = max(math.ceil(drawn_rows / SAMPLE_ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+
+    is_frequent = lot.isin(frequent)
+    others = df.where(~is_frequent).repartition(tasks, *dealt_by).dropDuplicates(key)
+    return others.unionByName(df.where(is_frequent).dropDuplicates(key)) if frequent else others
 
 
 def count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = (), empty_is_missi
     Of the log's other columns, only those in ``keep`` are read.
     """
     parsed = parse_bodies(requests.select("request_id", *keep, "body"), INPUTS, empty_is_missing)
-    return drop_copies(parsed, ["request_id"])
+    return drop_copies(parsed, ["request_id"], source=requests)
 
 
 def check_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +42,7 @@ def check_requests_with_defaults(requests: DataFrame) -> DataFrame:
 
 def _parse_forms(forms: DataFrame) -> DataFrame:
     parsed = parse_boxes(forms.select("form_id", *INPUTS), INPUTS)
-    return drop_copies(parsed, ["form_id"]).withColumn("bmi", bmi())
+    return drop_copies(parsed, ["form_id"], source=forms).withColumn("bmi", bmi())
 
 
 def check_forms(forms: DataFrame) -> DataFrame:

@@ -87,6 +87,11 @@ def scratch_table_folder(spark: SparkSession) -> str:
     return location
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of a table, from the sizes of its files. It reads no rows."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a checkpoint in the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)

@@ -54,6 +54,7 @@ def test_shares_are_planned_from_the_source_without_parsing(spark):
     "name",
     [
         "capped_patients",
+        "clean_patients",
         "serving_features",
     ],
 )

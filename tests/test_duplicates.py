@@ -61,6 +61,7 @@ def test_shares_are_planned_from_the_source_without_parsing(spark):
         "risk_score_roc",
         "standardized_features",
         "training_features",
+        "rule_set_agreement",
     ],
 )
 def test_a_query_on_shares_agrees_with_its_sql(spark, odd_dir, name):

@@ -62,6 +62,7 @@ def test_shares_are_planned_from_the_source_without_parsing(spark):
         "standardized_features",
         "training_features",
         "rule_set_agreement",
+        "encoding_mismatch_audit",
     ],
 )
 def test_a_query_on_shares_agrees_with_its_sql(spark, odd_dir, name):

@@ -64,6 +64,7 @@ def test_shares_are_planned_from_the_source_without_parsing(spark):
         "rule_set_agreement",
         "encoding_mismatch_audit",
         "explain_predictions",
+        "model_change_impact",
     ],
 )
 def test_a_query_on_shares_agrees_with_its_sql(spark, odd_dir, name):

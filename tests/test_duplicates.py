@@ -65,6 +65,7 @@ def test_shares_are_planned_from_the_source_without_parsing(spark):
         "encoding_mismatch_audit",
         "explain_predictions",
         "model_change_impact",
+        "risk_factor_lists",
     ],
 )
 def test_a_query_on_shares_agrees_with_its_sql(spark, odd_dir, name):

@@ -94,3 +94,16 @@ def test_feature_sets_do_not_compete_for_memory(spark, odd_dir, fits, monkeypatc
     monkeypatch.setattr(logistic, "cache_bytes", lambda spark: 0, raising=False)
     assert compare_feature_sets(spark, odd_dir).count() == 2
     assert [fit.running for fit in fits] == [1] * 10
+
+
+def test_vectors_are_built_once_for_all_penalties(examples, monkeypatch, capsys):
+    fit = LogisticRegression.fit
+
+    def watched(estimator, vectors):
+        vectors.explain()
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    fit_penalties(examples, FEATURES, "label", PENALTIES)
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan parquet") == 2 and "UDF" not in plans

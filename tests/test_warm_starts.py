@@ -83,3 +83,17 @@ def test_a_misleading_start_is_given_up(spark, examples, runs, monkeypatch):
     assert fit_of(spark, examples).objective == pytest.approx(least_objective(examples), abs=1e-6)
     _, misled, afresh = runs
     assert misled.objectives[0] > afresh.objectives[0]
+
+
+def test_every_penalty_starts_near_its_minimum_and_reaches_it_on_all_rows(spark, examples, runs):
+    z, labels = brute_force.standardize(examples[FEATURES].to_numpy()), examples.label.to_numpy()
+    penalties = [Penalty(0.001, 0.0), Penalty(0.1, 0.5), Penalty(0.1, 1.0)]
+    fits = fit_penalties(spark.createDataFrame(examples), FEATURES, "label", penalties)
+    assert [run.objectives[0] - run.objectives[-1] < 0.01 for run in runs if run.rows == ROWS] == [True] * 3
+    for penalty, (model, class_sizes, objective) in fits.items():
+        weights, intercept = brute_force.minimize(z, labels, *penalty)
+        reached = brute_force.objective(z, labels, model.coefficients, model.intercept, *penalty)
+        assert class_sizes == tuple(np.bincount(labels))
+        assert objective == pytest.approx(reached, abs=1e-10)
+        assert objective <= brute_force.objective(z, labels, weights, intercept, *penalty) + 1e-4
+        assert [weight == 0 for weight in model.coefficients] == (weights == 0).tolist()

@@ -107,3 +107,17 @@ def test_vectors_are_built_once_for_all_penalties(examples, monkeypatch, capsys)
     fit_penalties(examples, FEATURES, "label", PENALTIES)
     plans = capsys.readouterr().out
     assert plans.count("FileScan parquet") == 2 and "UDF" not in plans
+
+
+def test_folds_that_fill_the_memory_are_stored_one_at_a_time(spark, examples, monkeypatch):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before, stored, fit = set(folder.glob("table-*")), [], LogisticRegression.fit
+
+    def watched(estimator, vectors):
+        stored.append(len(set(folder.glob("table-*")) - before))
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    monkeypatch.setattr(logistic, "cache_bytes", lambda spark: 0)
+    cross_validate(examples, FEATURES, "label", PENALTIES[:1], ["id"], folds=3)
+    assert stored == [1] * 3

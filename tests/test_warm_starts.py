@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pulseframe.operators import logistic
 from pulseframe.operators.logistic import Penalty, fit_penalties
+from pulseframe.operators.splitting import fold_of
+from pulseframe.operators.tuning import cross_validate
 from tests import brute_force
 
 FEATURES = ["high", "low", "gap", "noise", "flat"]
@@ -85,6 +87,15 @@ def test_a_misleading_start_is_given_up(spark, examples, runs, monkeypatch):
     assert misled.objectives[0] > afresh.objectives[0]
 
 
+def test_held_out_labels_do_not_shape_the_start_of_their_fold(spark, examples, runs):
+    table = spark.createDataFrame(examples).withColumn("fold", fold_of(["id"], 2))
+    flipped = table.withColumn("label", F.expr("IF(fold = 0, 1 - label, label)"))
+    tunings = [cross_validate(own, FEATURES, "label", [PENALTY], ["id"], folds=2) for own in (table, flipped)]
+    models, others = (tuning.trials[PENALTY].fold_models for tuning in tunings)
+    assert sum(run.rows < ROWS / 4 for run in runs) == 4
+    assert models[0] == others[0] and models[1] != others[1]
+
+
 def test_every_penalty_starts_near_its_minimum_and_reaches_it_on_all_rows(spark, examples, runs):
     z, labels = brute_force.standardize(examples[FEATURES].to_numpy()), examples.label.to_numpy()
     penalties = [Penalty(0.001, 0.0), Penalty(0.1, 0.5), Penalty(0.1, 1.0)]

@@ -12,6 +12,7 @@ from pulseframe.operators import logistic
 from pulseframe.operators.logistic import Penalty, fit_penalties
 from pulseframe.operators.splitting import fold_of
 from pulseframe.operators.tuning import cross_validate
+from pulseframe.screening.training import PENALTY_GRID
 from tests import brute_force
 
 FEATURES = ["high", "low", "gap", "noise", "flat"]
@@ -108,3 +109,23 @@ def test_every_penalty_starts_near_its_minimum_and_reaches_it_on_all_rows(spark,
         assert objective == pytest.approx(reached, abs=1e-10)
         assert objective <= brute_force.objective(z, labels, weights, intercept, *penalty) + 1e-4
         assert [weight == 0 for weight in model.coefficients] == (weights == 0).tolist()
+
+
+def test_large_folds_have_no_iterations_left_to_make_on_all_their_rows(spark, examples, runs):
+    table, penalties = spark.createDataFrame(examples), [Penalty(0.001, 0.0), Penalty(0.001, 1.0)]
+    tuning = cross_validate(table, FEATURES, "label", penalties, ["id"], folds=2)
+    assert [len(run.objectives) for run in runs if run.rows > ROWS / 4] == [1] * 4
+    rows = table.withColumn("fold", fold_of(["id"], 2)).toPandas()
+    for penalty, trial in tuning.trials.items():
+        for fold, model in enumerate(trial.fold_models):
+            own = rows[rows.fold != fold]
+            z, labels = brute_force.standardize(own[FEATURES].to_numpy()), own.label.to_numpy()
+            reached = brute_force.objective(z, labels, model.coefficients, model.intercept, *penalty)
+            assert reached <= brute_force.least_objective(z, labels, *penalty) + 1e-8
+
+
+def test_separable_classes_reach_their_minimum_from_a_warm_start(spark, examples):
+    table = examples.assign(label=(examples.high > 155).astype(int))
+    z, labels = brute_force.standardize(table[FEATURES].to_numpy()), table.label.to_numpy()
+    for penalty, fit in fit_penalties(spark.createDataFrame(table), FEATURES, "label", PENALTY_GRID[2::6]).items():
+        assert fit.objective <= brute_force.least_objective(z, labels, *penalty) + 1e-6

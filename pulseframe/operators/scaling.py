@@ -35,10 +35,15 @@ class Scaling:
 
 def fit_scaling(df: DataFrame, features: Sequence[str]) -> Scaling:
     """Learn the scaling of ``features`` in one pass. Fewer than two rows have no spread."""
+    return fit_scaling_beside(df, features, [])[0]
+
+
+def fit_scaling_beside(df: DataFrame, features: Sequence[str], aggregates: Sequence[Column]) -> tuple[Scaling, tuple]:
+    """:func:`fit_scaling`, and the values of further ``aggregates`` from the same pass."""
 
     def per_feature(statistic: str) -> Column:
         return F.expr(f"array({', '.join(f'coalesce({statistic}({name}), 0D)' for name in features)})")
 
-    means, spreads = df.agg(per_feature("avg"), per_feature("stddev_samp")).first()
+    means, spreads, *values = df.agg(per_feature("avg"), per_feature("stddev_samp"), *aggregates).first()
     stds = (std if std > ROUNDING_NOISE * abs(mean) else 0.0 for mean, std in zip(means, spreads))
-    return Scaling(tuple(features), tuple(means), tuple(stds))
+    return Scaling(tuple(features), tuple(means), tuple(stds)), tuple(values)

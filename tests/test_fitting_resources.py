@@ -121,3 +121,15 @@ def test_folds_that_fill_the_memory_are_stored_one_at_a_time(spark, examples, mo
     monkeypatch.setattr(logistic, "cache_bytes", lambda spark: 0)
     cross_validate(examples, FEATURES, "label", PENALTIES[:1], ["id"], folds=3)
     assert stored == [1] * 3
+
+
+def test_examples_are_read_once_for_their_statistics_and_once_for_their_vectors(spark, examples):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    fit_penalties(examples.mapInArrow(counted, examples.schema), FEATURES, "label", PENALTIES)
+    assert rows_read.value == 2 * 3000

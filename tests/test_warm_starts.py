@@ -129,3 +129,10 @@ def test_separable_classes_reach_their_minimum_from_a_warm_start(spark, examples
     z, labels = brute_force.standardize(table[FEATURES].to_numpy()), table.label.to_numpy()
     for penalty, fit in fit_penalties(spark.createDataFrame(table), FEATURES, "label", PENALTY_GRID[2::6]).items():
         assert fit.objective <= brute_force.least_objective(z, labels, *penalty) + 1e-6
+
+
+def test_the_share_does_not_grow_with_the_table(spark, examples, runs, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_SHARE_ROWS", 300, raising=False)
+    for table in (examples[: ROWS // 3], examples):
+        assert fit_of(spark, table).objective == pytest.approx(least_objective(table), abs=1e-8)
+    assert [run.rows for run in runs] == [pytest.approx(300, abs=60), ROWS // 3, pytest.approx(300, abs=60), ROWS]
